@@ -26,6 +26,7 @@ from equilake.plans import measures as M
 from equilake.plans import reports as R
 from equilake.schemas import DEFAULT_SOURCE
 from equilake.sources.lake import Lake
+from equilake.streaming import landings as S
 from equilake.sources.tables import index_membership, read_table
 
 AS_OF = None
@@ -385,3 +386,39 @@ def ingestion_failure_report(spark, data_dir) -> DataFrame:
 
 def write_prices_by_date(spark, data_dir) -> DataFrame:
     return I.write_prices_by_date(Lake(spark), _t(spark, data_dir, "raw_daily_prices"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_folder(lake: Lake, name: str, data_dir: str) -> str:
+    """Sink and checkpoint folder of one stream over one source folder.
+
+    Keyed by the source folder so that each source keeps its own progress;
+    rerunning a stream over the same folder resumes from its checkpoint.
+    """
+    import hashlib
+
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{lake.root}/streams/{name}/{key}"
+
+
+def stream_price_landings(spark, data_dir) -> DataFrame:
+    base = stream_folder(Lake(spark), "price_landings", data_dir)
+    return S.stream_price_landings(
+        spark, data_dir, f"{base}/raw_daily_prices", f"{base}/_checkpoint", DEFAULT_SOURCE, "price_payloads.parquet"
+    )
+
+
+def stream_statement_landings(spark, data_dir) -> DataFrame:
+    base = stream_folder(Lake(spark), "statement_landings", data_dir)
+    return S.stream_statement_landings(
+        spark, data_dir, f"{base}/raw_financials", f"{base}/_checkpoint", DEFAULT_SOURCE, "statement_payloads.parquet"
+    )
+
+
+def stream_company_info_upsert(spark, data_dir) -> DataFrame:
+    base = stream_folder(Lake(spark), "company_info_upsert", data_dir)
+    return S.stream_company_info_upsert(
+        spark, data_dir, f"{base}/raw_company_info", f"{base}/_checkpoint", DEFAULT_SOURCE, "info_payloads.parquet"
+    )

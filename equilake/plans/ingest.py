@@ -184,6 +184,18 @@ def merge_landings(target: DataFrame, landed: DataFrame, keys=("ticker", "date_"
     return latest_landing(both, list(keys), order).select(*cols)
 
 
+def merge_into(lake: Lake, landed: DataFrame, name: str = "raw_daily_prices", layer: str = "raw", keys=("ticker", "date_")) -> DataFrame:
+    """Upsert landed rows into a stored table, each key keeping its newest landing.
+
+    The merged rows are checkpointed to the session's checkpoint folder
+    before the stored table is rewritten, so the rewrite never reads the
+    files it replaces.  Rerunning with the same rows gives the same table.
+    """
+    stored = lake.read(layer, name)
+    merged = merge_landings(stored, landed, keys).checkpoint(eager=True)
+    return lake.save_table(merged, layer, name)
+
+
 def append_batch(
     lake: Lake,
     batch: DataFrame,
