@@ -69,9 +69,25 @@ def _snapshot(spark, data_dir) -> DataFrame:
     )
 
 
+def pair_blocks(spark: SparkSession, data_dir: str) -> int:
+    """Ticker blocks for the pair work, sized from a sketch count of the raw price tickers.
+
+    A single-column scan with a HyperLogLog aggregate: an upper bound on the
+    tickers of any return window, without computing returns first.
+    """
+    n = _t(spark, data_dir, "raw_daily_prices").agg(F.approx_count_distinct("ticker").alias("n")).first()["n"]
+    from equilake.operators.pairs import blocks_for
+
+    return blocks_for(int(n or 0))
+
+
 def _covariance(spark, data_dir) -> DataFrame:
     return C.fact_return_covariance(
-        _silver_prices(spark, data_dir), _silver_company(spark, data_dir), LOOKBACK_DAYS, AS_OF
+        _silver_prices(spark, data_dir),
+        _silver_company(spark, data_dir),
+        LOOKBACK_DAYS,
+        AS_OF,
+        blocks=pair_blocks(spark, data_dir),
     )
 
 
@@ -160,7 +176,10 @@ def recent_log_returns(spark, data_dir) -> DataFrame:
 
 
 def aligned_return_pairs(spark, data_dir) -> DataFrame:
-    return C.aligned_return_pairs(recent_log_returns(spark, data_dir))
+    from equilake.operators.pairs import blocks_for
+
+    n = _t(spark, data_dir, "raw_daily_prices").agg(F.approx_count_distinct("ticker").alias("n")).first()["n"]
+    return C.aligned_return_pairs(recent_log_returns(spark, data_dir), blocks=blocks_for(int(n or 0), 256))
 
 
 def sector_pair_correlation(spark, data_dir) -> DataFrame:
@@ -346,7 +365,9 @@ def run_quality_checks(spark, data_dir) -> DataFrame:
         "dim_security": L.dim_security(company, _lines(spark, data_dir)),
         "fact_annual_financials": L.fact_annual_financials(fin),
         "fact_security_snapshot": L.fact_security_snapshot(prices, company, fin),
-        "fact_return_covariance": C.fact_return_covariance(prices, company, LOOKBACK_DAYS, AS_OF),
+        "fact_return_covariance": C.fact_return_covariance(
+            prices, company, LOOKBACK_DAYS, AS_OF, blocks=pair_blocks(spark, data_dir)
+        ),
     }
     return Q.run_declared_checks(tables)
 

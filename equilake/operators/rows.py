@@ -24,20 +24,20 @@ def latest_landing(df: DataFrame, keys: Sequence[str], order: str = "ingested_at
 
     Rows tied on key and order must be identical (exact repeats of one
     landing), so the pick is deterministic.  Column order is preserved.
+    Each column is its own ``max_by`` aggregate, so the optimiser drops the
+    columns a query does not use, and a hash aggregate is used when the
+    remaining columns are fixed-width.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order]
-    packed = F.max(F.struct(F.col(order).alias("__order"), *[F.col(c) for c in rest])).alias("__row")
-    out = df.groupBy(*keys).agg(packed)
-    cols = []
+    aggs = []
     for c in df.columns:
         if c in keys:
-            cols.append(F.col(c))
-        elif c == order:
-            cols.append(F.col("__row.__order").alias(order))
+            continue
+        if c == order:
+            aggs.append(F.max(order).alias(order))
         else:
-            cols.append(F.col(f"__row.{c}").alias(c))
-    return out.select(*cols)
+            aggs.append(F.max_by(c, order).alias(c))
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
 def series_window(key: str = "ticker", order: str = "date") -> Window:
@@ -55,15 +55,17 @@ def running_max(value: str, key: str = "ticker", order: str = "date") -> Column:
     return F.max(value).over(w)
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str] | str, order: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: Sequence[str] | str, order: str, unique_order: bool = False) -> DataFrame:
     """Top-1 per key: each key's row with the greatest ``order``.
 
     Uses ``row_number`` so that Spark plans a ``WindowGroupLimit`` that trims
-    each group before the shuffle.  Ties on ``order`` are broken by the full
-    row so the pick is deterministic.
+    each group before the shuffle.  Unless ``unique_order`` says that
+    (key, order) is unique, ties on ``order`` are broken by the full row so
+    the pick is deterministic.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    tiebreak = [F.col(c).desc_nulls_last() for c in df.columns if c not in keys and c != order]
+    rest = [] if unique_order else [c for c in df.columns if c not in keys and c != order]
+    tiebreak = [F.col(c).desc_nulls_last() for c in rest]
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), *tiebreak)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 

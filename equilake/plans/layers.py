@@ -226,7 +226,7 @@ SNAPSHOT_COLUMNS = [*RISK_COLUMNS, *SNAPSHOT_FUNDAMENTALS, "enterprise_value", "
 
 def latest_financials(financials: DataFrame) -> DataFrame:
     """Each ticker's silver statement row with the greatest period_end, NULLs kept."""
-    return latest_per_key(financials.where(F.col("ticker").isNotNull()), "ticker", "period_end")
+    return latest_per_key(financials.where(F.col("ticker").isNotNull()), "ticker", "period_end", unique_order=True)
 
 
 def fact_security_snapshot(

@@ -33,7 +33,7 @@ def latest_close_per_ticker(prices: DataFrame) -> DataFrame:
 
 def latest_financials_per_ticker(financials: DataFrame) -> DataFrame:
     """Each ticker's silver statement row with the greatest period_end, no fallback."""
-    return latest_per_key(financials.where(F.col("ticker").isNotNull()), "ticker", "period_end").select(
+    return latest_per_key(financials.where(F.col("ticker").isNotNull()), "ticker", "period_end", unique_order=True).select(
         *financials.columns
     )
 
