@@ -187,6 +187,26 @@ RISK_COLUMNS = [
 ]
 
 
+def drawdown(close: str = "close", peak: str = "peak"):
+    """(close - peak) / peak where the close is known and the peak positive, else NULL."""
+    c, p = F.col(close), F.col(peak)
+    return F.when(c.isNotNull() & (p > 0), (c - p) / p)
+
+
+def history_coverage(prices: DataFrame) -> DataFrame:
+    """Per ticker, over rows with a log return: trading_days, date_from, date_to."""
+    rets = prices.where(F.col("log_return").isNotNull())
+    return rets.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("trading_days"), F.min("date").alias("date_from"), F.max("date").alias("date_to")
+    )
+
+
+def max_drawdown(prices: DataFrame) -> DataFrame:
+    """Per ticker, the lowest (close - running peak) / peak over its whole history, 4 places."""
+    staged = prices.select("ticker", "close", running_max("close").alias("peak"))
+    return staged.groupBy("ticker").agg(F.round(F.min(drawdown()), 4).alias("max_drawdown"))
+
+
 def risk_statistics(prices: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
     """Full-history return statistics and worst drawdown per ticker.
 
@@ -197,9 +217,6 @@ def risk_statistics(prices: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) ->
     """
     peak = running_max("close")
     staged = prices.select("ticker", "date", "close", "log_return", peak.alias("peak"))
-    drawdown = F.when(
-        F.col("close").isNotNull() & (F.col("peak") > 0), (F.col("close") - F.col("peak")) / F.col("peak")
-    )
     has_ret = F.col("log_return").isNotNull()
     agg = staged.groupBy("ticker").agg(
         F.count("log_return").alias("trading_days"),
@@ -207,7 +224,7 @@ def risk_statistics(prices: DataFrame, periods: int = TRADING_DAYS_PER_YEAR) ->
         F.max(F.when(has_ret, F.col("date"))).alias("date_to"),
         S.annualised_mean("log_return", periods).alias("r"),
         S.annualised_stddev("log_return", periods).alias("v"),
-        F.min(drawdown).alias("dd"),
+        F.min(drawdown()).alias("dd"),
     )
     return agg.where(F.col("trading_days") > 0).select(
         "ticker",

@@ -190,6 +190,25 @@ def write_append(df: DataFrame, path: str, format: str = "parquet", partition_by
     w.save(path)
 
 
+def write_merge_schema(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Append rows that may carry new columns.
+
+    Parquet files keep their own schemas; readers reconcile them with
+    ``mergeSchema`` (see :meth:`Lake.read`), older rows reading new columns
+    as NULL.  Existing files are not rewritten.
+    """
+    write_append(df, path, format, partition_by)
+
+
+def materialize_layer(lake: "Lake", df: DataFrame, layer: str, name: str, kind: str = "table", select_sql: str | None = None) -> DataFrame:
+    """Publish an object in a layer: a view from ``select_sql`` or a table written whole."""
+    if kind == "view":
+        if select_sql is None:
+            raise ValueError("a view needs its SELECT statement")
+        return lake.publish_view(select_sql, layer, name)
+    return lake.save_table(df, layer, name)
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], format: str = "parquet", mode: str = "overwrite") -> None:
     """Write one folder per value of ``by``.
 

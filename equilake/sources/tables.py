@@ -54,3 +54,11 @@ def ticker_universe(*lists: DataFrame) -> DataFrame:
         t = df.select("ticker")
         out = t if out is None else out.unionByName(t)
     return out
+
+
+def stack_batches(*dfs: DataFrame) -> DataFrame:
+    """Stack per-ticker or per-statement batches by column name; missing columns become NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

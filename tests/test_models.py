@@ -192,3 +192,27 @@ def test_measures_median_and_dimension_rows(spark):
     assert row["security_count"] == 3 and row["median_pe_ttm"] == 1.5
     by_index = {r["market_index"]: r for r in evaluate_measures(dim, snap, by=["market_index"]).collect()}
     assert by_index["S&P 100"]["security_count"] == 3 and by_index["ASX 200"]["median_pe_ttm"] == 1.0
+
+
+def test_standalone_coverage_and_drawdown_agree_with_risk_statistics(spark):
+    silver = L.silver_daily_prices(_prices(spark))
+    risk = {r["ticker"]: r for r in L.risk_statistics(silver).collect()}
+    for r in L.history_coverage(silver).collect():
+        assert (r["trading_days"], r["date_from"], r["date_to"]) == (
+            risk[r["ticker"]]["trading_days"], risk[r["ticker"]]["date_from"], risk[r["ticker"]]["date_to"])
+    dd = {r["ticker"]: r["max_drawdown"] for r in L.max_drawdown(silver).collect()}
+    assert all(dd[t] == r["max_drawdown"] for t, r in risk.items())
+    assert all(-1 <= v <= 0 for v in dd.values() if v is not None)
+
+
+def test_unpivot_round_trip(spark, data_root):
+    import os
+
+    from equilake.plans import reports as R
+    from equilake.sources.tables import read_table
+
+    fin = L.silver_financials(read_table(spark, os.path.join(data_root, "odd"), "raw_financials"))
+    long = R.unpivot_financials(fin)
+    back = long.groupBy("ticker", "period_end").pivot("metric", [*L.METRIC_COLUMNS, "net_debt"]).agg(F.first("value"))
+    cols = ["ticker", "period_end", *L.METRIC_COLUMNS, "net_debt"]
+    assert_rows_match([tuple(r) for r in back.select(*cols).collect()], [tuple(r) for r in fin.select(*cols).collect()], tol=0)
