@@ -2,7 +2,9 @@
 
 Bronze objects are catalog views over the raw tables; silver and gold
 objects are tables replaced whole on every build, so a rerun after a stop
-yields the same tables.  Gold models read the stored silver tables, which
+yields the same tables.  Silver prices are stored bucketed by ticker, so the
+gold snapshot's per-ticker windows and aggregates read them already
+partitioned.  Gold models read the stored silver tables, which
 also cuts the lineage between layers.  The declared quality checks run
 after the build and are stored next to the gold tables.
 """
@@ -50,8 +52,15 @@ def build_all_layers(
     layer, name, kind and row_count per object.
     """
     bronze = publish_bronze(lake)
+    buckets = int(lake.spark.conf.get("spark.sql.shuffle.partitions", "200"))
     silver = {
-        "silver_daily_prices": lake.save_table(L.silver_daily_prices(bronze["bronze_daily_prices"]), "silver", "silver_daily_prices"),
+        "silver_daily_prices": lake.save_table(
+            L.silver_daily_prices(bronze["bronze_daily_prices"]),
+            "silver",
+            "silver_daily_prices",
+            bucket_by=(buckets, "ticker"),
+            sort_by=("ticker", "date"),
+        ),
         "silver_company_info": lake.save_table(L.silver_company_info(bronze["bronze_company_info"]), "silver", "silver_company_info"),
         "silver_financials": lake.save_table(L.silver_financials(bronze["bronze_financials"]), "silver", "silver_financials"),
     }

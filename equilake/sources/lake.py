@@ -120,10 +120,24 @@ class Lake:
         partition_by: Sequence[str] = (),
         mode: str = "overwrite",
         merge_schema: bool = False,
+        bucket_by: tuple[int, str] | None = None,
+        sort_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write a table (overwrite by default), register it in the layer and read it back."""
+        """Write a table (overwrite by default), register it in the layer and read it back.
+
+        ``bucket_by=(n, column)`` stores the table hash-bucketed on that column
+        (sorted by ``sort_by`` within buckets), so later joins, groupings and
+        windows on the column read it already partitioned, without a shuffle.
+        """
         self._ensure_layer(layer)
         path = self.path(layer, name)
+        if bucket_by is not None:
+            n, col = bucket_by
+            writer = df.write.mode(mode).format("parquet").option("path", path).bucketBy(n, col)
+            if sort_by:
+                writer = writer.sortBy(*sort_by)
+            writer.saveAsTable(f"{layer}.{name}")
+            return self.spark.table(self.qualified(layer, name))
         writer = df.write.mode(mode).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
