@@ -317,6 +317,9 @@ def universe_counts(spark, data_dir) -> DataFrame:
 
 
 def load_index_lists(spark, data_dir) -> DataFrame:
+    """Both index lists, every line kept and labelled; the list checks are stored, not enforced."""
+    tables = {n: _t(spark, data_dir, n) for n in ("us_index_tickers", "au_index_tickers")}
+    Lake(spark).save_table(Q.run_checks_report(tables, Q.index_list_rules()), "quality", "index_list_checks")
     return _lines(spark, data_dir)
 
 

@@ -16,10 +16,7 @@ def declared_rules() -> list[Rule]:
     Three only warn: dim_security company_name and sector not null, and
     fact_return_covariance correlation not null.
     """
-    r: list[Rule] = []
-    for seed in ("us_index_tickers", "au_index_tickers"):
-        r += not_null(seed, "ticker", "company_name", "sector", layer="seed")
-        r.append(unique(seed, "ticker", layer="seed"))
+    r = index_list_rules()
     r += not_null("raw_daily_prices", "ticker", "date_", "close_", "ingested_at", "source", layer="raw")
     r += not_null("raw_company_info", "ticker", "ingested_at", "source", layer="raw")
     r.append(unique("raw_company_info", "ticker", layer="raw"))
@@ -69,6 +66,15 @@ def null_check_rules() -> list[Rule]:
     return r
 
 
+def index_list_rules() -> list[Rule]:
+    """Per index list: ticker, company_name and sector not null; ticker unique."""
+    r: list[Rule] = []
+    for seed in ("us_index_tickers", "au_index_tickers"):
+        r += not_null(seed, "ticker", "company_name", "sector", layer="seed")
+        r.append(unique(seed, "ticker", layer="seed"))
+    return r
+
+
 def duplicate_key_rules() -> list[Rule]:
     """Keys expected to be unique, including composite grains."""
     return [
@@ -90,3 +96,8 @@ def accepted_value_rules() -> list[Rule]:
 def check_report(tables: Mapping[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """table_name, columns, failures, status for each rule."""
     return report(run_checks(tables, rules))
+
+
+def run_checks_report(tables: Mapping[str, DataFrame], rules: list[Rule]) -> DataFrame:
+    """Full report (layer, table, check, columns, severity, failures, status) for some rules."""
+    return run_checks(tables, rules).drop("position")

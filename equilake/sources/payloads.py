@@ -36,6 +36,16 @@ def is_valid_json(payload: Column) -> Column:
     return F.try_parse_json(payload).isNotNull()
 
 
+def price_bar_array(payload: Column) -> Column:
+    """The bars of a price payload, or NULL unless it is a valid top-level JSON array.
+
+    ``from_json`` would read a lone object as a one-element array; a price
+    payload that is not an array yields no bars.
+    """
+    is_array = is_valid_json(payload) & F.json_array_length(payload).isNotNull()
+    return F.when(is_array, F.from_json(payload, PRICE_BAR_SCHEMA))
+
+
 def newest_payload(payloads: DataFrame) -> DataFrame:
     """Each ticker's payload row with the greatest fetched_at.
 
@@ -65,8 +75,7 @@ def parse_price_bars(payloads: DataFrame) -> DataFrame:
     NULL; such a volume is 0.  Any other input columns are carried through.
     """
     carry = [c for c in payloads.columns if c not in ("payload",)]
-    valid = F.when(is_valid_json(F.col("payload")), F.from_json(F.col("payload"), PRICE_BAR_SCHEMA))
-    bars = payloads.select(*carry, F.explode(valid).alias("bar"))
+    bars = payloads.select(*carry, F.explode(price_bar_array(F.col("payload"))).alias("bar"))
     instant = parse_instant(F.col("bar.Date"))
     return bars.where(instant.isNotNull()).select(
         *carry,
@@ -149,7 +158,7 @@ def payload_failure_reason(payload: Column, feed: str) -> Column:
     statement, or for fundamentals a value that is not an object).
     """
     if feed == "prices":
-        bars = F.when(is_valid_json(payload), F.from_json(payload, PRICE_BAR_SCHEMA))
+        bars = price_bar_array(payload)
         usable = F.exists(bars, lambda b: parse_instant(b["Date"]).isNotNull())
         no_data = ~F.coalesce(usable, F.lit(False))
     elif feed == "info":

@@ -43,7 +43,7 @@ def test_bad_price_payloads_yield_no_rows_and_newest_wins(spark):
         ("B", T, None),
         ("C", T, "   "),
         ("D", T, '[{"Date": "2024-03-04T00:00:00-05:00", "Clo'),
-        ("E", T, "{}"),
+        ("E", T, '{"Date": "2024-03-04T00:00:00-05:00", "Close": 3}'),
         ("Z", T, '[{"Date": "2024-03-04T00:00:00-05:00", "Close": 5}]'),
     ]
     payloads = spark.createDataFrame(rows, PAYLOAD)
