@@ -19,7 +19,7 @@ from equilake.schemas import (
     RAW_FINANCIALS_SCHEMA,
     RAW_PRICE_SCHEMA,
 )
-from equilake.sources.lake import Lake, enforce_schema, refuse_empty
+from equilake.sources.lake import Lake, cluster_for_partitioned_write, enforce_schema, refuse_empty
 from equilake.sources.payloads import (
     distinct_fetches,
     newest_payload,
@@ -99,7 +99,7 @@ def parse_all_info_fetches(payloads: DataFrame, source: str) -> DataFrame:
 def store_raw_prices(lake: Lake, prices: DataFrame, name: str = "raw_daily_prices") -> DataFrame:
     """Replace the raw price table, partitioned by trading date; refuse an empty load."""
     refuse_empty(prices, name)
-    return lake.save_table(prices.repartition("date_"), "raw", name, partition_by=["date_"])
+    return lake.save_table(cluster_for_partitioned_write(prices, ["date_"]), "raw", name, partition_by=["date_"])
 
 
 def store_raw_company_info(lake: Lake, info: DataFrame, name: str = "raw_company_info") -> DataFrame:
@@ -220,5 +220,5 @@ def append_batch(
 
 def write_prices_by_date(lake: Lake, raw: DataFrame, name: str = "raw_daily_prices_by_date") -> DataFrame:
     """Store raw prices with one folder per trading date and read the table back."""
-    stored = lake.save_table(raw.repartition("date_"), "raw", name, partition_by=["date_"])
+    stored = lake.save_table(cluster_for_partitioned_write(raw, ["date_"]), "raw", name, partition_by=["date_"])
     return stored.select(*PRICE_COLUMNS)

@@ -70,6 +70,24 @@ def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 _LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
+def prefer_inline_listing(spark: SparkSession) -> None:
+    """In a single-machine session, list partition folders inline for all reads.
+
+    On a cluster, listing thousands of partition folders is spread over a
+    Spark job; in a local session that job costs one task per folder.  Only
+    applied when the session leaves the threshold at its default.
+    """
+    if _is_local(spark) and spark.conf.get(_LISTING_THRESHOLD, "32") == "32":
+        spark.conf.set(_LISTING_THRESHOLD, "100000")
+
+
 @contextmanager
 def local_listing(spark: SparkSession) -> Iterator[None]:
     """List partition folders on the driver in single-machine sessions.
@@ -78,11 +96,7 @@ def local_listing(spark: SparkSession) -> Iterator[None]:
     Spark job; in a local session that job costs a task per folder, so the
     listing is done inline instead.  The session setting is restored after.
     """
-    try:
-        is_local = spark.sparkContext.master.startswith("local")
-    except Exception:
-        is_local = False
-    if not is_local:
+    if not _is_local(spark):
         yield
         return
     previous = spark.conf.get(_LISTING_THRESHOLD, None)
@@ -102,6 +116,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_lake_root(spark)).rstrip("/")
+        prefer_inline_listing(spark)
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -223,13 +238,21 @@ def materialize_layer(lake: "Lake", df: DataFrame, layer: str, name: str, kind:
     return lake.save_table(df, layer, name)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], format: str = "parquet", mode: str = "overwrite") -> None:
-    """Write one folder per value of ``by``.
+def cluster_for_partitioned_write(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
 
-    Rows are clustered by the partition columns first so each task writes
-    few partition folders instead of one small file per folder per task.
+    Each partition value then lands in one task, giving one file per folder.
+    The shuffle keeps an explicit partition count (the session's shuffle
+    partitions): left to adaptive coalescing, a small load would collapse
+    into a single task that writes every folder one after another.
     """
-    df.repartition(*by).write.mode(mode).format(format).partitionBy(*by).save(path)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n, *by)
+
+
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], format: str = "parquet", mode: str = "overwrite") -> None:
+    """Write one folder per value of ``by``, one file per folder."""
+    cluster_for_partitioned_write(df, by).write.mode(mode).format(format).partitionBy(*by).save(path)
 
 
 def refuse_empty(df: DataFrame, what: str) -> None:
