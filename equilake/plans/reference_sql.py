@@ -243,6 +243,119 @@ PORTFOLIO_MEASURES_SQL = _measures_sql(None)
 MEASURES_BY_SECTOR_SQL = _measures_sql("sector")
 MEASURES_BY_MARKET_INDEX_SQL = _measures_sql("market_index")
 
+_COV_BODY = FACT_RETURN_COVARIANCE_SQL
+
+SECTOR_PAIR_CORRELATION_SQL = f"""WITH cov AS ({_COV_BODY})
+SELECT sector_a, sector_b, count(*) AS pairs, avg(correlation) AS avg_correlation,
+       min(correlation) AS min_correlation, max(correlation) AS max_correlation
+FROM cov WHERE ticker_a <> ticker_b AND correlation IS NOT NULL
+GROUP BY sector_a, sector_b"""
+
+TOP_CORRELATED_PAIRS_SQL = f"""WITH cov AS ({_COV_BODY}),
+ranked AS (
+  SELECT ticker_a, ticker_b, correlation, common_trading_days,
+         row_number() OVER (PARTITION BY ticker_a ORDER BY correlation DESC, ticker_b ASC) AS corr_rank
+  FROM cov WHERE ticker_a <> ticker_b AND correlation IS NOT NULL
+)
+SELECT ticker_a, CAST(corr_rank AS INTEGER) AS corr_rank, ticker_b, correlation, common_trading_days
+FROM ranked WHERE corr_rank <= 10"""
+
+MARKET_CAP_BY_CURRENCY_SQL = f"""WITH snapshot AS ({FACT_SECURITY_SNAPSHOT_SQL}),
+dim AS ({DIM_SECURITY_SQL}),
+members AS (SELECT DISTINCT currency, ticker FROM dim WHERE ticker IS NOT NULL)
+SELECT m.currency, count(DISTINCT m.ticker) AS security_count, CAST(sum(s.market_cap) AS BIGINT) AS total_market_cap,
+       count(s.market_cap) AS tickers_with_cap
+FROM members m LEFT JOIN snapshot s ON s.ticker = m.ticker
+GROUP BY m.currency"""
+
+VALUATION_RANK_IN_SECTOR_SQL = f"""WITH snapshot AS ({FACT_SECURITY_SNAPSHOT_SQL}),
+company AS ({SILVER_COMPANY_INFO_SQL}),
+rows AS (
+  SELECT s.ticker, c.sector, s.ev_ebitda FROM snapshot s LEFT JOIN company c ON c.ticker = s.ticker
+  WHERE s.ev_ebitda IS NOT NULL
+)
+SELECT ticker, sector, ev_ebitda,
+       CAST(rank() OVER (PARTITION BY sector ORDER BY ev_ebitda) AS INTEGER) AS sector_rank,
+       count(*) OVER (PARTITION BY sector) AS sector_size
+FROM rows"""
+
+FACTS_FOR_DIMENSION_FILTER_SQL = f"""WITH snapshot AS ({FACT_SECURITY_SNAPSHOT_SQL}),
+dim AS ({DIM_SECURITY_SQL})
+SELECT * FROM snapshot WHERE ticker IN (SELECT ticker FROM dim WHERE market_index = 'ASX 200')"""
+
+PAIRS_BY_ROLE_SQL = f"""WITH cov AS ({_COV_BODY}),
+dim AS ({DIM_SECURITY_SQL})
+SELECT * FROM cov WHERE ticker_b IN (SELECT ticker FROM dim WHERE sector = 'Materials')"""
+
+SECURITY_SCORECARD_SQL = f"""WITH snapshot AS ({FACT_SECURITY_SNAPSHOT_SQL}),
+dim AS ({DIM_SECURITY_SQL}),
+annual AS ({FACT_ANNUAL_FINANCIALS_SQL}),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY period_end DESC) AS rn FROM annual) WHERE rn = 1
+)
+SELECT d.ticker, d.company_name, d.sector, d.market_index, s.annualised_return, s.annualised_volatility,
+       s.sharpe_ratio, s.max_drawdown, s.ev_ebitda, l.fiscal_year, l.revenue, l.net_income, l.book_equity
+FROM dim d LEFT JOIN snapshot s ON s.ticker = d.ticker LEFT JOIN latest l ON l.ticker = d.ticker"""
+
+LATEST_FINANCIALS_PER_TICKER_SQL = f"""WITH {_SILVER_FINANCIALS_CTE}
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY period_end DESC) AS rn
+  FROM silver_financials WHERE ticker IS NOT NULL) WHERE rn = 1"""
+
+UNPIVOT_FINANCIALS_SQL = f"""WITH {_SILVER_FINANCIALS_CTE}
+SELECT ticker, period_end, metric, value
+FROM (SELECT ticker, period_end, {", ".join(c for _, _, c in TRACKED_METRICS)}, net_debt FROM silver_financials)
+UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(c for _, _, c in TRACKED_METRICS)}, net_debt))"""
+
+PRICES_IN_DATE_RANGE_SQL = "SELECT * FROM raw_daily_prices WHERE date_ >= DATE '2015-01-01'"
+
+PREVIEW_PRICE_ROWS_SQL = """SELECT CAST(row_number() OVER (ORDER BY ticker, date_, ingested_at) AS INTEGER) AS position, *
+FROM raw_daily_prices ORDER BY ticker, date_, ingested_at LIMIT 5"""
+
+PROFILE_RAW_FINANCIALS_SQL = """SELECT count(*) AS row_count, count(DISTINCT ticker) AS tickers,
+       count(DISTINCT metric_name) AS metrics, list_sort(list(DISTINCT statement_type)) AS statement_types,
+       min(period_end) AS first_period, max(period_end) AS last_period
+FROM raw_financials"""
+
+NULL_CHECK_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS columns, count_if({c} IS NULL) AS failures, "
+    f"CASE WHEN count_if({c} IS NULL) = 0 THEN 'pass' ELSE 'error' END AS status FROM {t}"
+    for t, cols in [
+        ("us_index_tickers", ["ticker", "company_name", "sector"]),
+        ("au_index_tickers", ["ticker", "company_name", "sector"]),
+        ("raw_daily_prices", ["ticker", "date_", "close_", "ingested_at", "source"]),
+        ("raw_company_info", ["ticker", "ingested_at", "source"]),
+        ("raw_financials", ["ticker", "period_end", "statement_type", "metric_name", "ingested_at", "source"]),
+    ]
+    for c in cols
+)
+
+DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS columns, count(*) AS failures, "
+    f"CASE WHEN count(*) = 0 THEN 'pass' ELSE 'error' END AS status FROM ("
+    f"SELECT {', '.join(k)} FROM {t} WHERE {' AND '.join(c + ' IS NOT NULL' for c in k)} "
+    f"GROUP BY {', '.join(k)} HAVING count(*) > 1)"
+    for t, k in [
+        ("us_index_tickers", ["ticker"]),
+        ("au_index_tickers", ["ticker"]),
+        ("raw_company_info", ["ticker"]),
+        ("raw_daily_prices", ["ticker", "date_"]),
+        ("raw_financials", ["ticker", "period_end", "statement_type", "metric_name"]),
+    ]
+)
+
+NAN_VALUE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count_if(isnan({c})) AS nan_rows, "
+    f"count_if({c} IS NULL) AS null_rows, count(*) AS total FROM {t}"
+    for t, cols in [
+        ("raw_daily_prices", ["open_", "high_", "low_", "close_"]),
+        ("raw_company_info", INFO_DOUBLE_COLUMNS),
+        ("raw_financials", ["value"]),
+    ]
+    for c in cols
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "silver_daily_prices": SILVER_DAILY_PRICES_SQL,
@@ -270,4 +383,19 @@ REFERENCE_SQL: dict[str, str] = {
     "portfolio_measures": PORTFOLIO_MEASURES_SQL,
     "measures_by_sector": MEASURES_BY_SECTOR_SQL,
     "measures_by_market_index": MEASURES_BY_MARKET_INDEX_SQL,
+    "sector_pair_correlation": SECTOR_PAIR_CORRELATION_SQL,
+    "top_correlated_pairs": TOP_CORRELATED_PAIRS_SQL,
+    "market_cap_by_currency": MARKET_CAP_BY_CURRENCY_SQL,
+    "valuation_rank_in_sector": VALUATION_RANK_IN_SECTOR_SQL,
+    "facts_for_dimension_filter": FACTS_FOR_DIMENSION_FILTER_SQL,
+    "pairs_by_role": PAIRS_BY_ROLE_SQL,
+    "security_scorecard": SECURITY_SCORECARD_SQL,
+    "latest_financials_per_ticker": LATEST_FINANCIALS_PER_TICKER_SQL,
+    "unpivot_financials": UNPIVOT_FINANCIALS_SQL,
+    "prices_in_date_range": PRICES_IN_DATE_RANGE_SQL,
+    "preview_price_rows": PREVIEW_PRICE_ROWS_SQL,
+    "profile_raw_financials": PROFILE_RAW_FINANCIALS_SQL,
+    "null_check_report": NULL_CHECK_REPORT_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "nan_value_report": NAN_VALUE_REPORT_SQL,
 }

@@ -29,6 +29,12 @@ TOLERANCE = {
     "portfolio_measures": 1e-6,
     "measures_by_sector": 1e-6,
     "measures_by_market_index": 1e-6,
+    "sector_pair_correlation": 1.1e-6,
+    "top_correlated_pairs": 1.1e-6,
+    "pairs_by_role": 1.1e-6,
+    "facts_for_dimension_filter": 1.1e-2,
+    "security_scorecard": 1.1e-2,
+    "valuation_rank_in_sector": 1.1e-2,
 }
 
 
@@ -55,5 +61,5 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     got_df = getattr(jobs, name)(spark, path)
     got = [tuple(_plain(v) for v in r) for r in got_df.collect()]
     want = _duck(path, REFERENCE_SQL[name])
-    ordered = name.startswith("distinct_")
+    ordered = name.startswith("distinct_") or name == "preview_price_rows"
     assert_rows_match(got, want, tol=TOLERANCE.get(name, 1e-9), ordered=ordered)
