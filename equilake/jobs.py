@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilake.plans import analytics as A
 from equilake.plans import build as B
 from equilake.plans import checks as Q
 from equilake.plans import covariance as C
@@ -34,6 +35,8 @@ LOOKBACK_DAYS = 252
 TOP_K = 10
 TEST_MARKET_INDEX = "ASX 200"
 TEST_SECTOR = "Materials"
+TRACKER = "ZQXM"
+ROLLING_WINDOW = 63
 
 
 # ---------------------------------------------------------------- inputs
@@ -194,6 +197,14 @@ def pairs_by_role(spark, data_dir) -> DataFrame:
     return M.filter_pairs_by_role(_covariance(spark, data_dir), _dim(spark, data_dir), F.col("sector") == TEST_SECTOR)
 
 
+def rolling_volatility(spark, data_dir) -> DataFrame:
+    return A.rolling_volatility(_silver_prices(spark, data_dir), ROLLING_WINDOW)
+
+
+def beta_to_tracker(spark, data_dir) -> DataFrame:
+    return A.beta_to_tracker(_silver_prices(spark, data_dir), TRACKER, LOOKBACK_DAYS, AS_OF)
+
+
 # ---------------------------------------------------------------- measures
 
 

@@ -356,6 +356,31 @@ NAN_VALUE_REPORT_SQL = " UNION ALL ".join(
     for c in cols
 )
 
+ROLLING_VOLATILITY_SQL = f"""WITH {_SILVER_PRICES_CTE},
+rets AS (SELECT ticker, date, log_return FROM silver_prices WHERE log_return IS NOT NULL),
+framed AS (
+  SELECT ticker, date, log_return,
+         count(log_return) OVER w AS n, stddev_samp(log_return) OVER w * sqrt(252) AS v
+  FROM rets WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 62 PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, date, log_return, CASE WHEN n = 63 THEN round(v, 4) END AS rolling_volatility FROM framed"""
+
+BETA_TO_TRACKER_SQL = f"""WITH {_SILVER_PRICES_CTE},
+rets AS (
+  SELECT ticker, date, log_return FROM silver_prices
+  WHERE log_return IS NOT NULL AND date >= current_date - 252 AND date <= current_date
+),
+m AS (SELECT date, log_return AS r_m FROM rets WHERE ticker = 'ZQXM'),
+agg AS (
+  SELECT r.ticker, covar_samp(r.log_return, m.r_m) AS cov, var_samp(m.r_m) AS var_m,
+         stddev_samp(r.log_return) AS sd_i, count(*) AS common_trading_days
+  FROM rets r JOIN m ON m.date = r.date GROUP BY r.ticker
+)
+SELECT ticker, CASE WHEN var_m <> 0 THEN round(cov / var_m, 6) END AS beta,
+       CASE WHEN sd_i <> 0 AND var_m <> 0 THEN round(cov / (sd_i * sqrt(var_m)), 6) END AS correlation,
+       common_trading_days
+FROM agg"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "silver_daily_prices": SILVER_DAILY_PRICES_SQL,
@@ -398,4 +423,6 @@ REFERENCE_SQL: dict[str, str] = {
     "null_check_report": NULL_CHECK_REPORT_SQL,
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
     "nan_value_report": NAN_VALUE_REPORT_SQL,
+    "rolling_volatility": ROLLING_VOLATILITY_SQL,
+    "beta_to_tracker": BETA_TO_TRACKER_SQL,
 }

@@ -34,6 +34,8 @@ ANALYTICAL = [
     "latest_close_per_ticker",
     "ingestion_failure_report",
     "run_quality_checks",
+    "rolling_volatility",
+    "beta_to_tracker",
 ]
 
 

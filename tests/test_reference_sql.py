@@ -35,6 +35,8 @@ TOLERANCE = {
     "facts_for_dimension_filter": 1.1e-2,
     "security_scorecard": 1.1e-2,
     "valuation_rank_in_sector": 1.1e-2,
+    "rolling_volatility": 1.1e-4,
+    "beta_to_tracker": 1.1e-6,
 }
 
 
