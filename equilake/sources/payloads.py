@@ -29,7 +29,8 @@ STATEMENT_SCHEMA = "struct<" + ",".join(f"{s}:map<string,map<string,string>>" fo
 
 
 def is_blank(payload: Column) -> Column:
-    return F.trim(payload) == ""
+    """Empty or only whitespace (spaces, tabs, line breaks)."""
+    return payload.rlike(r"^\s*$")
 
 
 def is_valid_json(payload: Column) -> Column:

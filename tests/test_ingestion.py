@@ -111,3 +111,19 @@ def test_append_once_and_merge_newest(spark, tmp_path):
     assert I.append_batch(lake, batch, "p").count() == 2
     merged = I.merge_into(lake, batch.withColumn("close_", F.lit(3.0)).withColumn("ingested_at", F.lit(T + dt.timedelta(days=2))), "p")
     assert [(r["close_"]) for r in merged.collect()] == [3.0]
+
+
+def test_one_failing_feed_does_not_block_the_others(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lines = _lines(spark, ["A", "B"])
+    prices = spark.createDataFrame([("A", T, '[{"Date": "2024-03-04T00:00:00-05:00", "Close": 1}]')], PAYLOAD)
+    info = spark.createDataFrame([("A", T, '{"beta": 1.5}'), ("B", T, "\t\n ")], PAYLOAD)
+    statements = spark.createDataFrame([("A", T, "{}"), ("B", T, "[]")], PAYLOAD)
+    got = {r["feed"]: r for r in I.ingest_all_feeds(lake, lines, prices, info, statements, T, "test").collect()}
+    assert (got["prices"]["entries"], got["prices"]["tickers_loaded"], got["prices"]["rows"]) == (2, 1, 1)
+    assert (got["company_info"]["tickers_loaded"], got["company_info"]["rows"]) == (1, 2)
+    assert (got["financials"]["tickers_loaded"], got["financials"]["rows"]) == (0, 0)
+    report = {(r["ticker"], r["feed"]): r["reason"] for r in I.ingestion_failure_report(
+        lines, {"prices": prices, "info": info, "statements": statements}).collect()}
+    assert report == {("B", "prices"): "missing", ("B", "info"): "empty", ("A", "statements"): "no_data",
+                      ("B", "statements"): "no_data"}

@@ -57,3 +57,9 @@ def test_raw_scans_prune_columns(spark, data_root):
     plan = _plan(jobs.risk_statistics(spark, os.path.join(data_root, "sf0.01")))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "volume_" not in scan and "source" not in scan and "open_" not in scan
+
+
+def test_date_range_filter_reaches_the_scan(spark, data_root):
+    plan = _plan(jobs.prices_in_date_range(spark, os.path.join(data_root, "sf0.01")))
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    assert "PushedFilters: [IsNotNull(date_), GreaterThanOrEqual(date_," in scan
