@@ -88,7 +88,12 @@ def approx_valuation_quantiles(snapshot: DataFrame, company: DataFrame, accuracy
 
 
 def valuation_rank_in_sector(snapshot: DataFrame, company: DataFrame) -> DataFrame:
-    """Rank by EV/EBITDA within sector, cheapest first; ties share a rank."""
+    """Rank by EV/EBITDA within sector, cheapest first; ties share a rank.
+
+    ``rank`` runs over a growing frame, streamed in sorted order; the sector
+    size comes from a grouped count (one row per sector) rather than an
+    unbounded window frame that would buffer a whole sector.
+    """
     from pyspark.sql import Window
 
     rows = (
@@ -96,13 +101,15 @@ def valuation_rank_in_sector(snapshot: DataFrame, company: DataFrame) -> DataFra
         .select("ticker", "ev_ebitda")
         .join(company.select("ticker", "sector"), "ticker", "left")
     )
-    by_sector = Window.partitionBy("sector")
-    return rows.select(
+    sizes = rows.groupBy("sector").agg(F.count(F.lit(1)).alias("sector_size"))
+    ranked = rows.select(
         "ticker",
         "sector",
         "ev_ebitda",
-        F.rank().over(by_sector.orderBy("ev_ebitda")).cast("int").alias("sector_rank"),
-        F.count(F.lit(1)).over(by_sector).alias("sector_size"),
+        F.rank().over(Window.partitionBy("sector").orderBy("ev_ebitda")).cast("int").alias("sector_rank"),
+    )
+    return ranked.join(sizes, ranked["sector"].eqNullSafe(sizes["sector"]), "left").select(
+        "ticker", ranked["sector"], "ev_ebitda", "sector_rank", "sector_size"
     )
 
 
