@@ -14,7 +14,7 @@ from equilake.plans import layers as L
 from equilake.plans.measures import evaluate_measures
 from equilake.schemas import RAW_FINANCIALS_SCHEMA, RAW_PRICE_SCHEMA
 
-from conftest import assert_rows_match
+from rowcompare import assert_rows_match
 
 T0 = dt.datetime(2024, 1, 10, 0, 0)
 

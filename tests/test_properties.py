@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from equilake.plans import covariance as C
 from equilake.plans import layers as L
 
-from conftest import assert_rows_match
+from rowcompare import assert_rows_match
 
 D0 = dt.date(2024, 1, 1)
 

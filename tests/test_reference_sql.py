@@ -16,7 +16,7 @@ import pytest
 from equilake import jobs
 from equilake.plans.reference_sql import REFERENCE_SQL
 
-from conftest import assert_rows_match
+from rowcompare import assert_rows_match
 
 TABLES = ["raw_daily_prices", "raw_company_info", "raw_financials", "us_index_tickers", "au_index_tickers"]
 
