@@ -390,9 +390,20 @@ def _payloads(spark, data_dir) -> dict[str, DataFrame]:
     return {feed: _t(spark, data_dir, table) for feed, table in I.FEEDS}
 
 
+def _store_failures(lake: Lake, spark, data_dir, feeds=None) -> None:
+    """Store the per-ticker failure report of the feeds just loaded next to the quality checks."""
+    report = I.ingestion_failure_report(_lines(spark, data_dir), _payloads(spark, data_dir))
+    if feeds:
+        report = report.where(F.col("feed").isin(list(feeds)))
+    lake.save_table(report, "quality", "ingestion_failures")
+
+
 def ingest_price_payloads(spark, data_dir) -> DataFrame:
+    lake = Lake(spark)
     rows = I.ingest_prices(_lines(spark, data_dir), _t(spark, data_dir, "price_payloads"), batch_stamp(spark, data_dir), DEFAULT_SOURCE)
-    return I.store_raw_prices(Lake(spark), rows).select(*I.PRICE_COLUMNS)
+    stored = I.store_raw_prices(lake, rows).select(*I.PRICE_COLUMNS)
+    _store_failures(lake, spark, data_dir, ["prices"])
+    return stored
 
 
 def ingest_info_payloads(spark, data_dir) -> DataFrame:
@@ -406,10 +417,13 @@ def ingest_statement_payloads(spark, data_dir) -> DataFrame:
 
 
 def ingest_all_feeds(spark, data_dir) -> DataFrame:
+    lake = Lake(spark)
     p = _payloads(spark, data_dir)
-    return I.ingest_all_feeds(
-        Lake(spark), _lines(spark, data_dir), p["prices"], p["info"], p["statements"], batch_stamp(spark, data_dir), DEFAULT_SOURCE
+    report = I.ingest_all_feeds(
+        lake, _lines(spark, data_dir), p["prices"], p["info"], p["statements"], batch_stamp(spark, data_dir), DEFAULT_SOURCE
     )
+    _store_failures(lake, spark, data_dir)
+    return report
 
 
 def ingestion_failure_report(spark, data_dir) -> DataFrame:

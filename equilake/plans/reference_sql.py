@@ -381,6 +381,40 @@ SELECT ticker, CASE WHEN var_m <> 0 THEN round(cov / var_m, 6) END AS beta,
        common_trading_days
 FROM agg"""
 
+BRONZE_DAILY_PRICES_SQL = """SELECT ticker, date_, open_, high_, low_, close_, volume_, ingested_at, source
+FROM raw_daily_prices"""
+
+BRONZE_COMPANY_INFO_SQL = (
+    "SELECT ticker, company_name, sector, industry, country, currency, market_cap, "
+    + ", ".join(INFO_DOUBLE_COLUMNS)
+    + ", quote_type, ingested_at, source FROM raw_company_info"
+)
+
+BRONZE_FINANCIALS_SQL = """SELECT ticker, period_end, statement_type, metric_name, value, ingested_at, source
+FROM raw_financials"""
+
+ALIGNED_RETURN_PAIRS_SQL = f"""WITH {_SILVER_PRICES_CTE},
+rets AS (
+  SELECT ticker, date, log_return FROM silver_prices
+  WHERE log_return IS NOT NULL AND date >= current_date - 252 AND date <= current_date
+)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, a.date, a.log_return AS return_a, b.log_return AS return_b
+FROM rets a JOIN rets b ON a.date = b.date"""
+
+ACCEPTED_VALUES_REPORT_SQL = f"""WITH {_SILVER_COMPANY_CTE}, {_LINES_CTE},
+dim AS (SELECT l.market_index FROM silver_company c LEFT JOIN index_lines l ON l.ticker = c.ticker)
+SELECT 'raw_financials' AS table_name, 'statement_type' AS columns,
+       count(DISTINCT CASE WHEN statement_type NOT IN ('income_statement', 'balance_sheet', 'cash_flow') THEN statement_type END) AS failures,
+       CASE WHEN count(DISTINCT CASE WHEN statement_type NOT IN ('income_statement', 'balance_sheet', 'cash_flow')
+                 THEN statement_type END) = 0 THEN 'pass' ELSE 'error' END AS status
+FROM raw_financials
+UNION ALL
+SELECT 'dim_security', 'market_index',
+       count(DISTINCT CASE WHEN market_index NOT IN ('S&P 100', 'ASX 200') THEN market_index END),
+       CASE WHEN count(DISTINCT CASE WHEN market_index NOT IN ('S&P 100', 'ASX 200') THEN market_index END) = 0
+            THEN 'pass' ELSE 'error' END
+FROM dim"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "silver_daily_prices": SILVER_DAILY_PRICES_SQL,
@@ -423,6 +457,11 @@ REFERENCE_SQL: dict[str, str] = {
     "null_check_report": NULL_CHECK_REPORT_SQL,
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
     "nan_value_report": NAN_VALUE_REPORT_SQL,
+    "bronze_daily_prices": BRONZE_DAILY_PRICES_SQL,
+    "bronze_company_info": BRONZE_COMPANY_INFO_SQL,
+    "bronze_financials": BRONZE_FINANCIALS_SQL,
+    "aligned_return_pairs": ALIGNED_RETURN_PAIRS_SQL,
+    "accepted_values_report": ACCEPTED_VALUES_REPORT_SQL,
     "rolling_volatility": ROLLING_VOLATILITY_SQL,
     "beta_to_tracker": BETA_TO_TRACKER_SQL,
 }
