@@ -11,9 +11,10 @@
   micro-batch rewrites the same version, so restarts neither lose nor repeat
   rows.
 * Incremental silver prices merge each micro-batch of raw landings into the
-  stored newest-landing table and recompute previous closes and returns for
-  the tickers the batch touched only: the stored tables are partitioned by a
-  ticker bucket and only the touched buckets are rewritten.
+  stored newest-landing table and recompute only the silver rows whose
+  values can change (the landed dates and each one's next row); both tables
+  are partitioned by month and only the months those rows fall in are
+  rewritten.
 
 Sources are folders where new Parquet files land; ``file_filter`` selects
 the files of one feed when several share a folder.  Every query here runs
@@ -23,7 +24,7 @@ landed, then stop) and can be started with any other trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,8 +164,75 @@ def stream_company_info_upsert(
     return current.select(*COMPANY_INFO_COLUMNS)
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _month(date_col: str):
+    return F.date_format(F.col(date_col), "yyyy-MM")
+
+
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except Exception:
+        return None
+
+
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    """Replace only the month partitions present in ``df``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(path)
+    )
+
+
+def merge_landings_into_silver(batch: DataFrame, latest_path: str, silver_path: str) -> None:
+    """Fold one batch of raw landings into the stored newest-landing and silver tables.
+
+    Both tables are partitioned by month.  The batch's landings replace older
+    landings of the same (ticker, date) in ``latest``; only the months they
+    fall in are rewritten.  Silver rows change for the landed dates and for
+    each one's next row (its previous close changes), so only those rows
+    are recomputed, from the touched tickers' series (column-pruned), and
+    upserted into their months.  Rewriting the same months with the same
+    rows is idempotent, so a replayed batch leaves the tables unchanged.
+    """
+    s = batch.sparkSession
+    cols = [f.name for f in RAW_PRICE_SCHEMA.fields]
+    incoming = latest_landing(batch.select(*cols), ["ticker", "date_"]).withColumn("month", _month("date_"))
+    stored = _read_if_present(s, latest_path)
+    if stored is None:
+        pool = incoming
+    else:
+        months = incoming.select("month").distinct()
+        pool = stored.join(months, "month", "left_semi").select(*cols, "month").unionByName(incoming)
+    merged = latest_landing(pool, ["ticker", "date_"]).checkpoint(eager=True)
+    _overwrite_months(merged, latest_path)
+
+    tickers = incoming.select("ticker").distinct()
+    series = s.read.parquet(latest_path).join(tickers, "ticker", "left_semi").select(*cols)
+    silver = L.silver_daily_prices(series)
+    w = Window.partitionBy("ticker").orderBy("date")
+    landed = incoming.select("ticker", F.col("date_").alias("date"), F.lit(True).alias("landed"))
+    follows = landed.select("ticker", F.col("date").alias("prev_date"), F.col("landed").alias("follows"))
+    changed = (
+        silver.withColumn("prev_date", F.lag("date").over(w))
+        .join(landed, ["ticker", "date"], "left")
+        .join(follows, ["ticker", "prev_date"], "left")
+        .where(F.col("landed") | F.col("follows"))
+        .select(*L.SILVER_PRICE_COLUMNS)
+        .withColumn("month", _month("date"))
+        .checkpoint(eager=True)
+    )
+    current = _read_if_present(s, silver_path)
+    if current is None:
+        upserted = changed
+    else:
+        months = changed.select("month").distinct()
+        keep = current.join(months, "month", "left_semi").join(changed.select("ticker", "date"), ["ticker", "date"], "left_anti")
+        upserted = keep.select(*L.SILVER_PRICE_COLUMNS, "month").unionByName(changed).checkpoint(eager=True)
+    _overwrite_months(upserted, silver_path)
 
 
 def incremental_silver_prices(
@@ -173,39 +241,23 @@ def incremental_silver_prices(
     target_root: str,
     checkpoint: str,
     file_filter: str | None = None,
-    buckets: int = 16,
     max_files: int | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
     """Keep silver prices current as raw landings stream in.
 
-    Two stored tables under ``target_root``, both partitioned by a ticker
-    bucket: ``latest`` (the newest landing per ticker and date) and
-    ``silver`` (silver prices).  Each micro-batch merges its landings into
-    ``latest`` for the buckets it touches, then recomputes silver for those
-    buckets, so a late or revised landing also updates the next row's
-    previous close and returns.  Rewriting a bucket is idempotent, so a
-    replayed micro-batch after a restart gives the same tables.
+    Two stored tables under ``target_root``, both partitioned by month:
+    ``latest`` (the newest landing per ticker and date) and ``silver``
+    (silver prices).  See :func:`merge_landings_into_silver` for what one
+    micro-batch rewrites; a late or revised landing also updates the next
+    row's previous close and returns.
     """
     latest_path = f"{target_root}/latest"
     silver_path = f"{target_root}/silver"
     landings = read_landings(spark, folder, RAW_PRICE_SCHEMA, file_filter, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        cols = [f.name for f in RAW_PRICE_SCHEMA.fields]
-        incoming = batch.select(*cols).withColumn("bucket", _bucket("ticker", buckets))
-        touched = incoming.select("bucket").distinct()
-        try:
-            stored = s.read.parquet(latest_path)
-            stored.schema
-        except Exception:
-            stored = None
-        pool = incoming if stored is None else stored.join(touched, "bucket", "left_semi").select(*cols, "bucket").unionByName(incoming)
-        merged = latest_landing(pool, ["ticker", "date_"]).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(latest_path)
-        silver = L.silver_daily_prices(merged.drop("bucket")).withColumn("bucket", _bucket("ticker", buckets))
-        silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(silver_path)
+        merge_landings_into_silver(batch, latest_path, silver_path)
 
     q = (
         landings.writeStream.foreachBatch(merge)
