@@ -2,8 +2,8 @@
 
 The raw tables are the landing format of the three provider feeds (daily
 prices, company fundamentals and annual statements).  Keys are declared
-non-null; measures are nullable.  The maps below are the contract between
-the provider's field names and our column names.
+non-null; measures are nullable.  The maps below tie the provider's field
+names to our column names.
 """
 
 from __future__ import annotations
