@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files equilake.zip -m equilake JOB DATA_DIR [--out PATH] [--show N]
+    spark-submit --py-files equilake.zip equilake/__main__.py JOB DATA_DIR [--out PATH] [--show N]
     python -m equilake JOB DATA_DIR [--out PATH] [--show N]
 
 JOB is a function name of :mod:`equilake.jobs` (``python -m equilake --list``
