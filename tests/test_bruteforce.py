@@ -180,3 +180,48 @@ def test_required_columns_raise_instead_of_writing_nulls(spark):
     df = spark.createDataFrame(rows, ddl)
     with pytest.raises(Exception, match="NULL in required column ticker"):
         enforce_schema(df, RAW_PRICE_SCHEMA).collect()
+
+
+def _reason(feed, payload):
+    if payload is None:
+        return "null"
+    if not payload.strip():
+        return "empty"
+    try:
+        doc = json.loads(payload)
+    except ValueError:
+        return "malformed"
+    if feed == "prices":
+        ok = isinstance(doc, list) and any(
+            isinstance(b, dict) and isinstance(b.get("Date"), str) and _instant_date(b["Date"]) for b in doc
+        )
+    elif feed == "info":
+        ok = isinstance(doc, dict)
+    else:
+        ok = False
+        if isinstance(doc, dict):
+            for st in STATEMENT_TYPES:
+                grid = doc.get(st)
+                if isinstance(grid, dict):
+                    for periods in grid.values():
+                        if isinstance(periods, dict):
+                            for key in periods:
+                                try:
+                                    dt.date.fromisoformat(key)
+                                    ok = True
+                                except ValueError:
+                                    pass
+    return None if ok else "no_data"
+
+
+def test_failure_report_matches_plain_python(spark, folder):
+    tickers = {r["ticker"] for r in jobs._lines(spark, folder).collect()}
+    want = set()
+    for feed, table in I.FEEDS:
+        newest = _newest([(r["ticker"], r["fetched_at"], r["payload"]) for r in jobs._t(spark, folder, table).collect()])
+        for t in tickers:
+            reason = "missing" if t not in newest else _reason(feed, newest[t][1])
+            if reason:
+                want.add((t, feed, reason))
+    got = {tuple(r) for r in jobs.ingestion_failure_report(spark, folder).collect()}
+    assert got == want
