@@ -6,10 +6,12 @@ publish objects write them into the session's lake (see
 :class:`equilake.sources.lake.Lake`) and return what was stored; the others
 return a lazy DataFrame.
 
-Defaults: the covariance window ends today (``as_of=None``) and spans 252
-calendar days; ingestion stamps every row with one batch time, by default
-the newest fetch time found in the payload tables, and the source label
-``market_feed``.
+Defaults: the covariance window ends today and spans 252 calendar days;
+ingestion stamps every row with one batch time, by default the newest fetch
+time found in the payload tables, and the source label ``market_feed``.
+Session settings override them: ``equilake.as_of`` (a date),
+``equilake.lookback_days``, ``equilake.ingested_at`` (a timestamp) and
+``equilake.source``.
 """
 
 from __future__ import annotations
@@ -43,6 +45,23 @@ ROLLING_WINDOW = 63
 # ---------------------------------------------------------------- inputs
 
 
+def _setting(spark: SparkSession, key: str, default=None):
+    value = spark.conf.get(f"equilake.{key}", None)
+    return default if value in (None, "") else value
+
+
+def _as_of(spark):
+    return _setting(spark, "as_of", AS_OF)
+
+
+def _lookback(spark) -> int:
+    return int(_setting(spark, "lookback_days", LOOKBACK_DAYS))
+
+
+def _source(spark) -> str:
+    return _setting(spark, "source", DEFAULT_SOURCE)
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
@@ -87,8 +106,8 @@ def _covariance(spark, data_dir) -> DataFrame:
     return C.fact_return_covariance(
         _silver_prices(spark, data_dir),
         _silver_company(spark, data_dir),
-        LOOKBACK_DAYS,
-        AS_OF,
+        _lookback(spark),
+        _as_of(spark),
         blocks=pair_blocks(spark, data_dir),
     )
 
@@ -101,6 +120,9 @@ def register_raw(lake: Lake, data_dir: str) -> None:
 
 def batch_stamp(spark: SparkSession, data_dir: str):
     """One batch time for an ingestion run: the newest fetch time in the payload tables."""
+    pinned = _setting(spark, "ingested_at")
+    if pinned is not None:
+        return pinned
     times = None
     for name in ("price_payloads", "info_payloads", "statement_payloads"):
         t = _t(spark, data_dir, name).select("fetched_at")
@@ -167,14 +189,14 @@ def risk_statistics(spark, data_dir) -> DataFrame:
 def build_all_layers(spark, data_dir) -> DataFrame:
     lake = Lake(spark)
     register_raw(lake, data_dir)
-    return B.build_all_layers(lake, _lines(spark, data_dir), AS_OF, LOOKBACK_DAYS)
+    return B.build_all_layers(lake, _lines(spark, data_dir), _as_of(spark), _lookback(spark))
 
 
 # ---------------------------------------------------------------- returns and pairs
 
 
 def recent_log_returns(spark, data_dir) -> DataFrame:
-    return C.recent_log_returns(_silver_prices(spark, data_dir), LOOKBACK_DAYS, AS_OF)
+    return C.recent_log_returns(_silver_prices(spark, data_dir), _lookback(spark), _as_of(spark))
 
 
 def aligned_return_pairs(spark, data_dir) -> DataFrame:
@@ -199,7 +221,7 @@ def rolling_volatility(spark, data_dir) -> DataFrame:
 
 
 def beta_to_tracker(spark, data_dir) -> DataFrame:
-    return A.beta_to_tracker(_silver_prices(spark, data_dir), TRACKER, LOOKBACK_DAYS, AS_OF)
+    return A.beta_to_tracker(_silver_prices(spark, data_dir), TRACKER, _lookback(spark), _as_of(spark))
 
 
 # ---------------------------------------------------------------- measures
@@ -377,7 +399,7 @@ def run_quality_checks(spark, data_dir) -> DataFrame:
         "fact_annual_financials": L.fact_annual_financials(fin),
         "fact_security_snapshot": L.fact_security_snapshot(prices, company, fin),
         "fact_return_covariance": C.fact_return_covariance(
-            prices, company, LOOKBACK_DAYS, AS_OF, blocks=pair_blocks(spark, data_dir)
+            prices, company, _lookback(spark), _as_of(spark), blocks=pair_blocks(spark, data_dir)
         ),
     }
     return Q.run_declared_checks(tables)
@@ -400,19 +422,19 @@ def _store_failures(lake: Lake, spark, data_dir, feeds=None) -> None:
 
 def ingest_price_payloads(spark, data_dir) -> DataFrame:
     lake = Lake(spark)
-    rows = I.ingest_prices(_lines(spark, data_dir), _t(spark, data_dir, "price_payloads"), batch_stamp(spark, data_dir), DEFAULT_SOURCE)
+    rows = I.ingest_prices(_lines(spark, data_dir), _t(spark, data_dir, "price_payloads"), batch_stamp(spark, data_dir), _source(spark))
     stored = I.store_raw_prices(lake, rows).select(*I.PRICE_COLUMNS)
     _store_failures(lake, spark, data_dir, ["prices"])
     return stored
 
 
 def ingest_info_payloads(spark, data_dir) -> DataFrame:
-    rows = I.ingest_company_info(_lines(spark, data_dir), _t(spark, data_dir, "info_payloads"), batch_stamp(spark, data_dir), DEFAULT_SOURCE)
+    rows = I.ingest_company_info(_lines(spark, data_dir), _t(spark, data_dir, "info_payloads"), batch_stamp(spark, data_dir), _source(spark))
     return I.store_raw_company_info(Lake(spark), rows).select(*I.COMPANY_INFO_COLUMNS)
 
 
 def ingest_statement_payloads(spark, data_dir) -> DataFrame:
-    rows = I.ingest_financials(_lines(spark, data_dir), _t(spark, data_dir, "statement_payloads"), batch_stamp(spark, data_dir), DEFAULT_SOURCE)
+    rows = I.ingest_financials(_lines(spark, data_dir), _t(spark, data_dir, "statement_payloads"), batch_stamp(spark, data_dir), _source(spark))
     return I.store_raw_financials(Lake(spark), rows).select(*I.FINANCIALS_COLUMNS)
 
 
@@ -420,7 +442,7 @@ def ingest_all_feeds(spark, data_dir) -> DataFrame:
     lake = Lake(spark)
     p = _payloads(spark, data_dir)
     report = I.ingest_all_feeds(
-        lake, _lines(spark, data_dir), p["prices"], p["info"], p["statements"], batch_stamp(spark, data_dir), DEFAULT_SOURCE
+        lake, _lines(spark, data_dir), p["prices"], p["info"], p["statements"], batch_stamp(spark, data_dir), _source(spark)
     )
     _store_failures(lake, spark, data_dir)
     return report
@@ -452,19 +474,19 @@ def stream_folder(lake: Lake, name: str, data_dir: str) -> str:
 def stream_price_landings(spark, data_dir) -> DataFrame:
     base = stream_folder(Lake(spark), "price_landings", data_dir)
     return S.stream_price_landings(
-        spark, data_dir, f"{base}/raw_daily_prices", f"{base}/_checkpoint", DEFAULT_SOURCE, "price_payloads.parquet"
+        spark, data_dir, f"{base}/raw_daily_prices", f"{base}/_checkpoint", _source(spark), "price_payloads.parquet"
     )
 
 
 def stream_statement_landings(spark, data_dir) -> DataFrame:
     base = stream_folder(Lake(spark), "statement_landings", data_dir)
     return S.stream_statement_landings(
-        spark, data_dir, f"{base}/raw_financials", f"{base}/_checkpoint", DEFAULT_SOURCE, "statement_payloads.parquet"
+        spark, data_dir, f"{base}/raw_financials", f"{base}/_checkpoint", _source(spark), "statement_payloads.parquet"
     )
 
 
 def stream_company_info_upsert(spark, data_dir) -> DataFrame:
     base = stream_folder(Lake(spark), "company_info_upsert", data_dir)
     return S.stream_company_info_upsert(
-        spark, data_dir, f"{base}/raw_company_info", f"{base}/_checkpoint", DEFAULT_SOURCE, "info_payloads.parquet"
+        spark, data_dir, f"{base}/raw_company_info", f"{base}/_checkpoint", _source(spark), "info_payloads.parquet"
     )
