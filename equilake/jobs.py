@@ -10,8 +10,9 @@ Defaults: the covariance window ends today and spans 252 calendar days;
 ingestion stamps every row with one batch time, by default the newest fetch
 time found in the payload tables, and the source label ``market_feed``.
 Session settings override them: ``equilake.as_of`` (a date),
-``equilake.lookback_days``, ``equilake.ingested_at`` (a timestamp) and
-``equilake.source``.
+``equilake.lookback_days``, ``equilake.ingested_at`` (a timestamp),
+``equilake.source`` and ``equilake.pair_block_size`` (tickers per block of
+the covariance kernel).
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def pair_blocks(spark: SparkSession, data_dir: str) -> int:
     tickers of any return window, without computing returns first.
     """
     n = _t(spark, data_dir, "raw_daily_prices").agg(F.approx_count_distinct("ticker").alias("n")).first()["n"]
-    return blocks_for(int(n or 0))
+    return blocks_for(int(n or 0), int(_setting(spark, "pair_block_size", 1024)))
 
 
 def _covariance(spark, data_dir) -> DataFrame:

@@ -33,3 +33,15 @@ def test_ingestion_stamp_and_source_settings(spark, data_root):
         spark.conf.unset("equilake.ingested_at")
         spark.conf.unset("equilake.source")
     assert [tuple(r) for r in rows] == [(dt.datetime(2031, 2, 3, 4, 5, 6), "pinned")]
+
+
+def test_pair_block_size_setting_keeps_results(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    base = sorted(tuple(r) for r in jobs._covariance(spark, d).collect())
+    try:
+        spark.conf.set("equilake.pair_block_size", "3")
+        assert jobs.pair_blocks(spark, d) > 1
+        small = sorted(tuple(r) for r in jobs._covariance(spark, d).collect())
+    finally:
+        spark.conf.unset("equilake.pair_block_size")
+    assert small == base
