@@ -41,6 +41,7 @@ TEST_MARKET_INDEX = "ASX 200"
 TEST_SECTOR = "Materials"
 TRACKER = "ZQXM"
 ROLLING_WINDOW = 63
+MIN_GAP_DAYS = 5
 
 
 # ---------------------------------------------------------------- inputs
@@ -221,6 +222,10 @@ def rolling_volatility(spark, data_dir) -> DataFrame:
     return A.rolling_volatility(_silver_prices(spark, data_dir), ROLLING_WINDOW)
 
 
+def price_gaps(spark, data_dir) -> DataFrame:
+    return A.price_gaps(_silver_prices(spark, data_dir), MIN_GAP_DAYS)
+
+
 def beta_to_tracker(spark, data_dir) -> DataFrame:
     return A.beta_to_tracker(_silver_prices(spark, data_dir), TRACKER, _lookback(spark), _as_of(spark))
 

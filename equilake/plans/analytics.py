@@ -3,6 +3,8 @@
 * ``rolling_volatility``: each ticker's annualised volatility over its last
   ``window`` log returns, per date.  The frame is a fixed number of rows of
   one ticker's series, so memory per task is bounded by the frame.
+* ``price_gaps``: stretches between consecutive price dates of a ticker
+  longer than a threshold (halts, suspensions, missing loads).
 * ``beta_to_tracker``: each ticker's beta and correlation against a
   broad-market tracker over the covariance lookback window.  The tracker's
   series has at most one row per calendar day of the window, a size bound
@@ -59,3 +61,18 @@ def beta_to_tracker(prices: DataFrame, tracker: str, lookback_days: int = 252, a
         ).alias("correlation"),
         "common_trading_days",
     )
+
+
+def price_gaps(prices: DataFrame, min_gap_days: int = 5) -> DataFrame:
+    """Each gap of more than ``min_gap_days`` calendar days between a ticker's consecutive price dates.
+
+    ``prices`` is silver prices (one row per ticker and date).  Columns:
+    ticker, gap_start (last date before the gap), gap_end (first date after
+    it), gap_days (calendar days between them).
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    steps = prices.select("ticker", F.lag("date").over(w).alias("gap_start"), F.col("date").alias("gap_end"))
+    gaps = steps.where(F.col("gap_start").isNotNull()).withColumn(
+        "gap_days", F.datediff("gap_end", "gap_start")
+    )
+    return gaps.where(F.col("gap_days") > min_gap_days)

@@ -365,6 +365,13 @@ framed AS (
 )
 SELECT ticker, date, log_return, CASE WHEN n = 63 THEN round(v, 4) END AS rolling_volatility FROM framed"""
 
+PRICE_GAPS_SQL = f"""WITH {_SILVER_PRICES_CTE},
+steps AS (
+  SELECT ticker, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS gap_start, date AS gap_end FROM silver_prices
+)
+SELECT ticker, gap_start, gap_end, CAST(gap_end - gap_start AS INTEGER) AS gap_days
+FROM steps WHERE gap_start IS NOT NULL AND gap_end - gap_start > 5"""
+
 BETA_TO_TRACKER_SQL = f"""WITH {_SILVER_PRICES_CTE},
 rets AS (
   SELECT ticker, date, log_return FROM silver_prices
@@ -464,4 +471,5 @@ REFERENCE_SQL: dict[str, str] = {
     "accepted_values_report": ACCEPTED_VALUES_REPORT_SQL,
     "rolling_volatility": ROLLING_VOLATILITY_SQL,
     "beta_to_tracker": BETA_TO_TRACKER_SQL,
+    "price_gaps": PRICE_GAPS_SQL,
 }

@@ -36,6 +36,7 @@ ANALYTICAL = [
     "run_quality_checks",
     "rolling_volatility",
     "beta_to_tracker",
+    "price_gaps",
 ]
 
 
