@@ -76,8 +76,11 @@ def stream_price_landings(
         "ticker", "date_", "open_", "high_", "low_", "close_", "volume_",
         F.col("fetched_at").alias("ingested_at"), F.lit(source).alias("source"),
     )
+    # Cluster by trading date so each micro-batch writes one file per date
+    # folder instead of one per date and shuffle partition.
     q = (
-        rows.writeStream.format("parquet")
+        rows.repartition("date_")
+        .writeStream.format("parquet")
         .partitionBy("date_")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
