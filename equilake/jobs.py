@@ -157,7 +157,7 @@ def bronze_financials(spark, data_dir) -> DataFrame:
 
 
 def silver_daily_prices(spark, data_dir) -> DataFrame:
-    return Lake(spark).save_table(_silver_prices(spark, data_dir), "silver", "silver_daily_prices")
+    return B.store_silver_prices(Lake(spark), _silver_prices(spark, data_dir))
 
 
 def silver_company_info(spark, data_dir) -> DataFrame:

@@ -24,6 +24,18 @@ from equilake.sources.lake import Lake
 RAW_TABLES = ["raw_daily_prices", "raw_company_info", "raw_financials"]
 
 
+def store_silver_prices(lake: Lake, prices: DataFrame) -> DataFrame:
+    """Store silver prices bucketed by ticker and sorted by date within buckets.
+
+    The bucket count is the session's shuffle partitions, so readers that
+    group or window by ticker with that setting need no exchange.
+    """
+    buckets = int(lake.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return lake.save_table(
+        prices, "silver", "silver_daily_prices", bucket_by=(buckets, "ticker"), sort_by=("ticker", "date")
+    )
+
+
 def publish_bronze(lake: Lake) -> dict[str, DataFrame]:
     """Bronze views with their fixed projections over the registered raw tables."""
     views = {
@@ -52,15 +64,8 @@ def build_all_layers(
     layer, name, kind and row_count per object.
     """
     bronze = publish_bronze(lake)
-    buckets = int(lake.spark.conf.get("spark.sql.shuffle.partitions", "200"))
     silver = {
-        "silver_daily_prices": lake.save_table(
-            L.silver_daily_prices(bronze["bronze_daily_prices"]),
-            "silver",
-            "silver_daily_prices",
-            bucket_by=(buckets, "ticker"),
-            sort_by=("ticker", "date"),
-        ),
+        "silver_daily_prices": store_silver_prices(lake, L.silver_daily_prices(bronze["bronze_daily_prices"])),
         "silver_company_info": lake.save_table(L.silver_company_info(bronze["bronze_company_info"]), "silver", "silver_company_info"),
         "silver_financials": lake.save_table(L.silver_financials(bronze["bronze_financials"]), "silver", "silver_financials"),
     }
