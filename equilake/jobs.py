@@ -11,8 +11,11 @@ ingestion stamps every row with one batch time, by default the newest fetch
 time found in the payload tables, and the source label ``market_feed``.
 Session settings override them: ``equilake.as_of`` (a date),
 ``equilake.lookback_days``, ``equilake.ingested_at`` (a timestamp),
-``equilake.source`` and ``equilake.pair_block_size`` (tickers per block of
-the covariance kernel).
+``equilake.source``, ``equilake.pair_block_size`` (tickers per block of
+the covariance kernel), ``equilake.market_index`` and ``equilake.sector``
+(the dimension filters of ``facts_for_dimension_filter`` and
+``pairs_by_role``) and ``equilake.tracker`` (the market series of
+``beta_to_tracker``).
 """
 
 from __future__ import annotations
@@ -37,8 +40,8 @@ from equilake.streaming import landings as S
 AS_OF = None
 LOOKBACK_DAYS = 252
 TOP_K = 10
-TEST_MARKET_INDEX = "ASX 200"
-TEST_SECTOR = "Materials"
+MARKET_INDEX = "ASX 200"
+SECTOR = "Materials"
 TRACKER = "ZQXM"
 ROLLING_WINDOW = 63
 MIN_GAP_DAYS = 5
@@ -215,7 +218,7 @@ def top_correlated_pairs(spark, data_dir) -> DataFrame:
 
 
 def pairs_by_role(spark, data_dir) -> DataFrame:
-    return M.filter_pairs_by_role(_covariance(spark, data_dir), _dim(spark, data_dir), F.col("sector") == TEST_SECTOR)
+    return M.filter_pairs_by_role(_covariance(spark, data_dir), _dim(spark, data_dir), F.col("sector") == _setting(spark, "sector", SECTOR))
 
 
 def rolling_volatility(spark, data_dir) -> DataFrame:
@@ -227,7 +230,7 @@ def price_gaps(spark, data_dir) -> DataFrame:
 
 
 def beta_to_tracker(spark, data_dir) -> DataFrame:
-    return A.beta_to_tracker(_silver_prices(spark, data_dir), TRACKER, _lookback(spark), _as_of(spark))
+    return A.beta_to_tracker(_silver_prices(spark, data_dir), _setting(spark, "tracker", TRACKER), _lookback(spark), _as_of(spark))
 
 
 # ---------------------------------------------------------------- measures
@@ -251,7 +254,7 @@ def market_cap_by_currency(spark, data_dir) -> DataFrame:
 
 def facts_for_dimension_filter(spark, data_dir) -> DataFrame:
     return M.filter_facts_by_dimension(
-        _snapshot(spark, data_dir), _dim(spark, data_dir), F.col("market_index") == TEST_MARKET_INDEX
+        _snapshot(spark, data_dir), _dim(spark, data_dir), F.col("market_index") == _setting(spark, "market_index", MARKET_INDEX)
     )
 
 
