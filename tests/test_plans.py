@@ -64,3 +64,18 @@ def test_date_range_filter_reaches_the_scan(spark, data_root):
     plan = _plan(jobs.prices_in_date_range(spark, os.path.join(data_root, "sf0.01")))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "PushedFilters: [IsNotNull(date_), GreaterThanOrEqual(date_," in scan
+
+
+def test_covariance_uses_the_block_kernel_not_a_date_join(spark, data_root):
+    live = _plan(jobs._covariance(spark, os.path.join(data_root, "odd")))
+    assert "FlatMapGroupsInPandas" in live
+    assert "SortMergeJoin [date" not in live and "hashpartitioning(date" not in live
+
+
+def test_stored_silver_prices_feed_ticker_windows_without_a_shuffle(spark, data_root):
+    from equilake.plans import layers as L
+
+    jobs.silver_daily_prices(spark, os.path.join(data_root, "odd"))
+    plan = _plan(L.risk_statistics(spark.table("silver.silver_daily_prices")))
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan
