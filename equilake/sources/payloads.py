@@ -62,11 +62,6 @@ def distinct_fetches(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["ticker", "fetched_at"])
 
 
-def universe_entries(lines: DataFrame) -> DataFrame:
-    """One row per index-list line (a ticker on two lines is two entries)."""
-    return lines.select("ticker")
-
-
 def parse_price_bars(payloads: DataFrame) -> DataFrame:
     """Explode each price payload into bars: ticker, date_, OHLC and volume.
 
