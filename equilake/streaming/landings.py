@@ -197,8 +197,9 @@ def merge_landings_into_silver(batch: DataFrame, latest_path: str, silver_path:
     landings of the same (ticker, date) in ``latest``; only the months they
     fall in are rewritten.  Silver rows change for the landed dates and for
     each one's next row (its previous close changes), so only those rows
-    are recomputed, from the touched tickers' series (column-pruned), and
-    upserted into their months.  Rewriting the same months with the same
+    are recomputed from the touched tickers' series, read from the last
+    stored date before each ticker's earliest landing onwards (older months
+    are pruned), and upserted into their months.  Rewriting the same months with the same
     rows is idempotent, so a replayed batch leaves the tables unchanged.
     """
     s = batch.sparkSession
@@ -213,8 +214,23 @@ def merge_landings_into_silver(batch: DataFrame, latest_path: str, silver_path:
     merged = latest_landing(pool, ["ticker", "date_"]).checkpoint(eager=True)
     _overwrite_months(merged, latest_path)
 
-    tickers = incoming.select("ticker").distinct()
-    series = s.read.parquet(latest_path).join(tickers, "ticker", "left_semi").select(*cols)
+    # Each touched ticker's series is needed from the last stored date before
+    # its earliest landing onwards (that row supplies the first previous
+    # close).  Months before the lowest such date are pruned from the read.
+    first_landed = incoming.groupBy("ticker").agg(F.min("date_").alias("first_landed"))
+    stored_dates = s.read.parquet(latest_path).select("ticker", "date_")
+    prior = (
+        stored_dates.join(first_landed, "ticker")
+        .where(F.col("date_") < F.col("first_landed"))
+        .groupBy("ticker")
+        .agg(F.max("date_").alias("prior"))
+    )
+    bounds = first_landed.join(prior, "ticker", "left").select(
+        "ticker", F.coalesce("prior", "first_landed").alias("from_date")
+    ).checkpoint(eager=True)
+    lowest = bounds.agg(F.min("from_date").alias("d")).first()["d"]
+    recent = s.read.parquet(latest_path).where(F.col("month") >= lowest.strftime("%Y-%m"))
+    series = recent.join(bounds, "ticker").where(F.col("date_") >= F.col("from_date")).select(*cols)
     silver = L.silver_daily_prices(series)
     w = Window.partitionBy("ticker").orderBy("date")
     landed = incoming.select("ticker", F.col("date_").alias("date"), F.lit(True).alias("landed"))
