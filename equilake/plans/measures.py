@@ -11,13 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equilake.functions.measures import ALL_MEASURES
+from equilake.operators.positions import exact_medians, group_rank
 from equilake.operators.rows import latest_per_key
 
 
+# Measures computed as exact order statistics by position instead of an
+# aggregate that buffers a whole group: measure name -> snapshot column.
+_MEDIANS = {"median_pe_ttm": "pe_ratio_ttm", "median_ev_ebitda": "ev_ebitda"}
+
+
 def evaluate_measures(
     dim: DataFrame,
     snapshot: DataFrame,
@@ -28,17 +34,36 @@ def evaluate_measures(
     """Measures over the snapshot for the dimension's tickers, grouped by dimension columns.
 
     One row per group value (NULL forms its own group); with no ``by``, one
-    row over the whole (filtered) dimension.
+    row over the whole (filtered) dimension.  The exact medians come from
+    :func:`equilake.operators.positions.exact_medians`, so a group as large
+    as the whole universe is never gathered into one task; the other
+    measures are partial aggregates.
     """
     d = dim.where(F.col("ticker").isNotNull())
     if where is not None:
         d = d.where(where)
+    by = list(by)
     members = d.select(*by, "ticker").distinct()
     joined = members.join(snapshot, "ticker", "left")
-    aggs = [m() for m in measures]
-    if by:
-        return joined.groupBy(*by).agg(*aggs)
-    return joined.agg(*aggs)
+    plain = [m() for m in measures if m.__name__ not in _MEDIANS]
+    medians = [
+        exact_medians(joined, by, _MEDIANS[m.__name__], m.__name__) for m in measures if m.__name__ in _MEDIANS
+    ]
+    if not by:
+        # One row each: stack them and keep each column's only value.
+        stacked = joined.agg(*plain)
+        for med in medians:
+            stacked = stacked.unionByName(med, allowMissingColumns=True)
+        names = [m.__name__ for m in measures]
+        return stacked.agg(*[F.max(c).alias(c) for c in names])
+    base = joined.groupBy(*by).agg(*plain)
+    for med in medians:
+        name = med.columns[-1]
+        cond = F.lit(True)
+        for c in by:
+            cond = cond & base[c].eqNullSafe(med[c])
+        base = base.join(med, cond, "left").select(base["*"], med[name])
+    return base.select(*by, *[m.__name__ for m in measures])
 
 
 def market_cap_by_currency(dim: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -91,22 +116,21 @@ def approx_valuation_quantiles(snapshot: DataFrame, company: DataFrame, accuracy
 def valuation_rank_in_sector(snapshot: DataFrame, company: DataFrame) -> DataFrame:
     """Rank by EV/EBITDA within sector, cheapest first; ties share a rank.
 
-    ``rank`` runs over a growing frame, streamed in sorted order; the sector
-    size comes from a grouped count (one row per sector) rather than an
-    unbounded window frame that would buffer a whole sector.
+    Ranks come from positions in a range-partitioned order
+    (:func:`equilake.operators.positions.group_rank`), so a sector holding a
+    large share of the universe is spread over many tasks; the sector size
+    is a grouped count.
     """
     rows = (
         snapshot.where(F.col("ev_ebitda").isNotNull())
         .select("ticker", "ev_ebitda")
         .join(company.select("ticker", "sector"), "ticker", "left")
     )
+    ranks = group_rank(rows, ["sector"], "ev_ebitda")
     sizes = rows.groupBy("sector").agg(F.count(F.lit(1)).alias("sector_size"))
-    ranked = rows.select(
-        "ticker",
-        "sector",
-        "ev_ebitda",
-        F.rank().over(Window.partitionBy("sector").orderBy("ev_ebitda")).cast("int").alias("sector_rank"),
-    )
+    ranked = rows.join(
+        ranks, rows["sector"].eqNullSafe(ranks["sector"]) & (rows["ev_ebitda"] == ranks["ev_ebitda"])
+    ).select(rows["ticker"], rows["sector"], rows["ev_ebitda"], ranks["rank"].cast("int").alias("sector_rank"))
     return ranked.join(sizes, ranked["sector"].eqNullSafe(sizes["sector"]), "left").select(
         "ticker", ranked["sector"], "ev_ebitda", "sector_rank", "sector_size"
     )
