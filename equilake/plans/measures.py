@@ -46,23 +46,32 @@ def evaluate_measures(
     members = d.select(*by, "ticker").distinct()
     joined = members.join(snapshot, "ticker", "left")
     plain = [m() for m in measures if m.__name__ not in _MEDIANS]
-    medians = [
-        exact_medians(joined, by, _MEDIANS[m.__name__], m.__name__) for m in measures if m.__name__ in _MEDIANS
-    ]
+    wanted = [m.__name__ for m in measures if m.__name__ in _MEDIANS]
+    names = [m.__name__ for m in measures]
+    if wanted:
+        # Both medians in one positional pass: one row per (group, measure, value).
+        stacked_values = joined.select(
+            *by,
+            F.explode(
+                F.array(*[F.struct(F.lit(n).alias("__m"), F.col(_MEDIANS[n]).alias("__x")) for n in wanted])
+            ).alias("__s"),
+        ).select(*by, "__s.__m", "__s.__x")
+        per_measure = exact_medians(stacked_values, [*by, "__m"], "__x", "__median")
+        medians = per_measure.groupBy(*by).agg(
+            *[F.max(F.when(F.col("__m") == n, F.col("__median"))).alias(n) for n in wanted]
+        )
     if not by:
         # One row each: stack them and keep each column's only value.
         stacked = joined.agg(*plain)
-        for med in medians:
-            stacked = stacked.unionByName(med, allowMissingColumns=True)
-        names = [m.__name__ for m in measures]
+        if wanted:
+            stacked = stacked.unionByName(medians, allowMissingColumns=True)
         return stacked.agg(*[F.max(c).alias(c) for c in names])
     base = joined.groupBy(*by).agg(*plain)
-    for med in medians:
-        name = med.columns[-1]
+    if wanted:
         cond = F.lit(True)
         for c in by:
-            cond = cond & base[c].eqNullSafe(med[c])
-        base = base.join(med, cond, "left").select(base["*"], med[name])
+            cond = cond & base[c].eqNullSafe(medians[c])
+        base = base.join(medians, cond, "left").select(base["*"], *[medians[n] for n in wanted])
     return base.select(*by, *[m.__name__ for m in measures])
 
 
