@@ -216,3 +216,16 @@ def test_unpivot_round_trip(spark, data_root):
     back = long.groupBy("ticker", "period_end").pivot("metric", [*L.METRIC_COLUMNS, "net_debt"]).agg(F.first("value"))
     cols = ["ticker", "period_end", *L.METRIC_COLUMNS, "net_debt"]
     assert_rows_match([tuple(r) for r in back.select(*cols).collect()], [tuple(r) for r in fin.select(*cols).collect()], tol=0)
+
+
+def test_measures_over_an_empty_selection(spark):
+    dim = spark.createDataFrame([("A", "S&P 100", "X")], "ticker string, market_index string, sector string")
+    snap = spark.createDataFrame([("A", 1.0)], "ticker string, pe_ratio_ttm double")
+    snap = snap.select("ticker", "pe_ratio_ttm", *[F.lit(None).cast("double").alias(c) for c in (
+        "annualised_return", "annualised_volatility", "sharpe_ratio", "max_drawdown", "beta",
+        "ev_ebitda", "dividend_yield", "price_to_book", "return_on_equity", "operating_margin")],
+        F.lit(None).cast("bigint").alias("market_cap"))
+    rows = evaluate_measures(dim, snap, where=F.col("market_index") == "none").collect()
+    assert len(rows) == 1
+    assert rows[0]["security_count"] == 0 and rows[0]["median_pe_ttm"] is None and rows[0]["total_market_cap"] is None
+    assert evaluate_measures(dim, snap, by=["sector"], where=F.col("market_index") == "none").count() == 0
