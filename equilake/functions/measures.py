@@ -54,7 +54,12 @@ def avg_beta() -> Column:
 
 
 def median_pe_ttm() -> Column:
-    """Exact median (mean of the two middle values for an even count)."""
+    """Exact median (mean of the two middle values for an even count).
+
+    As an aggregate it holds a group's values in one task;
+    :func:`equilake.plans.measures.evaluate_measures` computes the same value
+    by position instead, for groups of any size.
+    """
     return F.median("pe_ratio_ttm").alias("median_pe_ttm")
 
 
