@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import statistics
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from equilake.operators.positions import exact_medians, group_positions, group_rank
 
 
@@ -41,3 +44,25 @@ def test_positions_medians_and_ranks_match_python(spark):
             assert ranks[(g, v)] == 1 + sum(1 for x in vs if x < v)
     assert "empty" not in med
     assert overall == statistics.median([v for _, v in _rows() if v is not None])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=-5, max_value=5).map(float)),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_positional_medians_and_ranks_on_generated_groups(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v double")
+    med = {r["g"]: r["m"] for r in exact_medians(df, ["g"], "v", "m").collect()}
+    ranks = {(r["g"], r["v"]): r["rank"] for r in group_rank(df, ["g"], "v").collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert set(med) == set(groups)
+    for g, vs in groups.items():
+        assert med[g] == statistics.median(vs)
+        for v in set(vs):
+            assert ranks[(g, v)] == 1 + sum(1 for x in vs if x < v)
