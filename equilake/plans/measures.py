@@ -44,7 +44,9 @@ def evaluate_measures(
         d = d.where(where)
     by = list(by)
     members = d.select(*by, "ticker").distinct()
-    joined = members.join(snapshot, "ticker", "left")
+    # One row per (group, ticker): both the partial aggregates and the
+    # positional medians read it, so it is materialised once.
+    joined = members.join(snapshot, "ticker", "left").checkpoint(eager=True)
     plain = [m() for m in measures if m.__name__ not in _MEDIANS]
     wanted = [m.__name__ for m in measures if m.__name__ in _MEDIANS]
     names = [m.__name__ for m in measures]
