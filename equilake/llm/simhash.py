@@ -114,7 +114,7 @@ def near_links(group: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.n
         at = at[group[at] == group[at + step]]
         if not at.size:
             return forest(a, b)
-        near = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= distance]
+        near = at[np.bitwise_count((bits[at] ^ bits[at + step]).view(np.uint64)) <= distance]
         a, b = np.concatenate([a, bits[near]]), np.concatenate([b, bits[near + step]])
         if len(a) > LINKS:
             a, b = forest(a, b)
