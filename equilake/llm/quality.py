@@ -125,12 +125,11 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Fit on up to ``sample`` trusted positives of ``labels`` (``key``, ``label``) and as many unlabelled rows of ``df``.
 
     Both are drawn by a hash of the key, so the draw is the same every time.  Label 0
-    is used only to estimate the class prior; NULL labels are ignored.
+    is used only to estimate the class prior; NULL labels are ignored.  Without a
+    trusted positive the scorer is undecided and gives every text 0.5.
     """
     known = labels.where(F.col("label").isNotNull()).select(F.col(key).alias("id"), "label")
     counts = known.agg(F.avg("label").alias("prior"), F.sum("label").alias("n")).first()
-    if not counts["n"]:
-        raise ValueError("no trusted positive to learn from")
     order = F.xxhash64("id", F.lit("draw"))
     good = known.where("label = 1").select("id", F.lit(True).alias("good")).orderBy(order, "id").limit(sample)
     other = df.select(df[key].alias("id"), F.lit(False).alias("good")).orderBy(order, "id").limit(sample)
@@ -138,7 +137,11 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     texts = df.select(df[key].alias("id"), df[text].alias("text")).join(drawn.select("id").distinct(), "id")
     found = _per_text(texts, "id", "text", T.ArrayType(T.DoubleType()), lambda x: list(x))
     rows = found.join(drawn, "id").select("good", "value").toPandas()
-    x, of = np.stack(rows["value"].to_numpy()), rows["good"].to_numpy(bool)
+    of = rows["good"].to_numpy(bool)
+    if not of.any():
+        size = len(measures(""))
+        return Scorer(np.zeros(size), np.ones(size), np.zeros((size + 1, 1)), np.zeros(2))
+    x = np.stack(rows["value"].to_numpy())
     prior = min(max(PRIOR_SHARE * float(counts["prior"]), 0.01), 0.99)
     return fit(x[of], x[~of], prior)
 

@@ -98,7 +98,8 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Weight by letter sequence, and the intercept under the empty one.
 
     Fitted on up to ``sample`` documents of each class of ``labels`` (``key``,
-    ``label``), drawn by a hash of the key; NULL labels are ignored.
+    ``label``), drawn by a hash of the key; NULL labels are ignored.  Without
+    examples of both classes nothing is learnt and every text scores 0.5.
     """
     known = labels.where(F.col("label").isNotNull()).select(F.col(key).alias("id"), (F.col("label") == 1).alias("toxic"))
     order = F.xxhash64("id", F.lit("draw"))
@@ -117,7 +118,7 @@ def train(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_bad, n_good = sizes.get(True, 0), sizes.get(False, 0)
     if not n_bad or not n_good:
-        raise ValueError("both classes are needed to learn from")
+        return {"": 0.0}
     counts = texts.mapInArrow(count, "feature string, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     seen = counts.where(F.col("bad") + F.col("good") >= LEAST_TEXTS)
     apart = F.abs(F.col("bad") / n_bad - F.col("good") / n_good) / F.sqrt((F.col("bad") + F.col("good")) / (n_bad + n_good))
