@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from equilake.schemas import TRADING_DAYS_PER_YEAR
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?i:inf|infinity)$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -25,7 +28,9 @@ def nan_to_null(c: Column | str) -> Column:
 
 def coerce_numeric(c: Column | str) -> Column:
     """Parse text or numbers as a double; unparsable text and NaN give NULL."""
-    return nan_to_null(_col(c).cast("string").try_cast("double"))
+    text = F.trim(_col(c).cast("string"))
+    # a cast alone would also read type suffixes, as in "1d"
+    return nan_to_null(F.when(text.rlike(NUMBER), text.try_cast("double")))
 
 
 def truncate_to_long(c: Column | str) -> Column:

@@ -20,6 +20,9 @@ the covariance kernel), ``equilake.market_index`` and ``equilake.sector``
 
 from __future__ import annotations
 
+import hashlib
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,7 @@ SECTOR = "Materials"
 TRACKER = "ZQXM"
 ROLLING_WINDOW = 63
 MIN_GAP_DAYS = 5
+MIN_BLOCK = 64
 
 
 # ---------------------------------------------------------------- inputs
@@ -103,8 +107,10 @@ def pair_blocks(spark: SparkSession, data_dir: str) -> int:
     A single-column scan with a HyperLogLog aggregate: an upper bound on the
     tickers of any return window, without computing returns first.
     """
-    n = _t(spark, data_dir, "raw_daily_prices").agg(F.approx_count_distinct("ticker").alias("n")).first()["n"]
-    return blocks_for(int(n or 0), int(_setting(spark, "pair_block_size", 1024)))
+    n = _t(spark, data_dir, "raw_daily_prices").agg(F.approx_count_distinct("ticker").alias("n")).first()["n"] or 0
+    # b blocks make b * (b + 1) / 2 tasks: enough for every core, while blocks stay worth a task
+    busy = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
+    return max(blocks_for(n, int(_setting(spark, "pair_block_size", 1024))), min(busy, n // MIN_BLOCK))
 
 
 def _covariance(spark, data_dir) -> DataFrame:
@@ -118,9 +124,9 @@ def _covariance(spark, data_dir) -> DataFrame:
 
 
 def register_raw(lake: Lake, data_dir: str) -> None:
-    """Register the folder's three raw tables in the lake's raw layer."""
+    """Register the folder's three raw tables as landed; tables that ingestion stores stay apart in the raw layer."""
     for name in B.RAW_TABLES:
-        lake.register_external("raw", name, f"{data_dir.rstrip('/')}/{name}.parquet")
+        lake.register_external("landed", name, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def batch_stamp(spark: SparkSession, data_dir: str):
@@ -141,19 +147,19 @@ def batch_stamp(spark: SparkSession, data_dir: str):
 def bronze_daily_prices(spark, data_dir) -> DataFrame:
     lake = Lake(spark)
     register_raw(lake, data_dir)
-    return B.publish_bronze(lake)["bronze_daily_prices"]
+    return B.publish_bronze(lake, "landed")["bronze_daily_prices"]
 
 
 def bronze_company_info(spark, data_dir) -> DataFrame:
     lake = Lake(spark)
     register_raw(lake, data_dir)
-    return B.publish_bronze(lake)["bronze_company_info"]
+    return B.publish_bronze(lake, "landed")["bronze_company_info"]
 
 
 def bronze_financials(spark, data_dir) -> DataFrame:
     lake = Lake(spark)
     register_raw(lake, data_dir)
-    return B.publish_bronze(lake)["bronze_financials"]
+    return B.publish_bronze(lake, "landed")["bronze_financials"]
 
 
 # ---------------------------------------------------------------- silver and gold
@@ -172,7 +178,7 @@ def silver_financials(spark, data_dir) -> DataFrame:
 
 
 def dim_security(spark, data_dir) -> DataFrame:
-    return Lake(spark).save_table(_dim(spark, data_dir), "gold", "dim_security")
+    return B.store_checked(Lake(spark), _dim(spark, data_dir), "dim_security")
 
 
 def fact_annual_financials(spark, data_dir) -> DataFrame:
@@ -180,11 +186,11 @@ def fact_annual_financials(spark, data_dir) -> DataFrame:
 
 
 def fact_security_snapshot(spark, data_dir) -> DataFrame:
-    return Lake(spark).save_table(_snapshot(spark, data_dir), "gold", "fact_security_snapshot")
+    return B.store_checked(Lake(spark), _snapshot(spark, data_dir), "fact_security_snapshot")
 
 
 def fact_return_covariance(spark, data_dir) -> DataFrame:
-    return Lake(spark).save_table(_covariance(spark, data_dir), "gold", "fact_return_covariance")
+    return B.store_checked(Lake(spark), _covariance(spark, data_dir), "fact_return_covariance")
 
 
 def risk_statistics(spark, data_dir) -> DataFrame:
@@ -194,7 +200,7 @@ def risk_statistics(spark, data_dir) -> DataFrame:
 def build_all_layers(spark, data_dir) -> DataFrame:
     lake = Lake(spark)
     register_raw(lake, data_dir)
-    return B.build_all_layers(lake, _lines(spark, data_dir), _as_of(spark), _lookback(spark))
+    return B.build_all_layers(lake, _lines(spark, data_dir), _as_of(spark), _lookback(spark), raw_layer="landed")
 
 
 # ---------------------------------------------------------------- returns and pairs
@@ -229,6 +235,10 @@ def price_gaps(spark, data_dir) -> DataFrame:
     return A.price_gaps(_silver_prices(spark, data_dir), MIN_GAP_DAYS)
 
 
+def drawdown_episodes(spark, data_dir) -> DataFrame:
+    return A.drawdown_episodes(_silver_prices(spark, data_dir))
+
+
 def beta_to_tracker(spark, data_dir) -> DataFrame:
     return A.beta_to_tracker(_silver_prices(spark, data_dir), _setting(spark, "tracker", TRACKER), _lookback(spark), _as_of(spark))
 
@@ -258,6 +268,16 @@ def facts_for_dimension_filter(spark, data_dir) -> DataFrame:
     )
 
 
+def annual_facts_for_dimension_filter(spark, data_dir) -> DataFrame:
+    annual = L.fact_annual_financials(_silver_financials(spark, data_dir))
+    return M.filter_facts_by_dimension(annual, _dim(spark, data_dir), F.col("market_index") == _setting(spark, "market_index", MARKET_INDEX))
+
+
+def covariance_for_dimension_filter(spark, data_dir) -> DataFrame:
+    chosen = F.col("market_index") == _setting(spark, "market_index", MARKET_INDEX)
+    return M.filter_pairs_by_role(_covariance(spark, data_dir), _dim(spark, data_dir), chosen, role="ticker_a")
+
+
 def approx_valuation_quantiles(spark, data_dir) -> DataFrame:
     return M.approx_valuation_quantiles(_snapshot(spark, data_dir), _silver_company(spark, data_dir))
 
@@ -468,34 +488,26 @@ def write_prices_by_date(spark, data_dir) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def stream_folder(lake: Lake, name: str, data_dir: str) -> str:
-    """Sink and checkpoint folder of one stream over one source folder.
+def source_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake of its own for the streams over one source folder, which also holds their progress.
 
-    Keyed by the source folder so that each source keeps its own progress;
-    rerunning a stream over the same folder resumes from its checkpoint.
+    Rerunning a stream over the same folder resumes from its checkpoint.
     """
-    import hashlib
+    return Lake(spark).beside(f"streams/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
 
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{lake.root}/streams/{name}/{key}"
+def _stream(job, spark, data_dir, table: str) -> DataFrame:
+    lake = source_lake(spark, data_dir)
+    return job(lake, f"{data_dir.rstrip('/')}/{table}.parquet", f"{lake.root}/progress/{table}", _source(spark))
 
 
 def stream_price_landings(spark, data_dir) -> DataFrame:
-    base = stream_folder(Lake(spark), "price_landings", data_dir)
-    return S.stream_price_landings(
-        spark, data_dir, f"{base}/raw_daily_prices", f"{base}/_checkpoint", _source(spark), "price_payloads.parquet"
-    )
+    return _stream(S.stream_price_landings, spark, data_dir, "price_payloads")
 
 
 def stream_statement_landings(spark, data_dir) -> DataFrame:
-    base = stream_folder(Lake(spark), "statement_landings", data_dir)
-    return S.stream_statement_landings(
-        spark, data_dir, f"{base}/raw_financials", f"{base}/_checkpoint", _source(spark), "statement_payloads.parquet"
-    )
+    return _stream(S.stream_statement_landings, spark, data_dir, "statement_payloads")
 
 
 def stream_company_info_upsert(spark, data_dir) -> DataFrame:
-    base = stream_folder(Lake(spark), "company_info_upsert", data_dir)
-    return S.stream_company_info_upsert(
-        spark, data_dir, f"{base}/raw_company_info", f"{base}/_checkpoint", _source(spark), "info_payloads.parquet"
-    )
+    return _stream(S.stream_company_info_upsert, spark, data_dir, "info_payloads")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,33 +10,6 @@ from pyspark.sql import functions as F
 from equilake.functions.scalars import nan_to_null
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Lower-case column names and turn spaces into underscores."""
-    return df.toDF(*[c.lower().replace(" ", "_") for c in df.columns])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str], drop: Iterable[str] = ()) -> DataFrame:
-    """Rename columns by a mapping, then drop the listed columns."""
-    return df.withColumnsRenamed(dict(mapping)).drop(*drop)
-
-
-def stamp_provenance(df: DataFrame, source: str, ingested_at) -> DataFrame:
-    """Add one load time per batch and a constant source label."""
-    return df.withColumns(
-        {
-            "ingested_at": F.lit(ingested_at).cast("timestamp"),
-            "source": F.lit(source).cast("string"),
-        }
-    )
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def to_date_value(value) -> Column:
     """A date literal or column; strings are read as ISO dates."""
     if isinstance(value, Column):

@@ -76,3 +76,23 @@ def price_gaps(prices: DataFrame, min_gap_days: int = 5) -> DataFrame:
         "gap_days", F.datediff("gap_end", "gap_start")
     )
     return gaps.where(F.col("gap_days") > min_gap_days)
+
+
+def drawdown_episodes(prices: DataFrame) -> DataFrame:
+    """Every fall of a ticker's close from a peak: start, trough, recovery (NULL if none yet) and depth.
+
+    A row at the peak so far begins a stretch, and the rows below the peak up to the
+    next such row belong to it; a stretch with rows below is an episode.
+    ``max_drawdown`` is the ticker's deepest one, rounded to 4 places.
+    """
+    series = Window.partitionBy("ticker").orderBy("date")
+    rows = prices.where(F.col("close").isNotNull()).select("ticker", "date", "close")
+    rows = rows.withColumn("peak", F.max("close").over(series))
+    rows = rows.withColumn("below", (F.col("close") < F.col("peak")) & (F.col("peak") > 0))
+    rows = rows.withColumn("stretch", F.sum((~F.col("below")).cast("int")).over(series))
+    lowest = F.min(F.when(F.col("below"), F.struct("close", "date")))
+    found = rows.groupBy("ticker", "stretch").agg(F.min("date").alias("start_date"), F.max("peak").alias("peak"), lowest.alias("low"))
+    found = found.withColumn("recovery_date", F.lead("start_date").over(Window.partitionBy("ticker").orderBy("stretch")))
+    found = found.where(F.col("low").isNotNull()).withColumn("depth", (F.col("low.close") - F.col("peak")) / F.col("peak"))
+    worst = F.round(F.min("depth").over(Window.partitionBy("ticker")), 4).alias("max_drawdown")
+    return found.select("ticker", "start_date", F.col("low.date").alias("trough_date"), "recovery_date", "depth", worst)

@@ -11,16 +11,21 @@ after the build and are stored next to the gold tables.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equilake.plans import ingest
 from equilake.plans import layers as L
-from equilake.plans.checks import run_declared_checks
+from equilake.plans.checks import declared_rules, run_checks_report, run_declared_checks
 from equilake.plans.covariance import fact_return_covariance
 from equilake.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 RAW_TABLES = ["raw_daily_prices", "raw_company_info", "raw_financials"]
 
 
@@ -36,8 +41,16 @@ def store_silver_prices(lake: Lake, prices: DataFrame) -> DataFrame:
     )
 
 
-def publish_bronze(lake: Lake) -> dict[str, DataFrame]:
-    """Bronze views with their fixed projections over the registered raw tables."""
+def store_checked(lake: Lake, df: DataFrame, name: str) -> DataFrame:
+    """Store a gold table and, beside it, the report of the checks declared for it."""
+    stored = lake.save_table(df, "gold", name)
+    rules = [r for r in declared_rules() if r.table == name]
+    lake.save_table(run_checks_report({name: stored}, rules), "quality", f"{name}_checks")
+    return stored
+
+
+def publish_bronze(lake: Lake, raw_layer: str = "raw") -> dict[str, DataFrame]:
+    """Bronze views with their fixed projections over the raw tables registered in ``raw_layer``."""
     views = {
         "bronze_daily_prices": L.BRONZE_PRICE_COLUMNS,
         "bronze_company_info": L.BRONZE_COMPANY_INFO_COLUMNS,
@@ -46,7 +59,7 @@ def publish_bronze(lake: Lake) -> dict[str, DataFrame]:
     out = {}
     for name, cols in views.items():
         raw = name.replace("bronze_", "raw_")
-        select = "SELECT " + ", ".join(f"`{c}`" for c in cols) + f" FROM {lake.qualified('raw', raw)}"
+        select = "SELECT " + ", ".join(f"`{c}`" for c in cols) + f" FROM {lake.qualified(raw_layer, raw)}"
         out[name] = lake.publish_view(select, "bronze", name)
     return out
 
@@ -57,13 +70,14 @@ def build_all_layers(
     as_of=None,
     lookback_days: int = 252,
     run_checks: bool = True,
+    raw_layer: str = "raw",
 ) -> DataFrame:
     """Build bronze, silver and gold from the raw tables registered in the lake.
 
     ``index_lines`` are the labelled lines of both index lists.  Returns
     layer, name, kind and row_count per object.
     """
-    bronze = publish_bronze(lake)
+    bronze = publish_bronze(lake, raw_layer)
     silver = {
         "silver_daily_prices": store_silver_prices(lake, L.silver_daily_prices(bronze["bronze_daily_prices"])),
         "silver_company_info": lake.save_table(L.silver_company_info(bronze["bronze_company_info"]), "silver", "silver_company_info"),
@@ -85,7 +99,7 @@ def build_all_layers(
         tables = {
             "us_index_tickers": index_lines.where(F.col("market_index") == "S&P 100"),
             "au_index_tickers": index_lines.where(F.col("market_index") == "ASX 200"),
-            **{n: lake.spark.table(lake.qualified("raw", n)) for n in RAW_TABLES},
+            **{n: lake.spark.table(lake.qualified(raw_layer, n)) for n in RAW_TABLES},
             **bronze,
             **silver,
             **gold,
@@ -98,3 +112,35 @@ def build_all_layers(
         for layer, name, kind, df in objects
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def refresh(
+    lake: Lake,
+    index_lines: DataFrame,
+    payloads: Mapping[str, DataFrame],
+    ingested_at,
+    source: str,
+    as_of=None,
+    lookback_days: int = 252,
+) -> DataFrame:
+    """Bring the newest payloads through the stored raw tables into every layer; returns the new security snapshot.
+
+    New price bars are appended to the stored history, company info and statements
+    replace their tables; a feed that cannot be loaded, or holds no rows, leaves its
+    table as it is.  Of several bars of a ticker on one date the highest close counts.
+    """
+    bars = ingest.ingest_prices(index_lines, payloads["prices"], ingested_at, source)
+    rest = [c for c in bars.columns if c not in ("ticker", "date_", "close_")]
+    best = bars.groupBy("ticker", "date_").agg(F.max(F.struct("close_", *rest)).alias("bar"))
+    loads = {
+        "prices": lambda: ingest.append_batch(lake, best.select("ticker", "date_", "bar.*").select(*bars.columns)),
+        "info": lambda: ingest.store_raw_company_info(lake, ingest.ingest_company_info(index_lines, payloads["info"], ingested_at, source)),
+        "statements": lambda: ingest.store_raw_financials(lake, ingest.ingest_financials(index_lines, payloads["statements"], ingested_at, source)),
+    }
+    for feed, load in loads.items():
+        try:
+            load()
+        except Exception as error:
+            log.warning("%s keep their stored rows: %s", feed, error)
+    build_all_layers(lake, index_lines, as_of, lookback_days)
+    return lake.spark.table(lake.qualified("gold", "fact_security_snapshot"))

@@ -8,12 +8,14 @@ row counts reaches the driver.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilake.operators.rows import latest_landing
+from equilake.plans.checks import index_list_rules, run_checks_report
 from equilake.schemas import (
     INFO_ATTRIBUTES,
     RAW_COMPANY_INFO_SCHEMA,
@@ -29,6 +31,9 @@ from equilake.sources.payloads import (
     parse_statement_rows,
     payload_failure_reason,
 )
+from equilake.sources.tables import index_membership, read_index_csv
+
+log = logging.getLogger(__name__)
 
 PRICE_COLUMNS = [f.name for f in RAW_PRICE_SCHEMA.fields]
 COMPANY_INFO_COLUMNS = [f.name for f in RAW_COMPANY_INFO_SCHEMA.fields]
@@ -86,14 +91,6 @@ def parse_all_statement_fetches(payloads: DataFrame, source: str) -> DataFrame:
     )
 
 
-def parse_all_info_fetches(payloads: DataFrame, source: str) -> DataFrame:
-    fetches = distinct_fetches(payloads).select("ticker", "fetched_at", "payload")
-    attrs = parse_info_attributes(fetches)
-    return attrs.select(
-        "ticker", *INFO_ATTRIBUTES, F.col("fetched_at").alias("ingested_at"), F.lit(source).alias("source")
-    )
-
-
 # ---------------------------------------------------------------- stores
 
 
@@ -129,7 +126,7 @@ def ingest_all_feeds(
     the others.
     """
     spark = lines.sparkSession
-    entries = lines.agg(F.count(F.lit(1)).alias("entries"))
+    entries = lines.count()
     reports = []
 
     def summary(feed: str, stored: DataFrame | None, loaded_cond=None) -> DataFrame:
@@ -140,22 +137,25 @@ def ingest_all_feeds(
             stats = stored.agg(
                 F.count_distinct(loaded).alias("tickers_loaded"), F.count(F.lit(1)).alias("rows")
             )
-        return entries.crossJoin(stats).select(F.lit(feed).alias("feed"), "entries", "tickers_loaded", "rows")
+        return stats.select(F.lit(feed).alias("feed"), F.lit(entries).cast("bigint").alias("entries"), "tickers_loaded", "rows")
 
     try:
         stored = store_raw_prices(lake, ingest_prices(lines, price_payloads, ingested_at, source))
-    except Exception:
+    except Exception as error:
+        log.warning("feed not loaded: %s", error)
         stored = None
     reports.append(summary("prices", stored))
     try:
         stored = store_raw_company_info(lake, ingest_company_info(lines, info_payloads, ingested_at, source))
-    except Exception:
+    except Exception as error:
+        log.warning("feed not loaded: %s", error)
         stored = None
     any_attr = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in INFO_ATTRIBUTES])
     reports.append(summary("company_info", stored, any_attr))
     try:
         stored = store_raw_financials(lake, ingest_financials(lines, statement_payloads, ingested_at, source))
-    except Exception:
+    except Exception as error:
+        log.warning("feed not loaded: %s", error)
         stored = None
     reports.append(summary("financials", stored))
     return reduce(DataFrame.unionByName, reports)
@@ -176,6 +176,14 @@ def ingestion_failure_report(lines: DataFrame, payloads_by_feed: dict[str, DataF
     return reduce(DataFrame.unionByName, parts).where(F.col("reason").isNotNull())
 
 
+def load_index_csv(lake: Lake, us_path: str, au_path: str) -> DataFrame:
+    """Replace both stored index lists by their CSV files, store the report of the list checks, return all labelled lines."""
+    files = {"us_index_tickers": us_path, "au_index_tickers": au_path}
+    lists = {name: lake.save_table(read_index_csv(lake.spark, path), "raw", name) for name, path in files.items()}
+    lake.save_table(run_checks_report(lists, index_list_rules()), "quality", "index_list_checks")
+    return index_membership(*lists.values())
+
+
 def merge_landings(target: DataFrame, landed: DataFrame, keys=("ticker", "date_"), order: str = "ingested_at") -> DataFrame:
     """Upsert: one row per key from target and landed rows, the newest landing winning."""
     cols = target.columns
@@ -186,13 +194,13 @@ def merge_landings(target: DataFrame, landed: DataFrame, keys=("ticker", "date_"
 def merge_into(lake: Lake, landed: DataFrame, name: str = "raw_daily_prices", layer: str = "raw", keys=("ticker", "date_")) -> DataFrame:
     """Upsert landed rows into a stored table, each key keeping its newest landing.
 
-    The merged rows are checkpointed to the session's checkpoint folder
-    before the stored table is rewritten, so the rewrite never reads the
-    files it replaces.  Rerunning with the same rows gives the same table.
+    The merged table is a new version in the stored one's layout, so a stop midway
+    loses nothing, and rerunning with the same rows gives the same table.
     """
-    stored = lake.read(layer, name)
-    merged = merge_landings(stored, landed, keys).checkpoint(eager=True)
-    return lake.save_table(merged, layer, name)
+    if not lake.exists(layer, name):
+        return lake.save_table(latest_landing(landed, list(keys)), layer, name)
+    merged, parts = merge_landings(lake.read(layer, name), landed, keys), lake.partition_columns(layer, name)
+    return lake.save_table(cluster_for_partitioned_write(merged, parts) if parts else merged, layer, name, partition_by=parts)
 
 
 def append_batch(
@@ -206,15 +214,20 @@ def append_batch(
 ) -> DataFrame:
     """Append a batch to a stored table without key matching; a rerun appends it once.
 
-    A batch is identified by its stamp column; if the stored table already
-    holds rows with the batch's stamp, the append is skipped.
+    Only rows of the batch that the table does not hold yet are written, each as
+    often as it is missing, so a rerun completes a batch that a stop cut short.
+    Stored rows are compared only within the batch's stamps.  The stored table
+    keeps its layout; ``partition_by`` is that of a new one.
     """
-    stamps = batch.select(batch_column).distinct()
-    if lake.exists(layer, name):
-        stored = lake.read(layer, name, merge_schema=merge_schema)
-        if not stored.join(stamps, batch_column, "left_semi").isEmpty():
-            return lake.register(layer, name, merge_schema=merge_schema, partitioned=bool(partition_by))
-    return lake.save_table(batch, layer, name, partition_by=partition_by, mode="append", merge_schema=merge_schema)
+    if not lake.exists(layer, name):
+        rows = cluster_for_partitioned_write(batch, partition_by) if partition_by else batch
+        return lake.save_table(rows, layer, name, partition_by=partition_by)
+    stamps = batch.agg(F.min(batch_column).alias("first"), F.max(batch_column).alias("last")).first()
+    if stamps["first"] is None:
+        return lake.register(layer, name, merge_schema)
+    stored = lake.read(layer, name, merge_schema).where(F.col(batch_column).between(stamps["first"], stamps["last"]))
+    known = [F.col(c) if c in stored.columns else F.lit(None).cast(t).alias(c) for c, t in batch.dtypes]
+    return lake.append(batch.exceptAll(stored.select(*known)), layer, name, merge_schema)
 
 
 def write_prices_by_date(lake: Lake, raw: DataFrame, name: str = "raw_daily_prices_by_date") -> DataFrame:

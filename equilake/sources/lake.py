@@ -6,13 +6,16 @@ session: ``equilake.lake.dir`` if set, else a folder under the session's
 ``spark.checkpoint.dir`` (the shared folder a cluster names for durable
 intermediate data), else under the SQL warehouse directory.
 
-Overwrites are whole-table replacements, so a rerun after a stop produces
-the same table.  Parquet overwrites are not atomic; readers that may run
-during a rebuild should read a published snapshot instead.
+Every whole-table write goes to a new folder of its own, and the catalog is
+pointed at it once it is complete.  A stop midway therefore leaves the table
+as it was, and a DataFrame read from the earlier version stays readable.
+Earlier versions are left for a housekeeping job to remove.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +50,9 @@ def default_lake_root(spark: SparkSession) -> str:
     ck = checkpoint_root(spark)
     if ck:
         return f"{ck.rstrip('/')}/equilake-lake"
-    wh = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+    wh = _conf(spark, "spark.sql.warehouse.dir")
+    if not wh:
+        raise ValueError(f"set {LAKE_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return f"{wh.rstrip('/')}/equilake-lake"
 
 
@@ -66,43 +71,58 @@ def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
-
-def _is_local(spark: SparkSession) -> bool:
-    try:
-        return spark.sparkContext.master.startswith("local")
-    except Exception:
-        return False
-
-
-def prefer_inline_listing(spark: SparkSession) -> None:
-    """In a single-machine session, list partition folders inline for all reads.
+class Lake:
+    """Catalog-backed layered storage under one root folder.
 
-    On a cluster, listing thousands of partition folders is spread over a
-    Spark job; in a local session that job costs one task per folder.  Only
-    applied when the session leaves the threshold at its default.
+    The session's own lake has databases named after the layers; a lake under
+    another root gets databases of its own, so neither repoints the other's tables.
     """
-    if _is_local(spark) and spark.conf.get(_LISTING_THRESHOLD, "32") == "32":
-        spark.conf.set(_LISTING_THRESHOLD, "100000")
-
-
-class Lake:
-    """Catalog-backed layered storage under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_lake_root(spark)).rstrip("/")
-        prefer_inline_listing(spark)
+        own = root and self.root != default_lake_root(spark)
+        self.prefix = f"lake_{hashlib.sha1(self.root.encode()).hexdigest()[:10]}_" if own else ""
+
+    def beside(self, name: str) -> Lake:
+        """A separate lake in a folder under this one."""
+        return Lake(self.spark, f"{self.root}/{name}")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def database(self, layer: str) -> str:
+        return f"{self.prefix}{layer}"
+
     def _ensure_layer(self, layer: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
 
     def qualified(self, layer: str, name: str) -> str:
-        return f"`{layer}`.`{name}`"
+        return f"`{self.database(layer)}`.`{name}`"
+
+    def _folders(self, path: str) -> list[str]:
+        """Names of the folders in ``path``, in order."""
+        jvm = self.spark._jvm
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        fs = at.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return sorted(f.getPath().getName() for f in fs.listStatus(at) if f.isDirectory()) if fs.exists(at) else []
+
+    def current(self, layer: str, name: str) -> str | None:
+        """Folder of the table's newest complete version."""
+        jvm, path = self.spark._jvm, self.path(layer, name)
+        for folder in reversed(self._folders(path)):
+            done = jvm.org.apache.hadoop.fs.Path(f"{path}/{folder}/_SUCCESS")
+            if done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
+                return f"{path}/{folder}"
+        return None
+
+    def partition_columns(self, layer: str, name: str) -> list[str]:
+        """The columns whose values name the stored table's folders."""
+        path, out = self.current(layer, name), []
+        while path and (folders := [f for f in self._folders(path) if "=" in f]):
+            out.append(folders[0].partition("=")[0])
+            path = f"{path}/{folders[0]}"
+        return out
 
     def save_table(
         self,
@@ -110,61 +130,56 @@ class Lake:
         layer: str,
         name: str,
         partition_by: Sequence[str] = (),
-        mode: str = "overwrite",
-        merge_schema: bool = False,
         bucket_by: tuple[int, str] | None = None,
         sort_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Write a table (overwrite by default), register it in the layer and read it back.
+        """Write a new version of a table, register it in the layer and read it back.
 
         ``bucket_by=(n, column)`` stores the table hash-bucketed on that column
         (sorted by ``sort_by`` within buckets), so later joins, groupings and
         windows on the column read it already partitioned, without a shuffle.
         """
         self._ensure_layer(layer)
-        path = self.path(layer, name)
+        path = f"{self.path(layer, name)}/{time.time_ns():020d}"
         if bucket_by is not None:
+            # the bucketed write registers the table itself: store it under a name of its own first
             n, col = bucket_by
-            writer = df.write.mode(mode).format("parquet").option("path", path).bucketBy(n, col)
-            if sort_by:
-                writer = writer.sortBy(*sort_by)
-            writer.saveAsTable(f"{layer}.{name}")
+            fresh = f"{self.database(layer)}.{name}__new"
+            self.spark.sql(f"DROP TABLE IF EXISTS {fresh}")
+            writer = df.write.format("parquet").option("path", path).bucketBy(n, col)
+            (writer.sortBy(*sort_by) if sort_by else writer).saveAsTable(fresh)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+            self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.database(layer)}.{name}")
             return self.spark.table(self.qualified(layer, name))
-        writer = df.write.mode(mode).format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return self.register(layer, name, merge_schema=merge_schema, partitioned=bool(partition_by))
+        writer = df.write.format("parquet")
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
+        return self.register(layer, name)
 
-    def register(self, layer: str, name: str, merge_schema: bool = False, partitioned: bool = False) -> DataFrame:
-        """(Re)register the folder of a stored table in the catalog and read it.
+    def append(self, df: DataFrame, layer: str, name: str, merge_schema: bool = False) -> DataFrame:
+        """Add rows to the stored table in its own layout."""
+        parts = self.partition_columns(layer, name)
+        writer = cluster_for_partitioned_write(df, parts).write.mode("append") if parts else df.write.mode("append")
+        (writer.partitionBy(*parts) if parts else writer).parquet(self.current(layer, name))
+        return self.register(layer, name, merge_schema)
+
+    def register(self, layer: str, name: str, merge_schema: bool = False) -> DataFrame:
+        """Point the catalog at the table's newest version and read it.
 
         Partition folders of a partitioned table are recorded in the catalog,
         so later queries prune partitions without listing every folder.
         """
-        self._ensure_layer(layer)
-        qn = self.qualified(layer, name)
-        path = self.path(layer, name)
-        opts = ", mergeSchema 'true'" if merge_schema else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {qn}")
-        self.spark.sql(f"CREATE TABLE {qn} USING parquet OPTIONS (path '{path}'{opts})")
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {qn} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {qn}")
-        return self.spark.table(qn)
+        table = self.register_external(layer, name, self.current(layer, name), merge_schema)
+        if not self.partition_columns(layer, name):
+            return table
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
+        return self.spark.table(self.qualified(layer, name))
 
     def read(self, layer: str, name: str, merge_schema: bool = False) -> DataFrame:
-        reader = self.spark.read.format("parquet")
-        if merge_schema:
-            reader = reader.option("mergeSchema", "true")
-        return reader.load(self.path(layer, name))
+        """The table's newest version, straight from its files."""
+        return self.spark.read.option("mergeSchema", merge_schema).parquet(self.current(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.read(layer, name).schema
-            return True
-        except Exception:
-            return False
+        return self.current(layer, name) is not None
 
     def publish_view(self, select_sql: str, layer: str, name: str) -> DataFrame:
         """Create or replace a catalog view in the layer from a SELECT statement."""
@@ -173,62 +188,23 @@ class Lake:
         self.spark.sql(f"CREATE OR REPLACE VIEW {qn} AS {select_sql}")
         return self.spark.table(qn)
 
-    def register_external(self, layer: str, name: str, path: str) -> DataFrame:
+    def register_external(self, layer: str, name: str, path: str, merge_schema: bool = False) -> DataFrame:
         """Register an existing Parquet dataset (file or folder) as a catalog table."""
         self._ensure_layer(layer)
         qn = self.qualified(layer, name)
+        opts = ", mergeSchema 'true'" if merge_schema else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {qn}")
-        self.spark.sql(f"CREATE TABLE {qn} USING parquet OPTIONS (path '{path}')")
+        self.spark.sql(f"CREATE TABLE {qn} USING parquet OPTIONS (path '{path}'{opts})")
         return self.spark.table(qn)
 
 
-def write_overwrite(df: DataFrame, path: str, format: str = "parquet") -> None:
-    """Full reload of a table at a path."""
-    df.write.mode("overwrite").format(format).save(path)
-
-
-def write_append(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Plain append, no key matching."""
-    w = df.write.mode("append").format(format)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
-
-
-def write_merge_schema(df: DataFrame, path: str, format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Append rows that may carry new columns.
-
-    Parquet files keep their own schemas; readers reconcile them with
-    ``mergeSchema`` (see :meth:`Lake.read`), older rows reading new columns
-    as NULL.  Existing files are not rewritten.
-    """
-    write_append(df, path, format, partition_by)
-
-
-def materialize_layer(lake: "Lake", df: DataFrame, layer: str, name: str, kind: str = "table", select_sql: str | None = None) -> DataFrame:
-    """Publish an object in a layer: a view from ``select_sql`` or a table written whole."""
-    if kind == "view":
-        if select_sql is None:
-            raise ValueError("a view needs its SELECT statement")
-        return lake.publish_view(select_sql, layer, name)
-    return lake.save_table(df, layer, name)
-
-
 def cluster_for_partitioned_write(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Cluster rows by the partition columns before a partitioned write.
+    """Bring the rows of a partition value together before a partitioned write.
 
-    Each partition value then lands in one task, giving one file per folder.
-    The shuffle keeps an explicit partition count (the session's shuffle
-    partitions): left to adaptive coalescing, a small load would collapse
-    into a single task that writes every folder one after another.
+    Small values share a task and get one file each; adaptive execution splits a
+    value with very many rows over several tasks.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, *by)
-
-
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], format: str = "parquet", mode: str = "overwrite") -> None:
-    """Write one folder per value of ``by``, one file per folder."""
-    cluster_for_partitioned_write(df, by).write.mode(mode).format(format).partitionBy(*by).save(path)
+    return df.hint("rebalance", *by)
 
 
 def refuse_empty(df: DataFrame, what: str) -> None:

@@ -2,7 +2,6 @@
 
 Each feed lands as ``(ticker, fetched_at, payload)`` rows where the payload
 is JSON text.  Parsing is done with Spark's JSON functions on the executors:
-``try_parse_json`` decides whether a payload is valid JSON at all, and
 ``from_json`` with string-typed leaves pulls the fields out, numbers then go
 through ``try_cast`` so that text such as ``"n/a"`` or ``"NaN"`` becomes
 NULL instead of failing the load.  A bad payload affects only its own
@@ -23,7 +22,8 @@ from equilake.functions.scalars import (
 )
 from equilake.schemas import INFO_FIELDS, STATEMENT_TYPES
 
-PRICE_BAR_SCHEMA = "array<struct<Date:string,Open:string,High:string,Low:string,Close:string,Volume:string>>"
+PRICE_BAR_SCHEMA = "struct<Date:string,Open:string,High:string,Low:string,Close:string,Volume:string>"
+STRICT = {"allowSingleQuotes": "false"}
 INFO_SCHEMA = "struct<" + ",".join(f"`{key}`:string" for key, _, _ in INFO_FIELDS) + ">"
 STATEMENT_SCHEMA = "struct<" + ",".join(f"{s}:map<string,map<string,string>>" for s in STATEMENT_TYPES) + ">"
 
@@ -34,17 +34,27 @@ def is_blank(payload: Column) -> Column:
 
 
 def is_valid_json(payload: Column) -> Column:
-    return F.try_parse_json(payload).isNotNull()
+    """Whether the text is exactly one JSON value.
+
+    The parser stops after the first complete value, so the text is read inside an
+    array and inside an object: text after the value breaks at least one of them.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"x":'), payload, F.lit("}")), "struct<x:string>", STRICT)
+    whole = (F.size(in_array) == 1) & in_object["x"].isNotNull()
+    return F.coalesce(whole, F.lit(False)) | F.coalesce(F.trim(payload) == "null", F.lit(False))
 
 
 def price_bar_array(payload: Column) -> Column:
     """The bars of a price payload, or NULL unless it is a valid top-level JSON array.
 
     ``from_json`` would read a lone object as a one-element array; a price
-    payload that is not an array yields no bars.
+    payload that is not an array yields no bars.  Each element is parsed by itself,
+    so one that is no object does not take the others with it.
     """
     is_array = is_valid_json(payload) & F.json_array_length(payload).isNotNull()
-    return F.when(is_array, F.from_json(payload, PRICE_BAR_SCHEMA))
+    elements = F.when(is_array, F.from_json(payload, "array<string>"))
+    return F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, PRICE_BAR_SCHEMA)))
 
 
 def newest_payload(payloads: DataFrame) -> DataFrame:
@@ -94,7 +104,7 @@ def parse_info_attributes(payloads: DataFrame) -> DataFrame:
     """
     carry = [c for c in payloads.columns if c not in ("payload",)]
     payload = F.col("payload")
-    is_object = F.try_parse_json(payload).isNotNull() & F.json_object_keys(payload).isNotNull()
+    is_object = is_valid_json(payload) & F.json_object_keys(payload).isNotNull()
     parsed = F.when(is_object, F.from_json(payload, INFO_SCHEMA))
     out = payloads.select(*carry, parsed.alias("info"))
     cols = []
@@ -119,7 +129,7 @@ def parse_statement_rows(payloads: DataFrame) -> DataFrame:
     """
     carry = [c for c in payloads.columns if c not in ("payload",)]
     payload = F.col("payload")
-    valid = F.try_parse_json(payload).isNotNull() & F.json_object_keys(payload).isNotNull()
+    valid = is_valid_json(payload) & F.json_object_keys(payload).isNotNull()
     parsed = payloads.select(*carry, F.when(valid, F.from_json(payload, STATEMENT_SCHEMA)).alias("s"))
     statements = F.array(
         *[F.struct(F.lit(s).alias("statement_type"), F.col(f"s.{s}").alias("grid")) for s in STATEMENT_TYPES]

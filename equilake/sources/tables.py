@@ -4,35 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from equilake.schemas import AU_INDEX_LABEL, US_INDEX_LABEL
 
-INDEX_LIST_SCHEMA = T.StructType(
-    [
-        T.StructField("ticker", T.StringType(), True),
-        T.StructField("company_name", T.StringType(), True),
-        T.StructField("sector", T.StringType(), True),
-        T.StructField("exchange", T.StringType(), True),
-    ]
-)
-
-
-def table_scan(spark: SparkSession, name_or_path: str, format: str = "parquet") -> DataFrame:
-    """Read a stored table by catalog name, or by path when it contains a slash."""
-    if "/" in name_or_path or "\\" in name_or_path:
-        return spark.read.format(format).load(name_or_path)
-    return spark.table(name_or_path)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def seed_csv_load(spark: SparkSession, path: str) -> DataFrame:
-    """Load a headed CSV index list (ticker, company_name, sector, exchange)."""
-    return spark.read.schema(INDEX_LIST_SCHEMA).option("header", True).csv(path)
+def read_index_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An index list from its headed CSV file; every field stays text as written, an empty one is NULL."""
+    reader = spark.read.schema("ticker string, company_name string, sector string, exchange string")
+    # quotes are doubled inside quoted fields, which may hold line breaks and backslashes
+    lines = reader.options(header=True, multiLine=True, quote='"', escape='"', encoding="UTF-8").csv(path)
+    return lines.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in lines.columns])
 
 
 def index_membership(us_lines: DataFrame, au_lines: DataFrame) -> DataFrame:
@@ -45,20 +31,3 @@ def index_membership(us_lines: DataFrame, au_lines: DataFrame) -> DataFrame:
     us = us_lines.select(*cols, F.lit(US_INDEX_LABEL).alias("market_index"))
     au = au_lines.select(*cols, F.lit(AU_INDEX_LABEL).alias("market_index"))
     return us.unionByName(au)
-
-
-def ticker_universe(*lists: DataFrame) -> DataFrame:
-    """Tickers to load: one row per index-list line, duplicates kept."""
-    out = None
-    for df in lists:
-        t = df.select("ticker")
-        out = t if out is None else out.unionByName(t)
-    return out
-
-
-def stack_batches(*dfs: DataFrame) -> DataFrame:
-    """Stack per-ticker or per-statement batches by column name; missing columns become NULL."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

@@ -1,23 +1,18 @@
 """Incremental loads as Structured Streaming queries.
 
-* Payload landings (prices, statements) are parsed as they arrive and
-  appended through Spark's file sink, whose commit log makes each
-  micro-batch visible exactly once, also after a restart from the
-  checkpoint.  A fetch delivered twice (same ticker and fetched_at) is
-  dropped by a keyed de-duplication whose state holds one key per fetch.
-* The company-info upsert keeps the newest fetch per ticker in the state
-  store (an aggregate of ``max(struct(fetched_at, payload))``) and publishes
-  the current table as a new numbered version per micro-batch.  A replayed
-  micro-batch rewrites the same version, so restarts neither lose nor repeat
-  rows.
+* Payload landings (prices, statements) are parsed as they arrive and appended
+  to the lake's raw tables.  The append writes only rows that the table does
+  not hold yet, so a fetch delivered twice, or a micro-batch repeated after a
+  restart, is loaded once, without any state that grows with the stream.
+* The company-info upsert merges each micro-batch's newest fetch per ticker
+  into the stored table and publishes the result as its new version.
 * Incremental silver prices merge each micro-batch of raw landings into the
   stored newest-landing table and recompute only the silver rows whose
   values can change (the landed dates and each one's next row); both tables
   are partitioned by month and only the months those rows fall in are
   rewritten.
 
-Sources are folders where new Parquet files land; ``file_filter`` selects
-the files of one feed when several share a folder.  Every query here runs
+Sources are folders where new Parquet files land.  Every query here runs
 with an ``availableNow`` trigger when called from a job (process what has
 landed, then stop) and can be started with any other trigger instead.
 """
@@ -30,13 +25,10 @@ from pyspark.sql import types as T
 
 from equilake.operators.rows import latest_landing
 from equilake.plans import layers as L
-from equilake.plans.ingest import (
-    COMPANY_INFO_COLUMNS,
-    FINANCIALS_COLUMNS,
-    PRICE_COLUMNS,
-)
-from equilake.schemas import INFO_ATTRIBUTES, RAW_COMPANY_INFO_SCHEMA, RAW_PRICE_SCHEMA
-from equilake.sources.payloads import parse_info_attributes, parse_price_bars, parse_statement_rows
+from equilake.plans.ingest import append_batch, merge_into, parse_all_price_fetches, parse_all_statement_fetches
+from equilake.schemas import INFO_ATTRIBUTES, RAW_COMPANY_INFO_SCHEMA, RAW_FINANCIALS_SCHEMA, RAW_PRICE_SCHEMA
+from equilake.sources.lake import Lake
+from equilake.sources.payloads import newest_payload, parse_info_attributes
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -47,11 +39,13 @@ PAYLOAD_SCHEMA = T.StructType(
 )
 
 
-def read_landings(spark: SparkSession, folder: str, schema: T.StructType, file_filter: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A streaming DataFrame over Parquet files landing in a folder."""
+def read_landings(spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A streaming DataFrame over Parquet files landing in a folder, or over one file that is already there."""
     reader = spark.readStream.schema(schema)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
+    at = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(at) and fs.getFileStatus(at).isFile():
+        reader, folder = reader.option("pathGlobFilter", at.getName()), at.getParent().toString()
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -63,108 +57,56 @@ def _run(query, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
-def stream_price_landings(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, source: str, file_filter: str | None = None, trigger: dict | None = None
-) -> DataFrame:
-    """Parse every landed price fetch into raw price rows appended to ``target``.
+def _each_batch(landings: DataFrame, work, checkpoint: str, trigger: dict | None) -> None:
+    """Run ``work`` on every micro-batch that holds rows, until the trigger ends."""
 
-    Returns the target table as committed by the sink.
-    """
-    fetches = read_landings(spark, folder, PAYLOAD_SCHEMA, file_filter).dropDuplicates(["ticker", "fetched_at"])
-    bars = parse_price_bars(fetches.select("ticker", "fetched_at", "payload"))
-    rows = bars.select(
-        "ticker", "date_", "open_", "high_", "low_", "close_", "volume_",
-        F.col("fetched_at").alias("ingested_at"), F.lit(source).alias("source"),
-    )
-    # Cluster by trading date so each micro-batch writes one file per date
-    # folder instead of one per date and shuffle partition.
-    q = (
-        rows.repartition("date_")
-        .writeStream.format("parquet")
-        .partitionBy("date_")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(target)
-    )
-    _run(q)
-    return spark.read.parquet(target).select(*PRICE_COLUMNS)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            work(batch)
 
+    query = landings.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    _run(query.trigger(**(trigger or {"availableNow": True})).start())
 
-def stream_statement_landings(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, source: str, file_filter: str | None = None, trigger: dict | None = None
-) -> DataFrame:
-    """Parse every landed statement fetch into long raw statement rows appended to ``target``."""
-    fetches = read_landings(spark, folder, PAYLOAD_SCHEMA, file_filter).dropDuplicates(["ticker", "fetched_at"])
-    parsed = parse_statement_rows(fetches.select("ticker", "fetched_at", "payload"))
-    rows = parsed.select(
-        "ticker", "period_end", "statement_type", "metric_name", "value",
-        F.col("fetched_at").alias("ingested_at"), F.lit(source).alias("source"),
-    )
-    q = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(target)
-    )
-    _run(q)
-    return spark.read.parquet(target).select(*FINANCIALS_COLUMNS)
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root`` (folders ``v=<n>`` with a success marker)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def current_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None."""
-    vs = _versions(spark, root)
-    if not vs:
-        return None
-    return spark.read.parquet(f"{root}/v={vs[-1]}")
 
+def stream_price_landings(lake: Lake, folder: str, checkpoint: str, source: str, trigger: dict | None = None) -> DataFrame:
+    """Parse every landed price fetch into raw price rows and append them to the lake's raw price table."""
 
-def stream_company_info_upsert(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, source: str, file_filter: str | None = None, trigger: dict | None = None
-) -> DataFrame:
-    """Keep one current company-info row per ticker, the newest fetch winning.
+    def load(batch: DataFrame) -> None:
+        append_batch(lake, parse_all_price_fetches(batch, source), "raw_daily_prices", partition_by=("date_",))
+
+    _each_batch(read_landings(lake.spark, folder, PAYLOAD_SCHEMA), load, checkpoint, trigger)
+    return _stored(lake, "raw_daily_prices", RAW_PRICE_SCHEMA)
+
+
+def stream_statement_landings(lake: Lake, folder: str, checkpoint: str, source: str, trigger: dict | None = None) -> DataFrame:
+    """Parse every landed statement fetch into long rows and append them to the lake's raw statement table."""
 
-    An older fetch arriving late never replaces a newer one: the state store
-    keeps the greatest (fetched_at, payload) per ticker.
+    def load(batch: DataFrame) -> None:
+        append_batch(lake, parse_all_statement_fetches(batch, source), "raw_financials")
+
+    _each_batch(read_landings(lake.spark, folder, PAYLOAD_SCHEMA), load, checkpoint, trigger)
+    return _stored(lake, "raw_financials", RAW_FINANCIALS_SCHEMA)
+
+
+def stream_company_info_upsert(lake: Lake, folder: str, checkpoint: str, source: str, trigger: dict | None = None) -> DataFrame:
+    """Keep one current company-info row per ticker in the lake's raw table, the newest fetch winning.
+
+    An older fetch arriving late never replaces a newer one.
     """
-    fetches = read_landings(spark, folder, PAYLOAD_SCHEMA, file_filter)
-    newest = fetches.groupBy("ticker").agg(F.max(F.struct("fetched_at", "payload")).alias("p"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("ticker", F.col("p.fetched_at").alias("fetched_at"), F.col("p.payload").alias("payload"))
-        attrs = parse_info_attributes(rows)
-        table = attrs.select(
-            "ticker", *INFO_ATTRIBUTES, F.col("fetched_at").alias("ingested_at"), F.lit(source).alias("source")
-        )
-        table.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
-
-    q = (
-        newest.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    _run(q)
-    current = current_version(spark, target)
-    if current is None:
-        return spark.createDataFrame([], RAW_COMPANY_INFO_SCHEMA)
-    return current.select(*COMPANY_INFO_COLUMNS)
+
+    def load(batch: DataFrame) -> None:
+        attrs = parse_info_attributes(newest_payload(batch))
+        rows = attrs.select("ticker", *INFO_ATTRIBUTES, F.col("fetched_at").alias("ingested_at"), F.lit(source).alias("source"))
+        merge_into(lake, rows, "raw_company_info", keys=("ticker",))
+
+    _each_batch(read_landings(lake.spark, folder, PAYLOAD_SCHEMA), load, checkpoint, trigger)
+    return _stored(lake, "raw_company_info", RAW_COMPANY_INFO_SCHEMA)
+
+
+def _stored(lake: Lake, name: str, schema: T.StructType) -> DataFrame:
+    if not lake.exists("raw", name):
+        return lake.spark.createDataFrame([], schema)
+    return lake.register("raw", name).select(*schema.names)
 
 
 def _month(date_col: str):
@@ -259,7 +201,6 @@ def incremental_silver_prices(
     folder: str,
     target_root: str,
     checkpoint: str,
-    file_filter: str | None = None,
     max_files: int | None = None,
     trigger: dict | None = None,
 ) -> DataFrame:
@@ -273,16 +214,7 @@ def incremental_silver_prices(
     """
     latest_path = f"{target_root}/latest"
     silver_path = f"{target_root}/silver"
-    landings = read_landings(spark, folder, RAW_PRICE_SCHEMA, file_filter, max_files)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_landings_into_silver(batch, latest_path, silver_path)
+    landings = read_landings(spark, folder, RAW_PRICE_SCHEMA, max_files)
 
-    q = (
-        landings.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    _run(q)
+    _each_batch(landings, lambda batch: merge_landings_into_silver(batch, latest_path, silver_path), checkpoint, trigger)
     return spark.read.parquet(silver_path).select(*L.SILVER_PRICE_COLUMNS)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilake.plans import ingest as I
-from equilake.sources.lake import Lake
+from equilake.plans.build import refresh
+from equilake.sources.lake import Lake, cluster_for_partitioned_write
 from equilake.sources.payloads import parse_price_bars
 from equilake.sources.tables import index_membership
 
@@ -91,7 +92,7 @@ def test_store_refuses_empty_load_and_partitions_by_date(spark, tmp_path):
     rows = I.ingest_prices(_lines(spark, ["A"]), payloads, T, "test")
     stored = I.store_raw_prices(lake, rows)
     assert stored.count() == 2
-    assert sorted(p for p in os.listdir(lake.path("raw", "raw_daily_prices")) if p.startswith("date_=")) == [
+    assert sorted(p for p in os.listdir(lake.current("raw", "raw_daily_prices")) if p.startswith("date_=")) == [
         "date_=2024-03-04",
         "date_=2024-03-05",
     ]
@@ -127,3 +128,76 @@ def test_one_failing_feed_does_not_block_the_others(spark, tmp_path):
         lines, {"prices": prices, "info": info, "statements": statements}).collect()}
     assert report == {("B", "prices"): "missing", ("B", "info"): "empty", ("A", "statements"): "no_data",
                       ("B", "statements"): "no_data"}
+
+
+def test_loads_on_the_date_partitioned_table_keep_every_row(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    day = lambda d, close, hours=0: ("A", dt.date(2024, 1, d), close, close, close, close, 1, T + dt.timedelta(hours=hours), "s")
+    frame = lambda *rows: spark.createDataFrame(list(rows), I.RAW_PRICE_SCHEMA)
+    I.store_raw_prices(lake, frame(day(1, 1.0), day(2, 2.0), day(3, 3.0)))
+    before = lake.read("raw", "raw_daily_prices")
+    batch = frame(day(3, 3.5, 1), day(4, 4.0, 1), day(4, 4.0, 1))
+    lake.append(batch.limit(1), "raw", "raw_daily_prices")  # as if a stop had cut the batch short
+    for _ in range(2):
+        assert I.append_batch(lake, batch).count() == 6
+    merged = I.merge_into(lake, frame(day(2, 2.5, 2), day(3, 9.0, -5)))
+    assert {(r["date_"].day, r["close_"]) for r in merged.collect()} == {(1, 1.0), (2, 2.5), (3, 3.5), (4, 4.0)}
+    assert lake.partition_columns("raw", "raw_daily_prices") == ["date_"]
+    assert before.count() == 3  # an earlier version stays readable
+
+
+def test_one_very_frequent_date_is_written_by_several_tasks(spark, tmp_path):
+    lake, setting = Lake(spark, str(tmp_path / "lake")), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(200_000, numPartitions=8).selectExpr("sha2(string(id), 256) as ticker", "date'2024-01-02' as date_")
+    kept = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")
+    try:
+        stored = lake.save_table(cluster_for_partitioned_write(rows, ["date_"]), "raw", "hot", partition_by=["date_"])
+    finally:
+        spark.conf.set(setting, kept)
+    assert len(stored.inputFiles()) > 2 and stored.count() == 200_000
+
+
+@pytest.mark.parametrize(
+    ("payload", "closes"),
+    [
+        ('[{"Date": "2024-03-04", "Close": 1}, 5, null, "x", [1]]', [1.0]),
+        ('[{"Date": "2024-03-04", "Close": "1d"}, {"Date": "2024-03-05", "Close": "2f"}]', [None, None]),
+        ('[{"Date": "2024-03-04", "Close": 1}] trailing', []),
+        ('[{"Date": "2024-03-04", "Close": 1}]]', []),
+        ('[{"Date": "2024-03-04", "Close": 1}], 5', []),
+        ('[{"Date": "2024-03-04", "Close": 1, "Close": 2}]', [2.0]),
+        ('[{"Date": "2024-03-04", "Close": "-1.5e1"}]', [-15.0]),
+    ],
+)
+def test_odd_price_payloads(spark, payload, closes):
+    df = spark.createDataFrame([("A", T, payload)], PAYLOAD)
+    assert [r["close_"] for r in I.ingest_prices(_lines(spark, ["A"]), df, T, "test").collect()] == closes
+
+
+def test_a_payload_value_reaches_the_security_snapshot(spark, tmp_path):
+    lake, lines = Lake(spark, str(tmp_path / "lake")), _lines(spark, ["A"])
+    bars = [("A", dt.date(2024, 1, d), 1.0, 1.0, 1.0, 100.0 + d, 1, T - dt.timedelta(days=9), "s") for d in (1, 2, 3)]
+    I.store_raw_prices(lake, spark.createDataFrame(bars, I.RAW_PRICE_SCHEMA))
+    price = '[{"Date": "2024-01-04T00:00:00Z", "Close": 50}, {"Date": "2024-01-04T01:00:00Z", "Close": 51.5}]'
+    feeds = {"prices": price, "info": '{"beta": 1.25}', "statements": '{"income_statement": {"EBITDA": {"2023-12-31": 7}}}'}
+    payloads = {k: spark.createDataFrame([("A", T, v)], PAYLOAD) for k, v in feeds.items()}
+    for _ in range(2):
+        row = refresh(lake, lines, payloads, T, "test", as_of="2024-01-31").collect()
+        assert [(r["trading_days"], r["beta"], r["max_drawdown"]) for r in row] == [(3, 1.25, -0.5)]
+    payloads["info"] = payloads["info"].withColumn("payload", F.lit("broken"))
+    assert refresh(lake, lines, payloads, T, "test", as_of="2024-01-31").first()["trading_days"] == 3
+
+
+def test_index_lists_come_back_from_csv_as_written(spark, tmp_path):
+    us, au = tmp_path / "us.csv", tmp_path / "au.csv"
+    head = "ticker,company_name,sector,exchange\n"
+    us.write_text(head + 'NA," A ""quoted"", \\ name\nline two ",,007\nNA,null,TRUE,\n', encoding="utf-8", newline="")
+    au.write_text(head + '"1Ü.AX", Ünï ,"",ASX\n', encoding="utf-8", newline="")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    got = sorted((tuple(r) for r in I.load_index_csv(lake, str(us), str(au)).collect()), key=str)
+    assert got == sorted([
+        ("NA", ' A "quoted", \\ name\nline two ', None, "007", "S&P 100"), ("NA", "null", "TRUE", None, "S&P 100"), ("1Ü.AX", " Ünï ", None, "ASX", "ASX 200")
+    ], key=str)
+    failed = lake.read("quality", "index_list_checks").where("status = 'error'")
+    assert {r["table_name"] for r in failed.collect()} == {"us_index_tickers", "au_index_tickers"}

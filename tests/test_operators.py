@@ -1,77 +1,27 @@
-"""Generic operators and writers on small hand-built frames (values made up for the tests)."""
+"""Generic operators on small hand-built frames (values made up for the tests)."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from equilake.operators.reshape import normalize_column_names, rename_columns, stamp_provenance
 from equilake.operators.rows import preview_rows, sorted_distinct
-from equilake.sources.lake import (
-    Lake,
-    materialize_layer,
-    write_append,
-    write_merge_schema,
-    write_overwrite,
-    write_partitioned,
-)
-from equilake.sources.tables import seed_csv_load, stack_batches, table_scan, ticker_universe
+from equilake.plans import analytics as A
 
-T = dt.datetime(2024, 5, 1, 12, 0)
 
-
-def test_column_shaping(spark):
-    df = spark.createDataFrame([(1.0, 2.0, 3)], "`Open Price` double, Close double, Volume int")
-    out = normalize_column_names(df)
-    assert out.columns == ["open_price", "close", "volume"]
-    renamed = rename_columns(out, {"close": "close_"}, drop=["volume"])
-    assert renamed.columns == ["open_price", "close_"]
-    stamped = stamp_provenance(renamed, "feed", T).first()
-    assert stamped["ingested_at"] == T and stamped["source"] == "feed"
-
-
-def test_universe_and_batches(spark, tmp_path):
-    csv = tmp_path / "list.csv"
-    csv.write_text("ticker,company_name,sector,exchange\nAAA,Alpha Co,Energy,NYSE\nBBB,Beta Co,,NYSE\nAAA,Alpha Co,Energy,NYSE\n")
-    us = seed_csv_load(spark, str(csv))
-    assert us.count() == 3 and us.where("sector IS NULL").count() == 1
-    au = spark.createDataFrame([("CCC.AX", "n", "s", "ASX")], us.schema)
-    assert sorted(r["ticker"] for r in ticker_universe(us, au).collect()) == ["AAA", "AAA", "BBB", "CCC.AX"]
-    a = spark.createDataFrame([("A", 1.0)], "ticker string, close double")
-    b = spark.createDataFrame([("B", 7)], "ticker string, volume int")
-    stacked = stack_batches(a, b)
-    assert stacked.columns == ["ticker", "close", "volume"] and stacked.count() == 2
-    assert [r["ticker"] for r in sorted_distinct(stacked.unionByName(stacked), "ticker").collect()] == ["A", "B"]
+def test_sorted_distinct_and_preview(spark):
+    rows = [("B", dt.date(2024, 1, 1), 1.0), ("A", dt.date(2024, 1, 2), 3.0), ("A", dt.date(2024, 1, 1), 2.0)]
+    df = spark.createDataFrame(rows, "ticker string, date_ date, close_ double")
+    assert [r["ticker"] for r in sorted_distinct(df, "ticker").collect()] == ["A", "B"]
+    assert [(r["position"], r["close_"]) for r in preview_rows(df, ["ticker", "date_"], 2).collect()] == [(1, 2.0), (2, 3.0)]
 
 
-def test_writers_round_trip(spark, tmp_path):
-    rows = [("A", dt.date(2024, 1, d), float(d)) for d in (1, 2, 3)]
-    df = spark.createDataFrame(rows, "ticker string, date_ date, close_ double")
-    p = str(tmp_path / "t")
-    write_overwrite(df, p)
-    write_append(df.limit(1), p)
-    assert table_scan(spark, p).count() == 4
-    write_overwrite(df, p)
-    assert table_scan(spark, p).count() == 3
-    q = str(tmp_path / "by_date")
-    write_partitioned(df, q, ["date_"])
-    assert sorted(f for f in os.listdir(q) if f.startswith("date_=")) == [
-        "date_=2024-01-01",
-        "date_=2024-01-02",
-        "date_=2024-01-03",
-    ]
-    assert table_scan(spark, q).count() == 3
-    write_merge_schema(df.limit(1).withColumn("adj", df.close_ * 0 + 1.0), p)
-    merged = spark.read.option("mergeSchema", "true").parquet(p)
-    assert merged.where("adj IS NULL").count() == 3 and merged.where("adj = 1.0").count() == 1
-    top = preview_rows(df, ["ticker", "date_"], 2).collect()
-    assert [(r["position"], r["close_"]) for r in top] == [(1, 1.0), (2, 2.0)]
+def _series(spark, **closes):
+    rows = [(t, dt.date(2024, 1, d + 1), c) for t, series in closes.items() for d, c in enumerate(series)]
+    return spark.createDataFrame(rows, "ticker string, date date, close double")
 
 
-def test_materialize_layer_views_and_tables(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path / "lake"))
-    df = spark.createDataFrame([("A", 1)], "ticker string, n int")
-    table = materialize_layer(lake, df, "gold", "tiny")
-    assert table.count() == 1 and spark.catalog.tableExists("gold.tiny")
-    view = materialize_layer(lake, None, "bronze", "tiny_view", kind="view", select_sql="SELECT ticker FROM gold.tiny")
-    assert view.columns == ["ticker"] and view.count() == 1
+def test_drawdown_episodes(spark):
+    df = _series(spark, A=[10.0, 8.0, None, 5.0, 5.0, 10.0, 9.0, 12.0, 6.0], B=[1.0, 2.0, 2.0, 3.0], Z=[0.0, 0.0])
+    got = [(r["ticker"], r["start_date"].day, r["trough_date"].day, r["recovery_date"] and r["recovery_date"].day, round(r["depth"], 6), r["max_drawdown"])
+           for r in A.drawdown_episodes(df).orderBy("start_date").collect()]
+    assert got == [("A", 1, 4, 6, -0.5, -0.5), ("A", 6, 7, 8, -0.1, -0.5), ("A", 8, 9, None, -0.5, -0.5)]
