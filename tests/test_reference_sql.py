@@ -56,12 +56,23 @@ def _duck(folder: str, sql: str):
     return [tuple(_plain(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+#: End of the return window on both sides, within the prices' dates.
+AS_OF = "2026-12-24"
+
+
+@pytest.fixture(autouse=True)
+def fixed_window(spark):
+    spark.conf.set("equilake.as_of", AS_OF)
+    yield
+    spark.conf.unset("equilake.as_of")
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     got_df = getattr(jobs, name)(spark, path)
     got = [tuple(_plain(v) for v in r) for r in got_df.collect()]
-    want = _duck(path, REFERENCE_SQL[name])
+    want = _duck(path, REFERENCE_SQL[name].replace("current_date", f"DATE '{AS_OF}'"))
     ordered = name.startswith("distinct_") or name == "preview_price_rows"
     assert_rows_match(got, want, tol=TOLERANCE.get(name, 1e-9), ordered=ordered)
