@@ -35,6 +35,8 @@ from equilake.plans import ingest as I
 from equilake.plans import layers as L
 from equilake.plans import measures as M
 from equilake.plans import reports as R
+from equilake.plans import trends as T
+from equilake.plans.portfolio import minimum_variance_portfolio as least_volatile
 from equilake.schemas import DEFAULT_SOURCE
 from equilake.sources.lake import Lake
 from equilake.sources.tables import index_membership, read_table
@@ -83,6 +85,12 @@ def _silver_prices(spark, data_dir) -> DataFrame:
     return L.silver_daily_prices(L.bronze_daily_prices(_t(spark, data_dir, "raw_daily_prices")))
 
 
+def _window_prices(spark, data_dir) -> DataFrame:
+    """Silver prices as far as returns inside the lookback window need them."""
+    raw = L.bronze_daily_prices(_t(spark, data_dir, "raw_daily_prices"))
+    return L.silver_daily_prices(C.window_landings(raw, _lookback(spark), _as_of(spark)))
+
+
 def _silver_company(spark, data_dir) -> DataFrame:
     return L.silver_company_info(L.bronze_company_info(_t(spark, data_dir, "raw_company_info")))
 
@@ -115,7 +123,7 @@ def pair_blocks(spark: SparkSession, data_dir: str) -> int:
 
 def _covariance(spark, data_dir) -> DataFrame:
     return C.fact_return_covariance(
-        _silver_prices(spark, data_dir),
+        _window_prices(spark, data_dir),
         _silver_company(spark, data_dir),
         _lookback(spark),
         _as_of(spark),
@@ -181,6 +189,12 @@ def dim_security(spark, data_dir) -> DataFrame:
     return B.store_checked(Lake(spark), _dim(spark, data_dir), "dim_security")
 
 
+def dim_security_history(spark, data_dir) -> DataFrame:
+    """Past and present descriptions, rebuilt from every load, so a rerun without new loads changes nothing."""
+    versions = T.dim_security_history(_t(spark, data_dir, "raw_company_info"), _t(spark, data_dir, "info_payloads"))
+    return Lake(spark).save_table(versions, "gold", "dim_security_history")
+
+
 def fact_annual_financials(spark, data_dir) -> DataFrame:
     return Lake(spark).save_table(L.fact_annual_financials(_silver_financials(spark, data_dir)), "gold", "fact_annual_financials")
 
@@ -207,7 +221,7 @@ def build_all_layers(spark, data_dir) -> DataFrame:
 
 
 def recent_log_returns(spark, data_dir) -> DataFrame:
-    return C.recent_log_returns(_silver_prices(spark, data_dir), _lookback(spark), _as_of(spark))
+    return C.recent_log_returns(_window_prices(spark, data_dir), _lookback(spark), _as_of(spark))
 
 
 def aligned_return_pairs(spark, data_dir) -> DataFrame:
@@ -240,7 +254,15 @@ def drawdown_episodes(spark, data_dir) -> DataFrame:
 
 
 def beta_to_tracker(spark, data_dir) -> DataFrame:
-    return A.beta_to_tracker(_silver_prices(spark, data_dir), _setting(spark, "tracker", TRACKER), _lookback(spark), _as_of(spark))
+    return A.beta_to_tracker(_window_prices(spark, data_dir), _setting(spark, "tracker", TRACKER), _lookback(spark), _as_of(spark))
+
+
+def minimum_variance_portfolio(spark, data_dir) -> DataFrame:
+    return least_volatile(recent_log_returns(spark, data_dir))
+
+
+def market_index_levels(spark, data_dir) -> DataFrame:
+    return T.market_index_levels(_silver_prices(spark, data_dir), _lines(spark, data_dir))
 
 
 # ---------------------------------------------------------------- measures
@@ -318,6 +340,11 @@ def statement_restatement_audit(spark, data_dir) -> DataFrame:
     return R.statement_restatement_audit(_t(spark, data_dir, "raw_financials"))
 
 
+def annual_fundamental_trends(spark, data_dir) -> DataFrame:
+    annual = L.fact_annual_financials(_silver_financials(spark, data_dir))
+    return T.annual_fundamental_trends(annual, _silver_prices(spark, data_dir))
+
+
 # ---------------------------------------------------------------- raw reports
 
 
@@ -415,7 +442,8 @@ def run_quality_checks(spark, data_dir) -> DataFrame:
         "bronze_company_info": L.bronze_company_info(raw["raw_company_info"]),
         "bronze_financials": L.bronze_financials(raw["raw_financials"]),
     }
-    prices = L.silver_daily_prices(bronze["bronze_daily_prices"])
+    # several models and rules read the silver prices: they are stored once
+    prices = B.store_silver_prices(Lake(spark), L.silver_daily_prices(bronze["bronze_daily_prices"]))
     company = L.silver_company_info(bronze["bronze_company_info"])
     fin = L.silver_financials(bronze["bronze_financials"])
     tables = {

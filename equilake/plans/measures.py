@@ -136,6 +136,7 @@ def valuation_rank_in_sector(snapshot: DataFrame, company: DataFrame) -> DataFra
         snapshot.where(F.col("ev_ebitda").isNotNull())
         .select("ticker", "ev_ebitda")
         .join(company.select("ticker", "sector"), "ticker", "left")
+        .checkpoint(eager=True)  # read for the ranks, the sizes and the result
     )
     ranks = group_rank(rows, ["sector"], "ev_ebitda")
     sizes = rows.groupBy("sector").agg(F.count(F.lit(1)).alias("sector_size"))

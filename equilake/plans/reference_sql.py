@@ -422,6 +422,30 @@ SELECT 'dim_security', 'market_index',
             THEN 'pass' ELSE 'error' END
 FROM dim"""
 
+ANNUAL_FUNDAMENTAL_TRENDS_SQL = f"""WITH {_SILVER_PRICES_CTE}, {_SILVER_FINANCIALS_CTE},
+annual AS (
+  SELECT *, lag(period_end) OVER w AS prior_period_end, lag(revenue) OVER w AS prior_revenue
+  FROM silver_financials WINDOW w AS (PARTITION BY ticker ORDER BY period_end)
+)
+SELECT a.ticker, a.fiscal_year, a.period_end, a.prior_period_end,
+       CASE WHEN a.prior_revenue > 0 THEN a.revenue / a.prior_revenue - 1 END AS revenue_growth,
+       CASE WHEN a.revenue > 0 THEN a.net_income / a.revenue END AS net_margin,
+       CASE WHEN a.equity > 0 THEN a.net_income / a.equity END AS return_on_equity,
+       p.date AS close_date, p.close,
+       CASE WHEN a.eps_diluted > 0 THEN p.close / a.eps_diluted END AS pe_ratio
+FROM annual a ASOF LEFT JOIN (SELECT ticker, date, close FROM silver_prices WHERE close IS NOT NULL) p
+  ON a.ticker = p.ticker AND a.period_end >= p.date"""
+
+MARKET_INDEX_LEVELS_SQL = f"""WITH {_SILVER_PRICES_CTE}, {_LINES_CTE},
+daily AS (
+  SELECT l.market_index, p.date, count(*) AS members, avg(p.daily_return) AS index_return
+  FROM silver_prices p JOIN (SELECT DISTINCT market_index, ticker FROM index_lines) l ON p.ticker = l.ticker
+  WHERE p.daily_return IS NOT NULL GROUP BY ALL
+)
+SELECT market_index, date, members, index_return,
+       100 * product(1 + index_return) OVER (PARTITION BY market_index ORDER BY date) AS level
+FROM daily"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "silver_daily_prices": SILVER_DAILY_PRICES_SQL,
@@ -472,4 +496,6 @@ REFERENCE_SQL: dict[str, str] = {
     "rolling_volatility": ROLLING_VOLATILITY_SQL,
     "beta_to_tracker": BETA_TO_TRACKER_SQL,
     "price_gaps": PRICE_GAPS_SQL,
+    "annual_fundamental_trends": ANNUAL_FUNDAMENTAL_TRENDS_SQL,
+    "market_index_levels": MARKET_INDEX_LEVELS_SQL,
 }

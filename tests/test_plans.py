@@ -37,6 +37,8 @@ ANALYTICAL = [
     "rolling_volatility",
     "beta_to_tracker",
     "price_gaps",
+    "market_index_levels",
+    "annual_fundamental_trends",
 ]
 
 
