@@ -121,13 +121,14 @@ def pair_blocks(spark: SparkSession, data_dir: str) -> int:
     return max(blocks_for(n, int(_setting(spark, "pair_block_size", 1024))), min(busy, n // MIN_BLOCK))
 
 
-def _covariance(spark, data_dir) -> DataFrame:
+def _covariance(spark, data_dir, tickers: DataFrame | None = None) -> DataFrame:
     return C.fact_return_covariance(
         _window_prices(spark, data_dir),
         _silver_company(spark, data_dir),
         _lookback(spark),
         _as_of(spark),
         blocks=pair_blocks(spark, data_dir),
+        tickers=tickers,
     )
 
 
@@ -238,7 +239,8 @@ def top_correlated_pairs(spark, data_dir) -> DataFrame:
 
 
 def pairs_by_role(spark, data_dir) -> DataFrame:
-    return M.filter_pairs_by_role(_covariance(spark, data_dir), _dim(spark, data_dir), F.col("sector") == _setting(spark, "sector", SECTOR))
+    dim, chosen = _dim(spark, data_dir), F.col("sector") == _setting(spark, "sector", SECTOR)
+    return M.filter_pairs_by_role(_covariance(spark, data_dir, dim.where(chosen)), dim, chosen)
 
 
 def rolling_volatility(spark, data_dir) -> DataFrame:
@@ -296,8 +298,8 @@ def annual_facts_for_dimension_filter(spark, data_dir) -> DataFrame:
 
 
 def covariance_for_dimension_filter(spark, data_dir) -> DataFrame:
-    chosen = F.col("market_index") == _setting(spark, "market_index", MARKET_INDEX)
-    return M.filter_pairs_by_role(_covariance(spark, data_dir), _dim(spark, data_dir), chosen, role="ticker_a")
+    dim, chosen = _dim(spark, data_dir), F.col("market_index") == _setting(spark, "market_index", MARKET_INDEX)
+    return M.filter_pairs_by_role(_covariance(spark, data_dir, dim.where(chosen)), dim, chosen, role="ticker_a")
 
 
 def approx_valuation_quantiles(spark, data_dir) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from equilake import jobs
-from equilake.plans.covariance import recent_log_returns, window_landings
+from equilake.plans.covariance import fact_return_covariance, recent_log_returns, window_landings
 from equilake.plans.layers import silver_daily_prices
 from equilake.plans.portfolio import minimum_variance_portfolio
 from equilake.plans.trends import dim_security_history
@@ -91,3 +91,18 @@ def test_history_is_stored_and_a_rerun_adds_nothing(spark, data_root):
     first = jobs.dim_security_history(spark, f"{data_root}/odd").collect()
     assert sorted(map(str, jobs.dim_security_history(spark, f"{data_root}/odd").collect())) == sorted(map(str, first))
     assert spark.table("gold.dim_security_history").count() == len(first)
+
+
+def test_covariance_of_picked_tickers_equals_the_filtered_matrix(spark, data_root):
+    prices = silver_daily_prices(read_table(spark, f"{data_root}/sf0.1", "raw_daily_prices"))
+    company = read_table(spark, f"{data_root}/sf0.1", "raw_company_info").dropDuplicates(["ticker"])
+    picked = company.where("ticker < 'H'").select("ticker")
+    for blocks in (1, 3):
+        whole = fact_return_covariance(prices, company, 60, "2026-11-30", blocks)
+        some = fact_return_covariance(prices, company, 60, "2026-11-30", blocks, tickers=picked)
+        want = whole.where("ticker_a < 'H' or ticker_b < 'H'")
+        key = ["ticker_a", "ticker_b", "correlation", "covariance_daily", "common_trading_days"]
+        got = {tuple(r)[:2]: tuple(r)[2:] for r in some.select(*key).collect()}
+        expected = {tuple(r)[:2]: tuple(r)[2:] for r in want.select(*key).collect()}
+        assert some.count() == len(got) and got.keys() == expected.keys() and len(got) > 100
+        assert all(v == pytest.approx(expected[k], abs=2e-6) for k, v in got.items())
