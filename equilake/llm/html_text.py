@@ -9,7 +9,9 @@ hold the content.  Blocks beside them in the same container, such as headings
 and short paragraphs, belong to it.
 
 Elements that never hold main text by their meaning (scripts, menus, footers,
-forms, adverts, comment sections and the like) are left out beforehand.
+adverts and the like) are left out beforehand.  Words in a class, id or role only
+lower the ratios of an element's text, since site templates also put them on
+elements around the whole story.
 """
 
 from __future__ import annotations
@@ -26,14 +28,24 @@ from pyspark.sql import DataFrame
 #: Elements whose content is no text of the page.
 RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "object", "svg", "math", "canvas", "select", "xmp", "noembed", "noframes")
 #: Elements that hold no main text.
-ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
-#: Words in class, id or role that mark parts without main text.
-ASIDE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal",
-    "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "respond",
-    "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-}
+ASIDE = {"nav", "footer", "aside", "button", "menu", "dialog", "head"}
+#: Names of what readers wrote: it can be more than the story, so only an h1 tells an element around both.
+REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
+#: Words in class, id or role, and how far they lower the ratios of the text in their element: names of parts without main text, and of page layout.
+LOWERED = dict.fromkeys(
+    (
+        "ad", "ads", "advert", "advertisement", "advertising", "breadcrumb", "breadcrumbs", "complementary", "consent", "contentinfo",
+        "cookie", "cookies", "form", "gdpr", "menu", "nav", "navbar", "navigation", "newsletter", "pagination", "search", "sponsor", "sponsored",
+        "subscribe",
+    ),
+    0.02,
+) | dict.fromkeys(
+    (
+        "alert", "banner", "footer", "header", "masthead", "modal", "notice", "popup", "promo", "promoted", "related", "share", "sharing",
+        "sidebar", "social", "toolbar", "widget",
+    ),
+    0.2,
+) | dict.fromkeys(REPLIES, 0.001)
 #: Elements that run within a block of text.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd",
@@ -59,25 +71,38 @@ _parts = re.compile(r"[^a-z]+")
 _punctuation = re.compile(r"[.,;:!?。，、]")
 
 
+#: Path of an element, the words that lower its ratios, and whether one is a whole name, as in "sidebar" but not in "has-sidebar".
+Mark = tuple[tuple[str, ...], frozenset[str], bool]
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]
+    elements: tuple[int, ...]
     container: int
     text: str
+    marks: frozenset[Mark]
+
+    def work(self) -> int:
+        """The outermost article around the block, else the main element, else 0."""
+        return next((n for name in ("article", "main") for t, n in zip(self.path, self.elements[1:]) if t == name), 0)
 
 
 def _is_aside(tag: str, attrs: str, within: set[str]) -> bool:
-    if tag in ASIDE or tag == "header" and not within & {"article", "main"} or attrs and _hidden.search(attrs):
-        return True
-    return tag not in {"html", "body", "article", "main", *HEADINGS} and any(
-        not ASIDE_WORDS.isdisjoint(_parts.split(next(filter(None, m.groups()), "").lower())) for m in _marks.finditer(attrs)
-    )
+    return tag in ASIDE or tag == "header" and not within & {"article", "main"} or bool(attrs and _hidden.search(attrs))
+
+
+def _words(tag: str, attrs: str) -> tuple[frozenset[str], bool]:
+    if tag in {"html", "body", "main", *HEADINGS}:
+        return frozenset(), False
+    names = {name for m in _marks.finditer(attrs) for name in next(filter(None, m.groups()), "").lower().split()}
+    return frozenset(LOWERED.keys() & {"form" if tag == "form" else "", *(w for name in names for w in _parts.split(name))}), not names.isdisjoint(LOWERED)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without those of elements that hold no main text."""
     found: list[Block] = []
-    open_tags: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, without main text
+    open_tags: list[tuple[str, int, bool, frozenset[Mark]]] = [("", 0, False, frozenset())]  # name, number, without main text, marks
     pieces: list[str] = []
     made = at = 0
 
@@ -86,7 +111,8 @@ def blocks(page: str) -> list[Block]:
         pieces.clear()
         if text and not open_tags[-1][2]:
             inner = len(open_tags) > 1 and open_tags[-1][0] in {"p", "li", "td", "th", "dt", "dd", "pre", *HEADINGS}
-            found.append(Block(tuple(t for t, _, _ in open_tags[1:]), open_tags[-2 if inner else -1][1], text))
+            path, elements = tuple(t[0] for t in open_tags[1:]), tuple(t[1] for t in open_tags)
+            found.append(Block(path, elements, elements[-2 if inner else -1], text, open_tags[-1][3]))
 
     def close(names: set[str], beyond: bool = False) -> None:
         for i in range(len(open_tags) - 1, 0, -1):
@@ -120,36 +146,72 @@ def blocks(page: str) -> list[Block]:
             close({"p"})
             close(CLOSES.get(tag, set()))
             made += 1
-            dropped = open_tags[-1][2] or _is_aside(tag, m["attrs"], {t for t, _, _ in open_tags})
-            open_tags.append((tag, made, dropped))
+            dropped = open_tags[-1][2] or _is_aside(tag, m["attrs"], {t[0] for t in open_tags})
+            marks, (words, whole) = open_tags[-1][3], _words(tag, m["attrs"])
+            if words:
+                marks |= {((*(t[0] for t in open_tags[1:]), tag), words, whole)}
+            open_tags.append((tag, made, dropped, marks))
     pieces.append(page[at:])
     end_block()
     return found
 
 
+def _around_story(found: list[Block]) -> set[Mark]:
+    """Marks of elements around the main element or the only article, else around most of the punctuated text."""
+    articles = {b.work() for b in found if "article" in b.path}
+    name = "main" if any("main" in b.path for b in found) else "article" if len(articles) == 1 else None
+    if name:
+        outside = [(b.marks, b.path[: b.path.index(name)]) for b in found if name in b.path]
+        return {mark for marks, path in outside for mark in marks if mark[0] == path[: len(mark[0])]}
+    titled = {mark for b in found if b.path[-1:] == ("h1",) for mark in b.marks}
+    amounts: dict[Mark, int] = defaultdict(int)
+    total = 0
+    for b in found:
+        if _punctuation.search(b.text):
+            total += len(b.text)
+            for mark in b.marks:
+                amounts[mark] += len(b.text)
+    return {mark for mark, n in amounts.items() if 2 * n > total and (mark in titled or not mark[1] & REPLIES)}
+
+
+def _scores(found: list[Block], ignored: set[Mark]) -> list[float]:
+    """For every block the best fused ratio of its path."""
+    lowered = [min((LOWERED[w] for mark in b.marks - ignored for w in mark[1]), default=1.0) for b in found]
+    keys = [(b.path, x) for b, x in zip(found, lowered)]
+    sums: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
+    for b, key in zip(found, keys):
+        for i, x in enumerate((len(b.text), len(_punctuation.findall(b.text)), 1)):
+            sums[key][i] += x
+    ratios = [(sums[k][0] / sums[k][2], 1 + sums[k][1] / sums[k][2]) for k in keys]
+    best: dict[tuple, float] = defaultdict(float)
+    for i, (b, key) in enumerate(zip(found, keys)):
+        near = ratios[max(0, i - 1) : i + 2]
+        length, marks = (sum(r[k] for r in near) / len(near) for k in (0, 1))
+        fused = (length * marks * ratios[i][0] * ratios[i][1]) ** 0.5
+        best[key] = max(best[key], fused * key[1])
+    return [best[k] for k in keys]
+
+
 def main_text(page: str) -> str:
     """The page's main text, one line per block; empty if it has none."""
     found = blocks(page)
-    inside = [b for b in found if not {"article", "main"}.isdisjoint(b.path)]
-    found = inside or found
+    articles = [b for b in found if not {"article", "main"}.isdisjoint(b.path)]
+    found = articles or found
     if not found:
         return ""
-    sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
-    for b in found:
-        for i, x in enumerate((len(b.text), len(_punctuation.findall(b.text)), 1)):
-            sums[b.path][i] += x
-    ratios = [(sums[b.path][0] / sums[b.path][2], 1 + sums[b.path][1] / sums[b.path][2]) for b in found]
-    fused = []
-    for i in range(len(found)):
-        near = ratios[max(0, i - 1) : i + 2]
-        length, marks = (sum(r[k] for r in near) / len(near) for k in (0, 1))
-        fused.append((length * marks * ratios[i][0] * ratios[i][1]) ** 0.5)
-    best: dict[tuple[str, ...], float] = defaultdict(float)
-    for b, x in zip(found, fused):
-        best[b.path] = max(best[b.path], x)
-    limit = THRESHOLD * max(best.values())
-    held = {b.container for b in found if best[b.path] >= limit}
-    return "\n".join(b.text for b in found if b.container in held or inside and b.path[-1] in HEADINGS)
+    ignored = _around_story(found)
+    while True:
+        scores = _scores(found, ignored)
+        top = found[max(range(len(found)), key=scores.__getitem__)]
+        if top.marks <= ignored:
+            break
+        if not _punctuation.search(top.text):
+            return ""
+        ignored |= top.marks  # the best text of the page in spite of the words
+    limit = THRESHOLD * max(scores)
+    held = {b.container for b, x in zip(found, scores) if x >= limit}
+    beside = lambda b: b.marks <= ignored and (b.container in held or articles and b.path[-1] in HEADINGS)
+    return "\n".join(b.text for b, x in zip(found, scores) if x >= limit or beside(b))
 
 
 def extract_text(df: DataFrame, page: str = "html", keep: tuple[str, ...] = ("page_id", "url"), name: str = "text") -> DataFrame:

@@ -88,6 +88,23 @@ def test_pages_without_an_article_element():
     assert html_text.main_text(page) == f"Title\n{text}\n{text}"
 
 
+STORY = "A long paragraph of the story, with commas, and full stops. " * 7
+MENU = "<div><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></div>"
+
+
+def test_layout_words_around_the_story_do_not_drop_it():
+    body, aside = f"<h1>Title</h1><p>{STORY}</p><p>{STORY}</p>", '<div class="sidebar"><p>Read this, too.</p></div>'
+    comments = '<div id="comments"><p>' + "Nice, really. " * 20 + "</p></div>"
+    wanted = f"Title\n{STORY.strip()}\n{STORY.strip()}"
+    for page in (
+        f'<div class="content has-sidebar">{body}{comments}</div>{aside}',
+        f'<div class="elementor-widget-container"><article>{body}{comments}</article></div>{aside}',
+        f'<div class="post comments-open">{body}{comments * 9}</div><div>All rights, and more, reserved.</div>',
+        f'<form id="page">{MENU}<div>{body}</div></form>{comments * 9}',
+    ):
+        assert html_text.main_text(f"<body>{MENU}{page}</body>") == wanted
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "<!-- open", "<script>x", "</p></div>", "<p>" * 5000 + "deep", "&nbsp;", PAGE]
     df = spark.createDataFrame([(i, None, p, "clash") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
