@@ -5,8 +5,8 @@ the root.  Per path, text length and punctuation are summed and divided by the
 number of blocks: articles repeat one path with long, punctuated blocks, menus
 and lists repeat theirs with short, bare ones.  Ratios are smoothed over blocks
 that follow one another, both kinds are fused, and the paths above a threshold
-hold the content.  Blocks beside them in the same container, such as headings
-and short paragraphs, belong to it.
+select the elements that hold the content.  Everything below these belongs to
+it, lists, tables and short paragraphs too.
 
 Elements that never hold main text by their meaning (scripts, menus, footers,
 adverts and the like) are left out beforehand.  Words in a class, id or role only
@@ -52,6 +52,8 @@ INLINE = {
     "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Ends of paths whose text is no menu even if all of it is a link.
+LINKED_TEXT = {(t,) for t in ("p", *HEADINGS)}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: An opening tag closes these open ones, where the page leaves out their end tags.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -82,6 +84,7 @@ class Block:
     container: int
     text: str
     marks: frozenset[Mark]
+    only_links: bool
 
     def work(self) -> int:
         """The outermost article around the block, else the main element, else 0."""
@@ -105,14 +108,17 @@ def blocks(page: str) -> list[Block]:
     open_tags: list[tuple[str, int, bool, frozenset[Mark]]] = [("", 0, False, frozenset())]  # name, number, without main text, marks
     pieces: list[str] = []
     made = at = 0
+    in_link = plain = False
 
     def end_block() -> None:
+        nonlocal plain
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text and not open_tags[-1][2]:
             inner = len(open_tags) > 1 and open_tags[-1][0] in {"p", "li", "td", "th", "dt", "dd", "pre", *HEADINGS}
             path, elements = tuple(t[0] for t in open_tags[1:]), tuple(t[1] for t in open_tags)
-            found.append(Block(path, elements, elements[-2 if inner else -1], text, open_tags[-1][3]))
+            found.append(Block(path, elements, elements[-2 if inner else -1], text, open_tags[-1][3], not plain))
+        plain = False
 
     def close(names: set[str], beyond: bool = False) -> None:
         for i in range(len(open_tags) - 1, 0, -1):
@@ -126,10 +132,13 @@ def blocks(page: str) -> list[Block]:
     for m in _token.finditer(page):
         if not inline_aside:
             pieces.append(page[at : m.start()])
+            plain = plain or not in_link and not pieces[-1].isspace() and pieces[-1] != ""
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        if tag == "a":
+            in_link = not m["end"]
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
@@ -152,6 +161,7 @@ def blocks(page: str) -> list[Block]:
                 marks |= {((*(t[0] for t in open_tags[1:]), tag), words, whole)}
             open_tags.append((tag, made, dropped, marks))
     pieces.append(page[at:])
+    plain = plain or bool(page[at:].strip())
     end_block()
     return found
 
@@ -208,10 +218,23 @@ def main_text(page: str) -> str:
         if not _punctuation.search(top.text):
             return ""
         ignored |= top.marks  # the best text of the page in spite of the words
+    works = [b.work() for b in found]
     limit = THRESHOLD * max(scores)
-    held = {b.container for b, x in zip(found, scores) if x >= limit}
-    beside = lambda b: b.marks <= ignored and (b.container in held or articles and b.path[-1] in HEADINGS)
-    return "\n".join(b.text for b, x in zip(found, scores) if x >= limit or beside(b))
+    chosen = [x >= limit for x in scores]
+    held = {w if "article" in b.path else b.container for b, w, c in zip(found, works, chosen) if c}
+    alike = [b.elements for b in found if b.path == top.path and b.marks <= ignored]
+    shared = [level[0] for level in zip(*alike) if len(set(level)) == 1]
+    if len(alike) > 1 and len(shared) > 1 and top.path[len(shared) - 2] not in {"html", "body"}:
+        held.add(shared[-1])
+    whole_page = {n for b in found for t, n in zip(("", *b.path), b.elements) if t in {"", "html", "body"}}
+    kept: list[str] = []
+    for b, c in zip(found, chosen):
+        below = held.intersection(b.elements)
+        inside = below or articles and b.path[-1] in HEADINGS
+        menu = b.only_links and b.path[-1:] not in LINKED_TEXT and (not kept or below <= whole_page)
+        if c or inside and b.marks <= ignored and not menu:
+            kept.append(b.text)
+    return "\n".join(kept)
 
 
 def extract_text(df: DataFrame, page: str = "html", keep: tuple[str, ...] = ("page_id", "url"), name: str = "text") -> DataFrame:

@@ -105,6 +105,13 @@ def test_layout_words_around_the_story_do_not_drop_it():
         assert html_text.main_text(f"<body>{MENU}{page}</body>") == wanted
 
 
+def test_lists_and_tables_of_the_story_stay():
+    lists = "<ul><li>Flour</li><li>Two eggs</li></ul><table><tr><td>Salt</td><td>5 g</td></tr></table>"
+    for name in ("article", "div"):
+        page = f"<body>{MENU}<{name}><h1>Title</h1><p>{STORY}</p>{lists}<p>{STORY}</p></{name}></body>"
+        assert html_text.main_text(page).replace(STORY.strip(), "-").split("\n") == ["Title", "-", "Flour", "Two eggs", "Salt", "5 g", "-"]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "<!-- open", "<script>x", "</p></div>", "<p>" * 5000 + "deep", "&nbsp;", PAGE]
     df = spark.createDataFrame([(i, None, p, "clash") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
