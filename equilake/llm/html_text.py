@@ -11,7 +11,7 @@ it, lists, tables and short paragraphs too.
 Elements that never hold main text by their meaning (scripts, menus, footers,
 adverts and the like) are left out beforehand.  Words in a class, id or role only
 lower the ratios of an element's text, since site templates also put them on
-elements around the whole story.
+elements around the whole story; an article or main element raises them.
 """
 
 from __future__ import annotations
@@ -61,6 +61,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 BARRIER = {"table", "ul", "ol", "dl", "article", "section", "main", "body", "html"}
 #: A path is content if its fused ratio reaches this share of the best one.
 THRESHOLD = 0.1
+#: The share for text in another article than the best, or outside the best one's.
+APART = 0.5
+#: How far an article or main element raises the ratios of its text.
+BONUS = 2.0
 
 _token = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b(?P<rawattrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(?:.*?</(?P=raw)\s*>|.*\Z)"
@@ -198,15 +202,13 @@ def _scores(found: list[Block], ignored: set[Mark]) -> list[float]:
         near = ratios[max(0, i - 1) : i + 2]
         length, marks = (sum(r[k] for r in near) / len(near) for k in (0, 1))
         fused = (length * marks * ratios[i][0] * ratios[i][1]) ** 0.5
-        best[key] = max(best[key], fused * key[1])
+        best[key] = max(best[key], fused * key[1] * (1 if {"article", "main"}.isdisjoint(b.path) else BONUS))
     return [best[k] for k in keys]
 
 
 def main_text(page: str) -> str:
     """The page's main text, one line per block; empty if it has none."""
     found = blocks(page)
-    articles = [b for b in found if not {"article", "main"}.isdisjoint(b.path)]
-    found = articles or found
     if not found:
         return ""
     ignored = _around_story(found)
@@ -219,8 +221,9 @@ def main_text(page: str) -> str:
             return ""
         ignored |= top.marks  # the best text of the page in spite of the words
     works = [b.work() for b in found]
-    limit = THRESHOLD * max(scores)
-    chosen = [x >= limit for x in scores]
+    home = {n for t, n in zip(top.path, top.elements[1:]) if t in {"article", "main"}} or {0}
+    limit = max(scores)
+    chosen = [x >= limit * (THRESHOLD if w in home else APART) for x, w in zip(scores, works)]
     held = {w if "article" in b.path else b.container for b, w, c in zip(found, works, chosen) if c}
     alike = [b.elements for b in found if b.path == top.path and b.marks <= ignored]
     shared = [level[0] for level in zip(*alike) if len(set(level)) == 1]
@@ -228,9 +231,9 @@ def main_text(page: str) -> str:
         held.add(shared[-1])
     whole_page = {n for b in found for t, n in zip(("", *b.path), b.elements) if t in {"", "html", "body"}}
     kept: list[str] = []
-    for b, c in zip(found, chosen):
+    for b, work, c in zip(found, works, chosen):
         below = held.intersection(b.elements)
-        inside = below or articles and b.path[-1] in HEADINGS
+        inside = below and ("article" not in b.path or work in held) or b.path and b.path[-1] in HEADINGS and work and work in home
         menu = b.only_links and b.path[-1:] not in LINKED_TEXT and (not kept or below <= whole_page)
         if c or inside and b.marks <= ignored and not menu:
             kept.append(b.text)

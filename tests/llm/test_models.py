@@ -112,6 +112,13 @@ def test_lists_and_tables_of_the_story_stay():
         assert html_text.main_text(page).replace(STORY.strip(), "-").split("\n") == ["Title", "-", "Flour", "Two eggs", "Salt", "5 g", "-"]
 
 
+def test_story_beside_teasers_in_articles():
+    cards = "".join(f"<article><h3><a href=/{i}>Card {i}</a></h3><p>A teaser of some text, short.</p></article>" for i in range(5))
+    for name in ("section", "main"):
+        page = f"<body>{MENU}<{name}><div><h1>Title</h1><p>{STORY}</p></div><div>{cards}</div></{name}></body>"
+        assert html_text.main_text(page) == f"Title\n{STORY.strip()}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "<!-- open", "<script>x", "</p></div>", "<p>" * 5000 + "deep", "&nbsp;", PAGE]
     df = spark.createDataFrame([(i, None, p, "clash") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
