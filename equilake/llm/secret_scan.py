@@ -1,10 +1,11 @@
 """Secrets in text by their formats and by a battery of randomness tests.
 
 Assigned passwords and tokens, access keys and long hexadecimal strings are
-found by format.  Other long tokens that mix letters and digits are tested for
-randomness: the encoding is inferred from the characters, and the token's places
-in that alphabet must be uniform (chi-squared), change sides of its middle as
-often as chance does (runs), and not follow from one another (serial correlation).
+found by format.  All other long tokens are tested for randomness: the encoding
+is inferred from the characters, and the token's places in that alphabet must be
+uniform (chi-squared), hold digits and the letters common in prose about as often
+as it does, change sides of its middle as often as chance does (runs), and not
+follow from one another (serial correlation).
 
 Dismissing a token as not random is a discovery.  Within each length class the
 Benjamini-Hochberg rule holds the expected share of true secrets among the
@@ -28,13 +29,18 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?+ *+[:=] *+["']?+([A
 ACCESS = "AKIA[A-Z0-9]{16,}+"
 HEX = "(?<![0-9a-f])[0-9a-f]{24,}+"
 _TOKEN = "A-Za-z0-9+/_-"
-#: Tokens of 20 characters or more that hold a digit, a capital and a small letter.
-TOKEN = rf"(?<![{_TOKEN}])(?=[{_TOKEN}]{{20}})(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])[{_TOKEN}]++"
+#: Tokens of 20 characters or more.
+TOKEN = rf"(?<![{_TOKEN}])[{_TOKEN}]{{20,}}+"
+#: Those of one case are written in small letters.
 ALPHABETS = {
     "hex": "0123456789abcdef",
+    "base32": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: The letters that make up about two thirds of words in European languages.
+PROSE = "aeinorstAEINORST"
 ALPHA = 0.05
 #: P-values are counted in steps of a twentieth of a power of ten.
 STEPS = 20
@@ -55,13 +61,18 @@ def upper_tail(z: Column) -> Column:
 
 
 def randomness(tokens: DataFrame, value: str = "value") -> DataFrame:
-    """``tokens`` with the inferred ``encoding``, their length ``n`` and ``p``, small if the token is not random."""
-    token = F.translate(value, "-_", "+/")
-    encoding = F.when(token.rlike("(?i)^[0-9a-f]+$"), "hex").when(token.rlike("^[A-Za-z0-9]+$"), "base62").otherwise("base64")
-    out = tokens.withColumn("encoding", encoding).withColumn("n", F.char_length(value).cast("double"))
+    """``tokens`` with the inferred ``encoding``, the length ``n`` in it and ``p``, small if the token is not random."""
+    token, joined = F.translate(value, "-_", "+/"), F.translate(value, "-_", "")
+    # hyphens and underscores only part the groups of a key in one case
+    one_case = joined.rlike("^(?:[a-z0-9]{16,}|[A-Z0-9]{16,})$")
+    encoding = F.when(token.rlike("^(?i:[0-9a-f]+)$") | one_case & joined.rlike("^(?i:[0-9a-f]+)$"), "hex")
+    encoding = encoding.when(one_case & joined.rlike("^[A-Za-z2-7]+$"), "base32").when(one_case, "base36")
+    encoding = encoding.when(token.rlike("^[A-Za-z0-9]+$"), "base62").otherwise("base64")
+    out = tokens.withColumn("encoding", encoding)
     alphabet = F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair])[F.col("encoding")]
-    plain = F.when(F.col("encoding") == "hex", F.lower(token)).otherwise(token)
+    plain = F.when(F.col("encoding").isin("hex", "base32", "base36"), F.lower(joined)).otherwise(token)
     out = out.withColumn("alphabet", alphabet).withColumn("k", F.length("alphabet").cast("double")).withColumn("plain", plain)
+    out = out.withColumn("n", F.char_length("plain").cast("double"))
     chars = F.filter(F.split("plain", ""), lambda c: c != "")
     out = out.withColumn("x", F.transform(chars, lambda c: (F.instr(F.col("alphabet"), c) - 1).cast("double")))
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, b: a + b)
@@ -79,7 +90,17 @@ def randomness(tokens: DataFrame, value: str = "value") -> DataFrame:
     uneven = (F.col("chi") - F.col("k") + 1) / F.sqrt(2 * (F.col("k") - 1) * (F.col("n") - 1) / F.col("n"))
     switching = F.when(spread > 0, F.abs(F.col("runs") - 1 - pairs / F.col("n")) / F.sqrt(spread)).otherwise(12.0)
     serial = F.when(F.col("var") > 0, F.abs(F.col("lag") / F.col("var")) * F.sqrt("n")).otherwise(12.0)
-    p = F.least(F.lit(1.0), 3 * F.least(upper_tail(uneven), 2 * upper_tail(switching), 2 * upper_tail(serial)))
+
+    def excess(characters: str) -> Column:
+        """By how many standard deviations the token has more of ``characters`` than chance gives it."""
+        held = lambda c: F.length(F.regexp_replace(c, f"[^{characters}]", "")).cast("double")
+        share = held("alphabet") / F.col("k")
+        more = held("plain") - F.col("n") * share
+        return F.signum(more) * F.greatest(F.abs(more) - 0.5, F.lit(0.0)) / F.sqrt(F.col("n") * share * (1 - share))
+
+    one_sided = [upper_tail(z) for z in (uneven, excess(PROSE))]
+    two_sided = [2 * upper_tail(z) for z in (F.abs(excess("0-9")), switching, serial)]
+    p = F.least(F.lit(1.0), 5 * F.least(*one_sided, *two_sided))
     return out.withColumn("p", p).select(*tokens.columns, "encoding", "n", "p")
 
 
