@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers have formats that
 find them.  These seed entities then teach where identifiers stand: the word
 before one is a lexical pattern.  Patterns and the identifier-like values beside
-them form a graph.  A pattern is trusted as far as the values it introduces are,
-a value as far as its best pattern is, and seeds always; after a few rounds the
+them form a graph.  A pattern is trusted if most values it introduces are known: seeds,
+or values that another trusted pattern introduces too.  After a few rounds the
 trusted patterns reveal identifiers of formats nobody listed.
 
 Only DataFrame functions are used.
@@ -55,14 +55,17 @@ def base_spans(text: Column) -> Column:
 def trusted_patterns(edges: DataFrame) -> DataFrame:
     """Patterns to trust, from ``edges`` of ``pattern, value, seed``."""
     edges = edges.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
-    scored = edges.withColumn("belief", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg(F.avg("belief").alias("trust"), F.count(F.lit(1)).alias("n"))
-        # a pattern with few values is believed less
-        patterns = patterns.withColumn("trust", F.col("trust") * F.col("n") / (F.col("n") + 1))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
-        scored = edges.join(values, "value").withColumn("belief", F.greatest(F.col("seed").cast("double"), "trust")).drop("trust")
-    return patterns.where((F.col("trust") >= TRUST) & (F.col("n") >= SUPPORT)).select("pattern")
+    totals = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= SUPPORT)
+    unknown = edges.where("seed = 0").select("pattern", "value")
+    # a pattern with few values is believed less
+    trusted = totals.where(F.col("seeds") / (F.col("n") + 1) >= TRUST).select("pattern")
+    for _ in range(ROUNDS - 1):
+        told = unknown.join(trusted, "pattern").groupBy("value").agg(F.min("pattern").alias("first"), F.max("pattern").alias("last"))
+        # a pattern's own word for a value does not count
+        backed = unknown.join(told, "value").where("first <> pattern or last <> pattern").groupBy("pattern").agg(F.count(F.lit(1)).alias("backed"))
+        known = F.col("seeds") + F.coalesce("backed", F.lit(0))
+        trusted = totals.join(backed, "pattern", "left").where(known / (F.col("n") + 1) >= TRUST).select("pattern")
+    return trusted
 
 
 def find_personal_data(df: DataFrame, text: str = "text", carry: Sequence[str] | None = None) -> DataFrame:
