@@ -29,8 +29,10 @@ IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?+[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
-#: Values that may be identifiers: up to three capitals, then digits, capitals and hyphens.
-IDENTIFIER = r"(?<![A-Za-z0-9-])[A-Z]{0,3}+[0-9][A-Z0-9-]{5,30}+(?![A-Za-z0-9])"
+#: Values that may be identifiers: letters and digits, also in groups, with a digit among them.
+IDENTIFIER = r"(?<![\p{L}0-9][._/-]{0,3})(?=[\p{L}._/-]*+[0-9])[\p{L}0-9]++(?:[._/-]{1,3}+[\p{L}0-9]++)*+"
+#: Shorter ones are mere numbers.
+LEAST_LENGTH = 6
 #: Characters before a value in which its pattern is looked for.
 REACH = 40
 #: Rounds of scoring; trust and different values that a pattern needs before it may reveal identifiers.
@@ -76,7 +78,8 @@ def find_personal_data(df: DataFrame, text: str = "text", carry: Sequence[str] |
     """
     whole = F.coalesce(df[text], F.lit(""))
     rows = df.select(F.struct(*[df[c] for c in carry or df.columns]).alias("row"), whole.alias("whole"), F.xxhash64(whole).alias("mark"))
-    rows = rows.withColumn("base", base_spans(F.col("whole"))).withColumn("maybe", matches(F.col("whole"), IDENTIFIER, "id"))
+    long_enough = lambda v: (F.char_length(v) >= LEAST_LENGTH) & v.rlike("[0-9]")
+    rows = rows.withColumn("base", base_spans(F.col("whole"))).withColumn("maybe", matches(F.col("whole"), IDENTIFIER, "id", long_enough))
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
 
     def before(s: Column) -> Column:
