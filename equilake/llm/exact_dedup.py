@@ -1,10 +1,7 @@
-"""Exact duplicates through an extendible-hash index kept on shared files.
+"""Exact duplicates by grouping, with an index of the groups on shared files.
 
-Every text has a 64-bit key.  The index's directory is addressed by the key's
-leading bits and doubles until no bucket holds more than its capacity of
-distinct keys, so a bucket is a range of keys.  Grouping on (bucket, key, text)
-makes the owner of a key range chain texts whose keys collide and compare
-their bytes; copies are already counted together in the tasks that read them,
+Every text has a 64-bit key.  Texts are grouped by key and bytes, so those whose
+keys collide stay apart; copies are already counted together in the tasks that read them,
 so a text repeated in a third of all rows reaches its owner as one row per
 reading task.  The index rows are written in key order, one run of buckets to
 a file.
