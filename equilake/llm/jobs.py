@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.llm import bpe, exact_dedup, html_text, packing, pii, quality, secret_scan, simhash, topk, toxicity
+from equilake.llm import bpe, exact_dedup, html_text, minhash, packing, phrases, pii, quality, secret_scan, simhash, topk, toxicity
 from equilake.llm.common import held_out
 from equilake.llm.spans import count_kind, digest_text
 
@@ -111,3 +111,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
     return exact_dedup.exact_copies(_read(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their five-word shingles."""
+    return minhash.similar_sets(_read(spark, data_dir, "documents"), percent=85)
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    return phrases.collocations(_read(spark, data_dir, "documents"))
