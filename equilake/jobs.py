@@ -21,7 +21,6 @@ the covariance kernel), ``equilake.market_index`` and ``equilake.sector``
 from __future__ import annotations
 
 import hashlib
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +49,6 @@ SECTOR = "Materials"
 TRACKER = "ZQXM"
 ROLLING_WINDOW = 63
 MIN_GAP_DAYS = 5
-MIN_BLOCK = 64
 
 
 # ---------------------------------------------------------------- inputs
@@ -110,15 +108,12 @@ def _snapshot(spark, data_dir) -> DataFrame:
 
 
 def pair_blocks(spark: SparkSession, data_dir: str) -> int:
-    """Ticker blocks for the pair work, sized from a sketch count of the raw price tickers.
+    """Ticker blocks for the pair work, sized from the raw price tickers: at least those of any return window."""
+    return C.pair_blocks(_t(spark, data_dir, "raw_daily_prices"), _block_size(spark))
 
-    A single-column scan with a HyperLogLog aggregate: an upper bound on the
-    tickers of any return window, without computing returns first.
-    """
-    n = _t(spark, data_dir, "raw_daily_prices").agg(F.approx_count_distinct("ticker").alias("n")).first()["n"] or 0
-    # b blocks make b * (b + 1) / 2 tasks: enough for every core, while blocks stay worth a task
-    busy = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
-    return max(blocks_for(n, int(_setting(spark, "pair_block_size", 1024))), min(busy, n // MIN_BLOCK))
+
+def _block_size(spark) -> int:
+    return int(_setting(spark, "pair_block_size", C.BLOCK_SIZE))
 
 
 def _covariance(spark, data_dir, tickers: DataFrame | None = None) -> DataFrame:
@@ -215,7 +210,7 @@ def risk_statistics(spark, data_dir) -> DataFrame:
 def build_all_layers(spark, data_dir) -> DataFrame:
     lake = Lake(spark)
     register_raw(lake, data_dir)
-    return B.build_all_layers(lake, _lines(spark, data_dir), _as_of(spark), _lookback(spark), raw_layer="landed")
+    return B.build_all_layers(lake, _lines(spark, data_dir), _as_of(spark), _lookback(spark), raw_layer="landed", block_size=_block_size(spark))
 
 
 # ---------------------------------------------------------------- returns and pairs
@@ -438,22 +433,18 @@ def accepted_values_report(spark, data_dir) -> DataFrame:
 
 
 def run_quality_checks(spark, data_dir) -> DataFrame:
+    """All declared checks; each model is built and stored once, apart from the published tables."""
+    lake = Lake(spark).beside("checked")
     raw = _check_tables(spark, data_dir)
     bronze = {
         "bronze_daily_prices": L.bronze_daily_prices(raw["raw_daily_prices"]),
         "bronze_company_info": L.bronze_company_info(raw["raw_company_info"]),
         "bronze_financials": L.bronze_financials(raw["raw_financials"]),
     }
-    # several models and rules read the silver prices: they are stored once
-    prices = B.store_silver_prices(Lake(spark), L.silver_daily_prices(bronze["bronze_daily_prices"]))
-    company = L.silver_company_info(bronze["bronze_company_info"])
-    fin = L.silver_financials(bronze["bronze_financials"])
-    tables = {
-        **raw,
-        **bronze,
-        "silver_daily_prices": prices,
-        "silver_company_info": company,
-        "silver_financials": fin,
+    prices = B.store_silver_prices(lake, L.silver_daily_prices(bronze["bronze_daily_prices"]))
+    company = lake.save_table(L.silver_company_info(bronze["bronze_company_info"]), "silver", "silver_company_info")
+    fin = lake.save_table(L.silver_financials(bronze["bronze_financials"]), "silver", "silver_financials")
+    gold = {
         "dim_security": L.dim_security(company, _lines(spark, data_dir)),
         "fact_annual_financials": L.fact_annual_financials(fin),
         "fact_security_snapshot": L.fact_security_snapshot(prices, company, fin),
@@ -461,7 +452,8 @@ def run_quality_checks(spark, data_dir) -> DataFrame:
             prices, company, _lookback(spark), _as_of(spark), blocks=pair_blocks(spark, data_dir)
         ),
     }
-    return Q.run_declared_checks(tables)
+    silver = {"silver_daily_prices": prices, "silver_company_info": company, "silver_financials": fin}
+    return Q.run_declared_checks({**raw, **bronze, **silver, **gold})
 
 
 # ---------------------------------------------------------------- ingestion

@@ -1,10 +1,10 @@
 """Declarative data-quality checks.
 
 A rule names a table, the checked columns, a kind (``not_null``, ``unique``
-or ``accepted_values``) and a severity (``error`` or ``warn``).  All
-``not_null`` and ``accepted_values`` rules on one table are answered by a
-single aggregation pass; each ``unique`` rule is one grouped count with
-map-side partial aggregation.  The report has one row per rule.
+or ``accepted_values``) and a severity (``error`` or ``warn``).  All rules on
+one table are answered by a single pass over it: each row tells what the rules
+must count of it, and those entries are counted with map-side partial aggregation.
+The report has one row per rule.
 """
 
 from __future__ import annotations
@@ -45,35 +45,30 @@ def accepted_values(table: str, col: str, values: Sequence[str], severity: str =
     return Rule(table, (col,), "accepted_values", severity, tuple(values), layer=layer)
 
 
-def null_count(col: str) -> Column:
-    """Rows whose value is NULL (NaN is not NULL)."""
-    return F.count_if(F.col(col).isNull())
+def _entry(rule: Rule, position: int) -> Column:
+    """What a row adds to the count of a rule: the key of a ``unique`` rule, or a value that breaks another; else NULL."""
+    columns = [F.col(c) for c in rule.columns]
+    if rule.kind == "unique":
+        counts, keys = reduce(Column.__and__, [c.isNotNull() for c in columns]), columns
+    elif rule.kind == "not_null":  # NaN is not NULL
+        counts, keys = columns[0].isNull(), []
+    else:
+        counts, keys = ~columns[0].isin(list(rule.values)), columns
+    key = F.array(*[k.cast("string") for k in keys]).cast("array<string>")
+    return F.when(counts, F.struct(F.lit(position).alias("position"), key.alias("key")))
 
 
-def outside_values_count(col: str, values: Sequence[str]) -> Column:
-    """Distinct non-NULL values outside the accepted list (case-sensitive)."""
-    c = F.col(col)
-    return F.count_distinct(F.when(~c.isin(list(values)), c))
+def count_failures(df: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    """``position, failures`` of the rules on one table that have any entry, in one pass.
 
-
-def duplicate_key_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One-row frame: key values, among rows with no NULL key column, found on more than one row."""
-    keyed = df.select(*cols).na.drop(subset=list(cols))
-    dupes = keyed.groupBy(*cols).count().where(F.col("count") > 1)
-    return dupes.agg(F.count(F.lit(1)).alias("failures"))
-
-
-def _rule_frame(rule: Rule, failures: DataFrame) -> DataFrame:
-    f = F.col("failures").cast("bigint")
-    return failures.select(
-        F.lit(rule.layer).alias("layer"),
-        F.lit(rule.table).alias("table_name"),
-        F.lit(rule.kind).alias("check"),
-        F.lit(rule.label).alias("columns"),
-        F.lit(rule.severity).alias("severity"),
-        f.alias("failures"),
-        F.when(f == 0, F.lit("pass")).otherwise(F.lit(rule.severity)).alias("status"),
-    )
+    A ``unique`` rule fails once per key found on more than one row, a ``not_null``
+    rule per row, an ``accepted_values`` rule per distinct value outside its list.
+    """
+    entries = df.select(F.explode(F.array_compact(F.array(*[_entry(r, i) for i, r in rules.items()]))).alias("e")).groupBy("e.position", "e.key").count()
+    kinds = {kind: [i for i, r in rules.items() if r.kind == kind] for kind in ("unique", "not_null")}
+    failures = F.when(F.col("position").isin(kinds["unique"]), F.count_if(F.col("count") > 1))
+    failures = failures.when(F.col("position").isin(kinds["not_null"]), F.sum("count")).otherwise(F.count(F.lit(1)))
+    return entries.groupBy("position").agg(failures.alias("failures"))
 
 
 def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
@@ -82,58 +77,17 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
     Columns: layer, table_name, check, columns, severity, failures, status
     ('pass', or the rule's severity when it fails), position.
     """
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[tuple[int, Rule]]] = {}
+    by_table: dict[str, dict[int, Rule]] = {}
     for i, r in enumerate(rules):
-        by_table.setdefault(r.table, []).append((i, r))
-    for table, indexed in by_table.items():
-        df = tables[table]
-        scalar = [(i, r) for i, r in indexed if r.kind in ("not_null", "accepted_values")]
-        if scalar:
-            exprs = []
-            for i, r in scalar:
-                e = null_count(r.columns[0]) if r.kind == "not_null" else outside_values_count(r.columns[0], r.values)
-                exprs.append(e.alias(f"r{i}"))
-            row = df.agg(*exprs)
-            stack = F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(i).alias("pos"), F.col(f"r{i}").cast("bigint").alias("failures"))
-                        for i, _ in scalar
-                    ]
-                )
-            )
-            long = row.select(stack.alias("s")).select("s.pos", "s.failures")
-            parts.append(_stacked_report(long, dict(scalar)))
-        for i, r in indexed:
-            if r.kind == "unique":
-                parts.append(_rule_frame(r, duplicate_key_count(df, r.columns)).withColumn("position", F.lit(i)))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.orderBy("position")
-
-
-def _stacked_report(long: DataFrame, meta: Mapping[int, Rule]) -> DataFrame:
-    """Attach each rule's descriptive columns to its (pos, failures) row."""
-
-    def pick(attr) -> Column:
-        items = list(meta.items())
-        expr = F.when(F.col("pos") == items[0][0], F.lit(attr(items[0][1])))
-        for i, r in items[1:]:
-            expr = expr.when(F.col("pos") == i, F.lit(attr(r)))
-        return expr
-
-    f = F.col("failures")
-    severity = pick(lambda r: r.severity)
-    return long.select(
-        pick(lambda r: r.layer).alias("layer"),
-        pick(lambda r: r.table).alias("table_name"),
-        pick(lambda r: r.kind).alias("check"),
-        pick(lambda r: r.label).alias("columns"),
-        severity.alias("severity"),
-        f.alias("failures"),
-        F.when(f == 0, F.lit("pass")).otherwise(severity).alias("status"),
-        F.col("pos").alias("position"),
-    )
+        by_table.setdefault(r.table, {})[i] = r
+    counted = reduce(DataFrame.unionByName, [count_failures(tables[t], indexed) for t, indexed in by_table.items()])
+    names = ("layer", "table_name", "check", "columns", "severity")
+    told = [F.struct(F.lit(i).alias("position"), *[F.lit(v).alias(n) for n, v in zip(names, (r.layer, r.table, r.kind, r.label, r.severity))]) for i, r in enumerate(rules)]
+    declared = counted.sparkSession.range(1).select(F.explode(F.array(*told)).alias("r")).select("r.*")
+    failures = F.coalesce("failures", F.lit(0)).cast("bigint")
+    rows = declared.join(counted, "position", "left").select(*names, failures.alias("failures"), "position")
+    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    return rows.select(*names, "failures", status.alias("status"), "position").orderBy("position")
 
 
 def report(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from equilake.plans import ingest
 from equilake.plans import layers as L
 from equilake.plans.checks import declared_rules, run_checks_report, run_declared_checks
-from equilake.plans.covariance import fact_return_covariance
+from equilake.plans.covariance import BLOCK_SIZE, fact_return_covariance, pair_blocks
 from equilake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -71,15 +71,19 @@ def build_all_layers(
     lookback_days: int = 252,
     run_checks: bool = True,
     raw_layer: str = "raw",
+    several_bars: bool = False,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Build bronze, silver and gold from the raw tables registered in the lake.
 
-    ``index_lines`` are the labelled lines of both index lists.  Returns
-    layer, name, kind and row_count per object.
+    ``index_lines`` are the labelled lines of both index lists.  With ``several_bars``
+    a landing may hold more than one bar of a ticker and date, and the highest close
+    counts.  Returns layer, name, kind and row_count per object.
     """
     bronze = publish_bronze(lake, raw_layer)
+    bars = bronze["bronze_daily_prices"]
     silver = {
-        "silver_daily_prices": store_silver_prices(lake, L.silver_daily_prices(bronze["bronze_daily_prices"])),
+        "silver_daily_prices": store_silver_prices(lake, L.silver_daily_prices(L.highest_bars(bars) if several_bars else bars)),
         "silver_company_info": lake.save_table(L.silver_company_info(bronze["bronze_company_info"]), "silver", "silver_company_info"),
         "silver_financials": lake.save_table(L.silver_financials(bronze["bronze_financials"]), "silver", "silver_financials"),
     }
@@ -89,7 +93,7 @@ def build_all_layers(
         "fact_annual_financials": lake.save_table(L.fact_annual_financials(fin), "gold", "fact_annual_financials"),
         "fact_security_snapshot": lake.save_table(L.fact_security_snapshot(prices, company, fin), "gold", "fact_security_snapshot"),
         "fact_return_covariance": lake.save_table(
-            fact_return_covariance(prices, company, lookback_days, as_of), "gold", "fact_return_covariance"
+            fact_return_covariance(prices, company, lookback_days, as_of, blocks=pair_blocks(prices, block_size)), "gold", "fact_return_covariance"
         ),
     }
     objects = [("bronze", n, "view", df) for n, df in bronze.items()]
@@ -130,10 +134,8 @@ def refresh(
     table as it is.  Of several bars of a ticker on one date the highest close counts.
     """
     bars = ingest.ingest_prices(index_lines, payloads["prices"], ingested_at, source)
-    rest = [c for c in bars.columns if c not in ("ticker", "date_", "close_")]
-    best = bars.groupBy("ticker", "date_").agg(F.max(F.struct("close_", *rest)).alias("bar"))
     loads = {
-        "prices": lambda: ingest.append_batch(lake, best.select("ticker", "date_", "bar.*").select(*bars.columns)),
+        "prices": lambda: ingest.append_batch(lake, bars),
         "info": lambda: ingest.store_raw_company_info(lake, ingest.ingest_company_info(index_lines, payloads["info"], ingested_at, source)),
         "statements": lambda: ingest.store_raw_financials(lake, ingest.ingest_financials(index_lines, payloads["statements"], ingested_at, source)),
     }
@@ -142,5 +144,5 @@ def refresh(
             load()
         except Exception as error:
             log.warning("%s keep their stored rows: %s", feed, error)
-    build_all_layers(lake, index_lines, as_of, lookback_days)
+    build_all_layers(lake, index_lines, as_of, lookback_days, several_bars=True)
     return lake.spark.table(lake.qualified("gold", "fact_security_snapshot"))

@@ -22,7 +22,7 @@ from equilake.schemas import (
     RAW_FINANCIALS_SCHEMA,
     RAW_PRICE_SCHEMA,
 )
-from equilake.sources.lake import Lake, cluster_for_partitioned_write, enforce_schema, refuse_empty
+from equilake.sources.lake import Lake, cluster_for_partitioned_write, enforce_schema, partition_values, refuse_empty
 from equilake.sources.payloads import (
     distinct_fetches,
     newest_payload,
@@ -48,13 +48,20 @@ def _entries_with_newest(lines: DataFrame, payloads: DataFrame, how: str) -> Dat
     return lines.select("ticker").join(newest_payload(payloads), "ticker", how)
 
 
-def ingest_prices(lines: DataFrame, payloads: DataFrame, ingested_at, source: str) -> DataFrame:
-    """Raw price rows for every universe entry with a usable newest price payload."""
+def ingest_prices(lines: DataFrame, payloads: DataFrame, ingested_at, source: str, start=None, end=None) -> DataFrame:
+    """Raw price rows for every universe entry with a usable newest price payload, from ``start`` up to before ``end``."""
     entries = _entries_with_newest(lines, payloads, "inner").select("ticker", "payload")
-    bars = parse_price_bars(entries)
+    bars = in_range(parse_price_bars(entries), start, end)
     return enforce_schema(bars.select("ticker", "date_", "open_", "high_", "low_", "close_", "volume_", *_stamp(ingested_at, source)), RAW_PRICE_SCHEMA)
 
 
+def in_range(rows: DataFrame, start=None, end=None, column: str = "date_") -> DataFrame:
+    """Rows with ``start <= column < end``; a bound that is None is none."""
+    kind = dict(rows.dtypes)[column]
+    rows = rows if start is None else rows.where(F.col(column) >= F.lit(start).cast(kind))
+    return rows if end is None else rows.where(F.col(column) < F.lit(end).cast(kind))
+
+
 def ingest_company_info(lines: DataFrame, payloads: DataFrame, ingested_at, source: str) -> DataFrame:
     """Exactly one raw company-info row per universe entry; failures keep NULL attributes."""
     entries = _entries_with_newest(lines, payloads, "left").select("ticker", "payload")
@@ -101,6 +108,7 @@ def store_raw_prices(lake: Lake, prices: DataFrame, name: str = "raw_daily_price
 
 
 def store_raw_company_info(lake: Lake, info: DataFrame, name: str = "raw_company_info") -> DataFrame:
+    refuse_empty(info, name)
     return lake.save_table(info, "raw", name)
 
 
@@ -195,12 +203,19 @@ def merge_into(lake: Lake, landed: DataFrame, name: str = "raw_daily_prices", la
     """Upsert landed rows into a stored table, each key keeping its newest landing.
 
     The merged table is a new version in the stored one's layout, so a stop midway
-    loses nothing, and rerunning with the same rows gives the same table.
+    loses nothing, and rerunning with the same rows gives the same table.  Where the
+    partition column is a key, only the partitions of landed rows are written anew.
     """
     if not lake.exists(layer, name):
         return lake.save_table(latest_landing(landed, list(keys)), layer, name)
-    merged, parts = merge_landings(lake.read(layer, name), landed, keys), lake.partition_columns(layer, name)
-    return lake.save_table(cluster_for_partitioned_write(merged, parts) if parts else merged, layer, name, partition_by=parts)
+    stored, by = lake.read(layer, name), lake.partition_column(layer, name)
+    if not by:
+        return lake.save_table(merge_landings(stored, landed, keys), layer, name)
+    if by not in keys:
+        return lake.save_table(cluster_for_partitioned_write(merge_landings(stored, landed, keys), [by]), layer, name, partition_by=[by])
+    touched = partition_values(landed, by)
+    merged = merge_landings(stored.where(F.col(by).isin(touched)), landed, keys)
+    return lake.replace_partitions(cluster_for_partitioned_write(merged, [by]), layer, name, touched)
 
 
 def append_batch(
@@ -216,8 +231,8 @@ def append_batch(
 
     Only rows of the batch that the table does not hold yet are written, each as
     often as it is missing, so a rerun completes a batch that a stop cut short.
-    Stored rows are compared only within the batch's stamps.  The stored table
-    keeps its layout; ``partition_by`` is that of a new one.
+    Stored rows are compared only within the batch's stamps and partitions.  The stored
+    table keeps its layout; ``partition_by`` is that of a new one.
     """
     if not lake.exists(layer, name):
         rows = cluster_for_partitioned_write(batch, partition_by) if partition_by else batch
@@ -226,11 +241,52 @@ def append_batch(
     if stamps["first"] is None:
         return lake.register(layer, name, merge_schema)
     stored = lake.read(layer, name, merge_schema).where(F.col(batch_column).between(stamps["first"], stamps["last"]))
+    if by := lake.partition_column(layer, name):
+        stored = stored.where(F.col(by).isin(partition_values(batch, by)))
     known = [F.col(c) if c in stored.columns else F.lit(None).cast(t).alias(c) for c, t in batch.dtypes]
-    return lake.append(batch.exceptAll(stored.select(*known)), layer, name, merge_schema)
+    missing = batch.exceptAll(stored.select(*known))
+    return lake.append(missing.checkpoint() if by else missing, layer, name, merge_schema)
 
 
 def write_prices_by_date(lake: Lake, raw: DataFrame, name: str = "raw_daily_prices_by_date") -> DataFrame:
     """Store raw prices with one folder per trading date and read the table back."""
     stored = lake.save_table(cluster_for_partitioned_write(raw, ["date_"]), "raw", name, partition_by=["date_"])
     return stored.select(*PRICE_COLUMNS)
+
+
+def backfill_prices(lake: Lake, load: DataFrame, start, end=None, name: str = "raw_daily_prices") -> DataFrame:
+    """Reload a range of dates: ``load`` replaces what the stored table holds of its tickers from ``start`` up to before ``end``.
+
+    A loaded ticker's old bars in the range go even on dates without a new one; tickers
+    without a loaded bar keep theirs.  Only partitions in the range are written anew, and
+    the table changes in one step, so a stop loses nothing and a rerun gives the same.
+    """
+    load = store_beside(lake, in_range(load, start, end), f"{name}_load")
+    stored = in_range(lake.read("raw", name), start, end)
+    kept = stored.join(load.select("ticker").distinct(), "ticker", "left_anti").select(*stored.columns)
+    dates = partition_values(stored.select("date_").union(load.select("date_")), "date_")
+    rows = cluster_for_partitioned_write(kept.unionByName(load), ["date_"])
+    return lake.replace_partitions(rows, "raw", name, dates).select(*PRICE_COLUMNS)
+
+
+def withdraw_batch(lake: Lake, first, last, name: str = "raw_daily_prices") -> DataFrame:
+    """Take the landings stamped from ``first`` up to before ``last`` out of the stored prices; returns what remains.
+
+    They go to ``<name>_withdrawn``, repeats included, before they leave the table, so a
+    stop in between loses none and a rerun moves none twice.  Only their dates are written anew.
+    """
+    stored = lake.read("raw", name)
+    faulty = in_range(stored, first, last, "ingested_at")
+    dates = partition_values(faulty, "date_")
+    if dates:
+        append_batch(lake, faulty, f"{name}_withdrawn")
+        touched = stored.where(F.col("date_").isin(dates))
+        sound = (F.col("ingested_at") < F.lit(first).cast("timestamp")) | (F.col("ingested_at") >= F.lit(last).cast("timestamp"))
+        rows = touched.where(F.coalesce(sound, F.lit(True)))
+        lake.replace_partitions(cluster_for_partitioned_write(rows, ["date_"]), "raw", name, dates)
+    return lake.read("raw", name)
+
+
+def store_beside(lake: Lake, df: DataFrame, name: str) -> DataFrame:
+    """Store rows that several steps read in the lake's staging layer."""
+    return lake.save_table(df, "staging", name)

@@ -74,6 +74,13 @@ SILVER_PRICE_COLUMNS = [
 ]
 
 
+def highest_bars(bronze: DataFrame) -> DataFrame:
+    """Of several bars of a ticker and date in one landing, the one with the highest close; a NULL or NaN close only if all are."""
+    rest = [c for c in bronze.columns if c not in ("ticker", "date_", "ingested_at")]
+    best = F.max(F.struct(F.nanvl("close_", F.lit(None).cast("double")).alias("close"), *rest)).alias("bar")
+    return bronze.groupBy("ticker", "date_", "ingested_at").agg(best).select("ticker", "date_", "ingested_at", "bar.*").select(*bronze.columns)
+
+
 def deduplicated_prices(bronze: DataFrame) -> DataFrame:
     """One row per (ticker, date): the newest landing, NaN prices as NULL, silver names."""
     latest = latest_landing(bronze.select(*BRONZE_PRICE_COLUMNS), ["ticker", "date_"])

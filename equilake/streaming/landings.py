@@ -7,10 +7,9 @@
 * The company-info upsert merges each micro-batch's newest fetch per ticker
   into the stored table and publishes the result as its new version.
 * Incremental silver prices merge each micro-batch of raw landings into the
-  stored newest-landing table and recompute only the silver rows whose
-  values can change (the landed dates and each one's next row); both tables
-  are partitioned by month and only the months those rows fall in are
-  rewritten.
+  stored newest landings and recompute only the silver rows whose values can
+  change (the landed dates and each one's next row).  Both tables are
+  partitioned by month, and a new version of them shares the untouched months.
 
 Sources are folders where new Parquet files land.  Every query here runs
 with an ``availableNow`` trigger when called from a job (process what has
@@ -27,7 +26,7 @@ from equilake.operators.rows import latest_landing
 from equilake.plans import layers as L
 from equilake.plans.ingest import append_batch, merge_into, parse_all_price_fetches, parse_all_statement_fetches
 from equilake.schemas import INFO_ATTRIBUTES, RAW_COMPANY_INFO_SCHEMA, RAW_FINANCIALS_SCHEMA, RAW_PRICE_SCHEMA
-from equilake.sources.lake import Lake
+from equilake.sources.lake import Lake, cluster_for_partitioned_write, partition_values
 from equilake.sources.payloads import newest_payload, parse_info_attributes
 
 PAYLOAD_SCHEMA = T.StructType(
@@ -109,112 +108,76 @@ def _stored(lake: Lake, name: str, schema: T.StructType) -> DataFrame:
     return lake.register("raw", name).select(*schema.names)
 
 
-def _month(date_col: str):
-    return F.date_format(F.col(date_col), "yyyy-MM")
+def _by_month(df: DataFrame, date: str) -> DataFrame:
+    return df.withColumn("month", F.date_format(date, "yyyy-MM"))
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:
-        return None
+def _upsert_months(lake: Lake, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Put ``rows`` in the place of those with the same keys, in a table by month of which only their months are written anew."""
+    if not lake.exists("silver", name):
+        return lake.save_table(cluster_for_partitioned_write(rows, ["month"]), "silver", name, partition_by=["month"])
+    months = partition_values(rows, "month")
+    kept = lake.read("silver", name).where(F.col("month").isin(months)).join(rows.select(*keys), keys, "left_anti")
+    return lake.replace_partitions(cluster_for_partitioned_write(kept.select(*rows.columns).unionByName(rows), ["month"]), "silver", name, months)
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    """Replace only the month partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
-
+def merge_landings_into_silver(lake: Lake, batch: DataFrame) -> None:
+    """Fold one batch of raw landings into the lake's newest landings and silver prices.
 
-def merge_landings_into_silver(batch: DataFrame, latest_path: str, silver_path: str) -> None:
-    """Fold one batch of raw landings into the stored newest-landing and silver tables.
-
-    Both tables are partitioned by month.  The batch's landings replace older
-    landings of the same (ticker, date) in ``latest``; only the months they
-    fall in are rewritten.  Silver rows change for the landed dates and for
-    each one's next row (its previous close changes), so only those rows
-    are recomputed from the touched tickers' series, read from the last
-    stored date before each ticker's earliest landing onwards (older months
-    are pruned), and upserted into their months.  Rewriting the same months with the same
-    rows is idempotent, so a replayed batch leaves the tables unchanged.
+    The batch's landings replace older landings of the same ticker and date in
+    ``latest_prices``.  Silver rows change for the landed dates and for each one's next
+    row (its previous close changes), so only those are computed anew, from the touched
+    tickers' series.  These start at the last stored date before a ticker's earliest
+    landing; older months are not read.  Both tables change month by month in one
+    step each, and a replayed batch leaves them as they are.
     """
-    s = batch.sparkSession
-    cols = [f.name for f in RAW_PRICE_SCHEMA.fields]
-    incoming = latest_landing(batch.select(*cols), ["ticker", "date_"]).withColumn("month", _month("date_"))
-    stored = _read_if_present(s, latest_path)
-    if stored is None:
-        pool = incoming
+    cols, keys = [f.name for f in RAW_PRICE_SCHEMA.fields], ["ticker", "date_"]
+    incoming = latest_landing(batch.select(*cols), keys).checkpoint()
+    if lake.exists("silver", "latest_prices"):
+        stored = lake.read("silver", "latest_prices")
+        known = stored.join(incoming.select(*keys), keys, "left_semi").where(F.col("month").isin(partition_values(_by_month(incoming, "date_"), "month")))
+        merged = latest_landing(known.select(*cols).unionByName(incoming), keys).checkpoint()
     else:
-        months = incoming.select("month").distinct()
-        pool = stored.join(months, "month", "left_semi").select(*cols, "month").unionByName(incoming)
-    merged = latest_landing(pool, ["ticker", "date_"]).checkpoint(eager=True)
-    _overwrite_months(merged, latest_path)
-
-    # Each touched ticker's series is needed from the last stored date before
-    # its earliest landing onwards (that row supplies the first previous
-    # close).  Months before the lowest such date are pruned from the read.
-    first_landed = incoming.groupBy("ticker").agg(F.min("date_").alias("first_landed"))
-    stored_dates = s.read.parquet(latest_path).select("ticker", "date_")
-    prior = (
-        stored_dates.join(first_landed, "ticker")
-        .where(F.col("date_") < F.col("first_landed"))
-        .groupBy("ticker")
-        .agg(F.max("date_").alias("prior"))
-    )
-    bounds = first_landed.join(prior, "ticker", "left").select(
-        "ticker", F.coalesce("prior", "first_landed").alias("from_date")
-    ).checkpoint(eager=True)
-    lowest = bounds.agg(F.min("from_date").alias("d")).first()["d"]
-    recent = s.read.parquet(latest_path).where(F.col("month") >= lowest.strftime("%Y-%m"))
-    series = recent.join(bounds, "ticker").where(F.col("date_") >= F.col("from_date")).select(*cols)
-    silver = L.silver_daily_prices(series)
-    w = Window.partitionBy("ticker").orderBy("date")
+        merged = incoming
+    latest = _upsert_months(lake, "latest_prices", _by_month(merged, "date_"), keys)
+
+    first = incoming.groupBy("ticker").agg(F.min("date_").alias("first"))
+    earlier = latest.select(*keys).join(first, "ticker").where("date_ < first").groupBy("ticker").agg(F.max("date_").alias("prior"))
+    bounds = first.join(earlier, "ticker", "left").select("ticker", F.coalesce("prior", "first").alias("from_date")).checkpoint()
+    lowest = bounds.agg(F.min("from_date")).first()[0]
+    series = latest.where(F.col("month") >= lowest.strftime("%Y-%m")).join(bounds, "ticker").where("date_ >= from_date")
     landed = incoming.select("ticker", F.col("date_").alias("date"), F.lit(True).alias("landed"))
     follows = landed.select("ticker", F.col("date").alias("prev_date"), F.col("landed").alias("follows"))
     changed = (
-        silver.withColumn("prev_date", F.lag("date").over(w))
+        L.silver_daily_prices(series.select(*cols))
+        .withColumn("prev_date", F.lag("date").over(Window.partitionBy("ticker").orderBy("date")))
         .join(landed, ["ticker", "date"], "left")
         .join(follows, ["ticker", "prev_date"], "left")
         .where(F.col("landed") | F.col("follows"))
         .select(*L.SILVER_PRICE_COLUMNS)
-        .withColumn("month", _month("date"))
-        .checkpoint(eager=True)
     )
-    current = _read_if_present(s, silver_path)
-    if current is None:
-        upserted = changed
-    else:
-        months = changed.select("month").distinct()
-        keep = current.join(months, "month", "left_semi").join(changed.select("ticker", "date"), ["ticker", "date"], "left_anti")
-        upserted = keep.select(*L.SILVER_PRICE_COLUMNS, "month").unionByName(changed).checkpoint(eager=True)
-    _overwrite_months(upserted, silver_path)
+    _upsert_months(lake, "daily_prices_by_month", _by_month(changed, "date").checkpoint(), ["ticker", "date"])
 
 
 def incremental_silver_prices(
-    spark: SparkSession,
+    lake: Lake,
     folder: str,
-    target_root: str,
     checkpoint: str,
     max_files: int | None = None,
     trigger: dict | None = None,
+    keep_seconds: float = 3600,
 ) -> DataFrame:
-    """Keep silver prices current as raw landings stream in.
+    """Keep silver prices current as raw landings stream in; returns the table.
 
-    Two stored tables under ``target_root``, both partitioned by month:
-    ``latest`` (the newest landing per ticker and date) and ``silver``
-    (silver prices).  See :func:`merge_landings_into_silver` for what one
-    micro-batch rewrites; a late or revised landing also updates the next
-    row's previous close and returns.
+    See :func:`merge_landings_into_silver` for what a micro-batch writes.  A late or
+    revised landing also updates the next row's previous close and returns.  Versions
+    replaced over ``keep_seconds`` ago are removed on the way, if this session wrote them.
     """
-    latest_path = f"{target_root}/latest"
-    silver_path = f"{target_root}/silver"
-    landings = read_landings(spark, folder, RAW_PRICE_SCHEMA, max_files)
 
-    _each_batch(landings, lambda batch: merge_landings_into_silver(batch, latest_path, silver_path), checkpoint, trigger)
-    return spark.read.parquet(silver_path).select(*L.SILVER_PRICE_COLUMNS)
+    def load(batch: DataFrame) -> None:
+        merge_landings_into_silver(lake, batch)
+        for name in ("latest_prices", "daily_prices_by_month"):
+            lake.expire("silver", name, keep_seconds)
+
+    _each_batch(read_landings(lake.spark, folder, RAW_PRICE_SCHEMA, max_files), load, checkpoint, trigger)
+    return lake.read("silver", "daily_prices_by_month").select(*L.SILVER_PRICE_COLUMNS)

@@ -92,10 +92,8 @@ def test_store_refuses_empty_load_and_partitions_by_date(spark, tmp_path):
     rows = I.ingest_prices(_lines(spark, ["A"]), payloads, T, "test")
     stored = I.store_raw_prices(lake, rows)
     assert stored.count() == 2
-    assert sorted(p for p in os.listdir(lake.current("raw", "raw_daily_prices")) if p.startswith("date_=")) == [
-        "date_=2024-03-04",
-        "date_=2024-03-05",
-    ]
+    folders = lake.manifest("raw", "raw_daily_prices")["folders"]
+    assert sorted(folders) == ["2024-03-04", "2024-03-05"] and all(map(os.path.isdir, folders.values()))
     with pytest.raises(ValueError):
         I.store_raw_prices(lake, rows.limit(0))
     assert lake.read("raw", "raw_daily_prices").count() == 2
@@ -142,11 +140,12 @@ def test_loads_on_the_date_partitioned_table_keep_every_row(spark, tmp_path):
         assert I.append_batch(lake, batch).count() == 6
     merged = I.merge_into(lake, frame(day(2, 2.5, 2), day(3, 9.0, -5)))
     assert {(r["date_"].day, r["close_"]) for r in merged.collect()} == {(1, 1.0), (2, 2.5), (3, 3.5), (4, 4.0)}
-    assert lake.partition_columns("raw", "raw_daily_prices") == ["date_"]
+    assert lake.partition_column("raw", "raw_daily_prices") == "date_"
     assert before.count() == 3  # an earlier version stays readable
 
 
-def test_one_very_frequent_date_is_written_by_several_tasks(spark, tmp_path):
+def test_one_very_frequent_date_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("equilake.sources.lake.SMALL_TABLE", 0)
     lake, setting = Lake(spark, str(tmp_path / "lake")), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     rows = spark.range(200_000, numPartitions=8).selectExpr("sha2(string(id), 256) as ticker", "date'2024-01-02' as date_")
     kept = spark.conf.get(setting)
@@ -158,6 +157,79 @@ def test_one_very_frequent_date_is_written_by_several_tasks(spark, tmp_path):
     assert len(stored.inputFiles()) > 2 and stored.count() == 200_000
 
 
+def _prices(spark, *rows):
+    """Made-up bars: ticker, day of January 2024, close, hours after T."""
+    bars = [(t, dt.date(2024, 1, d), c, c, c, c, 1, T + dt.timedelta(hours=h), "s") for t, d, c, h in rows]
+    return spark.createDataFrame(bars, I.RAW_PRICE_SCHEMA)
+
+
+def _bars(df):
+    return sorted((r["ticker"], r["date_"].day, r["close_"]) for r in df.collect())
+
+
+def test_backfill_replaces_loaded_tickers_within_the_range_only(spark, tmp_path, monkeypatch):
+    lake, name = Lake(spark, str(tmp_path / "lake")), "raw_daily_prices"
+    I.store_raw_prices(lake, _prices(spark, *[("A", d, 1.0, 0) for d in (1, 2, 3, 4)], ("A", 2, 1.0, 0), ("B", 2, 2.0, 0), ("B", 9, 2.0, 0)))
+    before = lake.manifest("raw", name)["folders"]
+    load = _prices(spark, ("A", 2, 5.0, 9), ("A", 4, 5.0, 9), ("A", 5, 5.0, 9), ("B", 9, 5.0, 9))
+    bounds = ("2024-01-02", "2024-01-05")
+    with monkeypatch.context() as stopped:  # a stop after the new folders are written
+        stopped.setattr("equilake.sources.lake.json.dumps", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            I.backfill_prices(lake, load, *bounds)
+    assert lake.manifest("raw", name)["folders"] == before
+    want = [("A", 1, 1.0), ("A", 2, 5.0), ("A", 4, 5.0), ("B", 2, 2.0), ("B", 9, 2.0)]
+    for _ in range(2):
+        assert _bars(I.backfill_prices(lake, load, *bounds)) == want
+    after = lake.manifest("raw", name)["folders"]
+    assert "2024-01-03" not in after
+    assert {p for p in after if after[p] == before.get(p)} == {"2024-01-01", "2024-01-09"}
+
+
+def test_withdrawn_landings_move_to_a_table_of_their_own(spark, tmp_path):
+    lake, name = Lake(spark, str(tmp_path / "lake")), "raw_daily_prices"
+    I.store_raw_prices(lake, _prices(spark, ("A", 1, 1.0, 0), ("A", 2, 1.0, 0), ("A", 2, 9.0, 5), ("A", 2, 9.0, 5), ("A", 3, 9.0, 5), ("A", 4, 1.0, 6)))
+    before = lake.manifest("raw", name)["folders"]
+    for _ in range(2):
+        rest = I.withdraw_batch(lake, T + dt.timedelta(hours=5), T + dt.timedelta(hours=6))
+        assert _bars(rest) == [("A", 1, 1.0), ("A", 2, 1.0), ("A", 4, 1.0)]
+        assert _bars(lake.read("raw", f"{name}_withdrawn")) == [("A", 2, 9.0), ("A", 2, 9.0), ("A", 3, 9.0)]
+    after = lake.manifest("raw", name)["folders"]
+    assert {p for p in after if after[p] == before[p]} == {"2024-01-01", "2024-01-04"}
+
+
+def test_a_merge_writes_only_the_dates_it_touches(spark, tmp_path):
+    lake, name = Lake(spark, str(tmp_path / "lake")), "raw_daily_prices"
+    I.store_raw_prices(lake, _prices(spark, *[("A", d, 1.0, 0) for d in range(1, 9)]))
+    before = lake.manifest("raw", name)["folders"]
+    I.merge_into(lake, _prices(spark, ("A", 3, 2.0, 1)))
+    after = lake.manifest("raw", name)["folders"]
+    assert {p for p in after if after[p] != before[p]} == {"2024-01-03"}
+
+
+def test_replaced_versions_go_once_they_are_old(spark, tmp_path):
+    lake, name = Lake(spark, str(tmp_path / "lake")), "raw_daily_prices"
+    I.store_raw_prices(lake, _prices(spark, ("A", 1, 1.0, 0), ("A", 2, 1.0, 0)))
+    I.merge_into(lake, _prices(spark, ("A", 1, 2.0, 1)))
+    I.merge_into(lake, _prices(spark, ("A", 1, 3.0, 2), ("A", 2, 3.0, 2)))
+    assert lake.expire("raw", name, 3600) == []
+    assert len(lake.expire("raw", name, 0)) == 2  # both are replaced altogether
+    assert _bars(lake.read("raw", name)) == [("A", 1, 3.0), ("A", 2, 3.0)]
+    for _ in range(3):
+        lake.save_table(spark.range(5), "raw", "plain")
+    assert len(lake.expire("raw", "plain", 0)) == 2 and lake.read("raw", "plain").count() == 5
+
+
+def test_unusual_partition_values_come_back(spark, tmp_path):
+    lake, values = Lake(spark, str(tmp_path / "lake")), ["a b", "x=y/z", "é:'%", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, part string")
+    for _ in range(2):
+        stored = lake.save_table(df, "raw", "odd", partition_by=["part"])
+        assert sorted(map(tuple, stored.collect())) == list(enumerate(values))
+    lake.replace_partitions(df.where("n = 1").withColumn("n", F.lit(9)), "raw", "odd", ["x=y/z"])
+    assert sorted(map(tuple, lake.read("raw", "odd").collect())) == [(0, "a b"), (2, "é:'%"), (3, None), (9, "x=y/z")]
+
+
 @pytest.mark.parametrize(
     ("payload", "closes"),
     [

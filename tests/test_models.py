@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilake.operators.pairs import pair_moments
-from equilake.operators.quality import duplicate_key_count
+from equilake.operators.quality import accepted_values, not_null, run_checks, unique
 from equilake.plans import covariance as C
 from equilake.plans import layers as L
 from equilake.plans.measures import evaluate_measures
@@ -172,9 +172,16 @@ def test_silver_prices_newest_landing_and_nan(spark):
     assert got[2]["open"] is None and got[3]["prev_close"] is None and got[3]["log_return"] is None
 
 
-def test_unique_check_counts_duplicated_values(spark):
-    df = spark.createDataFrame([("A",), ("A",), ("A",), ("B",), (None,), (None,)], "k string")
-    assert duplicate_key_count(df, ["k"]).first()["failures"] == 1
+def test_checks_count_keys_rows_and_values_in_one_pass(spark):
+    nan = float("nan")
+    rows = [("A", 1, nan), ("A", 1, 1.0), ("A", 2, None), ("B", 2, None), ("C", None, 1.0), ("C", None, 1.0), (None, 1, 1.0), (None, 1, 1.0)]
+    df = spark.createDataFrame(rows, "k string, n int, x double")
+    rules = [unique("t", "k"), *not_null("t", "k", "n", "x", severity="warn"), unique("t", "k", "n"), accepted_values("t", "k", ["A"]), unique("empty", "k")]
+    found = run_checks({"t": df, "empty": df.where("false")}, rules).collect()
+    assert [r["failures"] for r in found] == [2, 2, 2, 2, 1, 2, 0]
+    assert [r["status"] for r in found] == ["error", "warn", "warn", "warn", "error", "error", "pass"]
+    plan = run_checks({"t": df}, rules[:6])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1
 
 
 def test_measures_median_and_dimension_rows(spark):
