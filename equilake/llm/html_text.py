@@ -26,11 +26,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose content is no text of the page.
-RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "object", "svg", "math", "canvas", "select", "xmp", "noembed", "noframes")
+RAW = {
+    "script", "style", "noscript", "template", "textarea", "title", "iframe", "object", "svg", "annotation", "canvas", "select", "xmp", "noembed", "noframes",
+}
+#: Those that go on to the end of the page where their end tag is missing; of the others only the tag is left out.
+ENDLESS = {"script", "style", "textarea", "title", "xmp"}
 #: Elements that hold no main text.
 ASIDE = {"nav", "footer", "aside", "button", "menu", "dialog", "head"}
 #: Names of what readers wrote: it can be more than the story, so only an h1 tells an element around both.
 REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
+#: Parts of a name in which "ad" means an advert, unlike in "ad-lib".
+BESIDE_AD = {
+    "ad", "ads", "area", "banner", "block", "bottom", "box", "break", "card", "container", "content", "footer", "google", "header", "holder", "inline", "inner",
+    "label", "left", "main", "native", "outer", "page", "panel", "place", "right", "section", "side", "sidebar", "site", "sky", "slot", "space", "text", "top",
+    "unit", "widget", "wrap", "wrapper", "zone", "",
+}
 #: Words in class, id or role, and how far they lower the ratios of the text in their element: names of parts without main text, and of page layout.
 LOWERED = dict.fromkeys(
     (
@@ -46,10 +56,13 @@ LOWERED = dict.fromkeys(
     ),
     0.2,
 ) | dict.fromkeys(REPLIES, 0.001)
+#: How far an element named footer and nothing else lowers them.
+PAGE_FOOT = 0.02
 #: Elements that run within a block of text.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd",
     "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "munder", "semantics",
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Ends of paths whose text is no menu even if all of it is a link.
@@ -59,6 +72,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: An end tag left out inside one of these is not looked for beyond it.
 BARRIER = {"table", "ul", "ol", "dl", "article", "section", "main", "body", "html"}
+#: Elements nested deeper than this count as part of the one around them, as in browsers.
+DEEPEST = 512
 #: A path is content if its fused ratio reaches this share of the best one.
 THRESHOLD = 0.1
 #: The share for text in another article than the best, or outside the best one's.
@@ -66,11 +81,12 @@ APART = 0.5
 #: How far an article or main element raises the ratios of its text.
 BONUS = 2.0
 
+# every pattern takes what it can and never goes back, so that broken pages take no longer than others
 _token = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b(?P<rawattrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(?:.*?</(?P=raw)\s*>|.*\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
+_ends = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for tag in RAW}
 _marks = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _hidden = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _parts = re.compile(r"[^a-z]+")
@@ -95,6 +111,28 @@ class Block:
         return next((n for name in ("article", "main") for t, n in zip(self.path, self.elements[1:]) if t == name), 0)
 
 
+def tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it is an end tag, and attributes of every tag in order.
+
+    Comments, and elements whose content is no text, come as one tag without a name.
+    """
+    at, unended = 0, set()
+    while (start := page.find("<", at)) >= 0:
+        if not (m := _token.match(page, start)):
+            at = start + 1
+            continue
+        at, tag = m.end(), (m["tag"] or "").lower()
+        if tag in RAW:
+            if not m["end"] and tag not in unended and not (tag == "svg" and m["attrs"].endswith("/")):
+                if end := _ends[tag].search(page, at):
+                    at = end.end()
+                else:
+                    unended.add(tag)
+                    at = len(page) if tag in ENDLESS else at
+            tag = ""
+        yield start, at, tag, bool(m["end"]), m["attrs"] or ""
+
+
 def _is_aside(tag: str, attrs: str, within: set[str]) -> bool:
     return tag in ASIDE or tag == "header" and not within & {"article", "main"} or bool(attrs and _hidden.search(attrs))
 
@@ -103,7 +141,9 @@ def _words(tag: str, attrs: str) -> tuple[frozenset[str], bool]:
     if tag in {"html", "body", "main", *HEADINGS}:
         return frozenset(), False
     names = {name for m in _marks.finditer(attrs) for name in next(filter(None, m.groups()), "").lower().split()}
-    return frozenset(LOWERED.keys() & {"form" if tag == "form" else "", *(w for name in names for w in _parts.split(name))}), not names.isdisjoint(LOWERED)
+    parts = [set(_parts.split(name)) for name in names]
+    words = {w for p in parts for w in p if w not in {"ad", "ads"} or p <= BESIDE_AD}
+    return frozenset(LOWERED.keys() & {"form" if tag == "form" else "", *words}), not names.isdisjoint(LOWERED)
 
 
 def blocks(page: str) -> list[Block]:
@@ -133,34 +173,33 @@ def blocks(page: str) -> list[Block]:
                 return
 
     inline_aside = 0
-    for m in _token.finditer(page):
+    for start, end, tag, closing, attrs in tags(page):
         if not inline_aside:
-            pieces.append(page[at : m.start()])
+            pieces.append(page[at:start])
             plain = plain or not in_link and not pieces[-1].isspace() and pieces[-1] != ""
-        at = m.end()
-        tag = (m["tag"] or "").lower()
+        at = end
         if not tag:
             continue
         if tag == "a":
-            in_link = not m["end"]
+            in_link = not closing
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
             elif inline_aside:
-                inline_aside += 0 if tag in VOID else -1 if m["end"] else 1
-            elif not m["end"] and tag not in VOID and m["attrs"] and _is_aside(tag, m["attrs"], set()):
+                inline_aside += 0 if tag in VOID else -1 if closing else 1
+            elif not closing and tag not in VOID and attrs and _is_aside(tag, attrs, set()):
                 inline_aside = 1
             continue
         inline_aside = 0
         end_block()
-        if m["end"]:
+        if closing:
             close({tag}, beyond=tag in BARRIER or tag not in CLOSES)
-        elif tag not in VOID:
+        elif tag not in VOID and len(open_tags) <= DEEPEST:
             close({"p"})
             close(CLOSES.get(tag, set()))
             made += 1
-            dropped = open_tags[-1][2] or _is_aside(tag, m["attrs"], {t[0] for t in open_tags})
-            marks, (words, whole) = open_tags[-1][3], _words(tag, m["attrs"])
+            dropped = open_tags[-1][2] or _is_aside(tag, attrs, {t[0] for t in open_tags})
+            marks, (words, whole) = open_tags[-1][3], _words(tag, attrs)
             if words:
                 marks |= {((*(t[0] for t in open_tags[1:]), tag), words, whole)}
             open_tags.append((tag, made, dropped, marks))
@@ -185,12 +224,13 @@ def _around_story(found: list[Block]) -> set[Mark]:
             total += len(b.text)
             for mark in b.marks:
                 amounts[mark] += len(b.text)
-    return {mark for mark, n in amounts.items() if 2 * n > total and (mark in titled or not mark[1] & REPLIES)}
+    return {mark for mark, n in amounts.items() if 2 * n > total and (mark in titled or not mark[1] & REPLIES and not (mark[2] and "footer" in mark[1]))}
 
 
 def _scores(found: list[Block], ignored: set[Mark]) -> list[float]:
     """For every block the best fused ratio of its path."""
-    lowered = [min((LOWERED[w] for mark in b.marks - ignored for w in mark[1]), default=1.0) for b in found]
+    factor = lambda word, whole: PAGE_FOOT if whole and word == "footer" else LOWERED[word]
+    lowered = [min((factor(w, mark[2]) for mark in b.marks - ignored for w in mark[1]), default=1.0) for b in found]
     keys = [(b.path, x) for b, x in zip(found, lowered)]
     sums: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
     for b, key in zip(found, keys):

@@ -138,6 +138,22 @@ def _brute(rows, k):
     return sorted(out)
 
 
+def test_custom_elements_formulas_and_footers():
+    body = lambda inner: html_text.main_text(f"<body>{inner}</body>")
+    text, whole = STORY.strip(), f"<article><h1>Title</h1>{f'<p>{STORY}</p>' * 2}</article>"
+    for extra in ("<svg-icon></svg-icon>", "<svg width=1 />", "<object>", "<!-->"):
+        assert body(extra + whole) == f"Title\n{text}\n{text}"
+    assert body(whole.replace("</h1>", "</h1><title-bar></title-bar>")) == f"Title\n{text}\n{text}"
+    assert body(f"<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds, as we saw.</p><p class='ad-lib'>{STORY}</p></article>") == f"So x=2 holds, as we saw.\n{text}"
+    assert body("<div class=story><p>Short news, today.</p></div><div class=footer><p>All rights reserved, 2024. Contact us, please.</p></div>") == "Short news, today."
+
+
+def test_broken_pages_take_no_longer_than_others():
+    """A quadratic search would take hours for each of these."""
+    for broken in ("<p", '<a href="', "<svg>", "<a b='", "<", "<div>", "<object>"):
+        assert STORY.strip()[-20:] in html_text.main_text(broken * 300_000 + f"'\"><p>{STORY}</p>")
+
+
 def test_top_products_with_ties_and_odd_vectors(spark, monkeypatch):
     rng = np.random.default_rng(0)
     rows = [(i, [float(x) for x in np.round(rng.normal(size=6), 1)]) for i in range(150)]
