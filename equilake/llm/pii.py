@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equilake.llm.common import store
-from equilake.llm.spans import SPAN, in_order, masked, matches
+from equilake.llm.spans import SPAN, in_order, let, masked, matches, pieces, shifted
 
 BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "id")
@@ -54,6 +54,24 @@ def base_spans(text: Column) -> Column:
     )
 
 
+def _with_contexts(piece: Column) -> Column:
+    """``pattern`` and ``span`` of each entity and each other value in a piece of text that may identify someone."""
+    text, lead = piece["text"], F.char_length(piece["before"])
+    long_enough = lambda v: (F.char_length(v) >= LEAST_LENGTH) & v.rlike("[0-9]")
+
+    def apart(base: Column) -> Column:
+        free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        return F.concat(base, F.filter(matches(text, IDENTIFIER, "id", long_enough), free))
+
+    def context(s: Column) -> Column:
+        end = s["start"] - piece["at"] + lead
+        from_ = F.greatest(end - REACH, F.lit(0))
+        word = F.regexp_extract(F.substring(F.concat(piece["before"], text), from_ + 1, end - from_), r"([^\s]+)\s*$", 1)
+        return F.struct(F.lower(word).alias("pattern"), s.alias("span"))
+
+    return F.transform(shifted(let(base_spans(text), apart), piece["at"]), context)
+
+
 def trusted_patterns(edges: DataFrame) -> DataFrame:
     """Patterns to trust, from ``edges`` of ``pattern, value, seed``."""
     edges = edges.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
@@ -77,18 +95,12 @@ def find_personal_data(df: DataFrame, text: str = "text", carry: Sequence[str] |
     counts as an empty text; repeated rows repeat.
     """
     whole = F.coalesce(df[text], F.lit(""))
-    rows = df.select(F.struct(*[df[c] for c in carry or df.columns]).alias("row"), whole.alias("whole"), F.xxhash64(whole).alias("mark"))
-    long_enough = lambda v: (F.char_length(v) >= LEAST_LENGTH) & v.rlike("[0-9]")
-    rows = rows.withColumn("base", base_spans(F.col("whole"))).withColumn("maybe", matches(F.col("whole"), IDENTIFIER, "id", long_enough))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-
-    def before(s: Column) -> Column:
-        from_ = F.greatest(s["start"] - REACH, F.lit(0))
-        word = F.regexp_extract(F.substring(F.col("whole"), from_ + 1, s["start"] - from_), r"([^\s]+)\s*$", 1)
-        return F.struct(F.lower(word).alias("pattern"), s.alias("span"))
-
-    found = F.transform(F.concat("base", F.filter("maybe", apart)), before)
-    rows = store(rows.select("row", "mark", "base", found.alias("found")), "entities")
+    mark = F.struct(F.xxhash64(whole), F.xxhash64(F.lit("second"), whole), F.octet_length(whole))
+    rows = df.select(F.struct(*[df[c] for c in carry or df.columns]).alias("row"), mark.alias("mark"), pieces(whole, REACH).alias("pieces"))
+    found = F.flatten(F.transform("pieces", _with_contexts))
+    rows = rows.select("row", "mark", found.alias("found"))
+    base = F.transform(F.filter("found", lambda f: f["span"]["kind"] != "id"), lambda f: f["span"])
+    rows = store(rows.select("row", "mark", in_order(base, KINDS, by_start=False).alias("base"), "found"), "entities")
     seen = rows.where("size(found) > 0").select("mark", F.explode("found").alias("f"))
     # spans follow from the text, so copies of a text count once
     seen = seen.select("mark", "f.pattern", "f.span").where("pattern <> ''").distinct()

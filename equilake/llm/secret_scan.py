@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.llm.common import store
-from equilake.llm.spans import SPAN, in_order, matches
+from equilake.llm.spans import SPAN, in_order, let, matches, pieces, shifted
 
 BASE = ("assign", "access", "hex")
 KINDS = (*BASE, "random")
@@ -31,6 +31,8 @@ HEX = "(?<![0-9a-f])[0-9a-f]{24,}+"
 _TOKEN = "A-Za-z0-9+/_-"
 #: Tokens of 20 characters or more.
 TOKEN = rf"(?<![{_TOKEN}])[{_TOKEN}]{{20,}}+"
+#: A token in this format names something and opens nothing.
+UUID = "^(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
 #: Those of one case are written in small letters.
 ALPHABETS = {
     "hex": "0123456789abcdef",
@@ -54,6 +56,17 @@ def base_spans(text: Column) -> Column:
     )
 
 
+def _candidates(piece: Column) -> Column:
+    """Secrets of the listed formats in a piece of text, and the other long tokens, apart from known identifiers."""
+    text = piece["text"]
+
+    def apart(base: Column) -> Column:
+        free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        return F.concat(base, F.filter(matches(text, TOKEN, "random", lambda v: ~v.rlike(UUID)), free))
+
+    return shifted(let(base_spans(text), apart), piece["at"])
+
+
 def upper_tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z`` (logistic approximation)."""
     z = F.greatest(F.least(z, F.lit(12.0)), F.lit(-12.0))
@@ -122,9 +135,10 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     counts as an empty text; repeated rows repeat.
     """
     whole = F.coalesce(df[text], F.lit(""))
-    rows = df.select(df[key].alias("id"), F.xxhash64(whole).alias("mark"), base_spans(whole).alias("base"), matches(whole, TOKEN, "random").alias("maybe"))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    rows = store(rows.withColumn("maybe", F.filter("maybe", apart)), "secrets")
+    mark = F.struct(F.xxhash64(whole), F.xxhash64(F.lit("second"), whole), F.octet_length(whole))
+    rows = df.select(df[key].alias("id"), mark.alias("mark"), F.flatten(F.transform(pieces(whole), _candidates)).alias("found"))
+    of = lambda random: F.filter("found", lambda s: (s["kind"] == "random") == random)
+    rows = store(rows.select("id", "mark", of(False).alias("base"), of(True).alias("maybe")), "secrets")
     tokens = rows.where("size(maybe) > 0").select("mark", F.explode("maybe").alias("span")).distinct()
     new = undismissed(randomness(tokens.withColumn("value", F.col("span.value"))))
     new = new.groupBy("mark").agg(F.collect_list("span").alias("more"))
