@@ -3,10 +3,10 @@
 Two neighbouring bytes that never stand side by side inside any vocabulary
 token can never be merged, so the place between them is a certain token
 boundary.  For byte-level vocabularies this holds wherever text turns from a
-visible character to white space.  Texts are cut there into fragments of a few
-kilobytes, which are encoded independently, and their ids are concatenated; the
-result equals encoding the whole text at once, and a very long text needs no
-more working memory than a short one.
+visible character to white space.  Texts are cut at every such place, the fragments
+are encoded independently, and their ids are concatenated; the result equals encoding
+the whole text at once.  Most fragments are a word that occurred before, whose ids are
+known already.
 
 Only cuts before white space are used: a cut elsewhere could change how the
 tokenizer's own pre-splitting pattern reads the text next to it.  A vocabulary
@@ -20,7 +20,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,8 +28,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: A fragment ends at the first forced boundary after so many bytes.
-FRAGMENT_BYTES = 1 << 13
+#: Fragments whose ids a worker keeps, each up to so many bytes.
+KNOWN, KNOWN_BYTES = 1 << 18, 64
 #: How byte-level tokenizers split text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE = b" \t\n\r\x0b\x0c"
@@ -50,6 +50,21 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Known(dict):
+    """Ids of fragments, made where they are asked for the first time."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        ids = self.encode(fragment.decode())
+        if len(fragment) <= KNOWN_BYTES:
+            if len(self) >= KNOWN:
+                self.clear()
+            self[fragment] = ids
+        return ids
+
+
 class FragmentEncoder:
     """Encodes and decodes texts with one tokenizer file of the ``tokenizers`` library."""
 
@@ -65,6 +80,7 @@ class FragmentEncoder:
         self.ranked = self._ranked(spec)
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.boundary = re.compile(self._boundary())
+        self.known = Known(self._encode_fragment)
 
     def _token_bytes(self, spec: dict) -> list[bytes]:
         alphabet = byte_alphabet()
@@ -88,22 +104,14 @@ class FragmentEncoder:
         return tiktoken.Encoding("fragments", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def _boundary(self) -> bytes:
-        """Pattern of the white space at a forced boundary: no token holds the byte before it and white space after that."""
+        """Pattern of the forced boundaries before white space: no token holds the byte before it and then white space."""
         joined = {a for token in self.token_bytes for a, b in zip(token, token[1:]) if b in WHITE}
         inner = b"".join(b"\\x%02x" % a for a in sorted(joined | set(WHITE)))
-        return b"(?<=[^%s])[%s]" % (inner, WHITE)
-
-    def fragments(self, text: str) -> Iterator[str]:
-        """The text cut at forced boundaries, each fragment at least ``FRAGMENT_BYTES`` long but for the last."""
-        data, start = text.encode(), 0
-        while cut := self.boundary.search(data, start + FRAGMENT_BYTES):
-            yield data[start : cut.start()].decode()
-            start = cut.start()
-        yield data[start:].decode()
+        return b"(?<=[^%s])(?=[%s])" % (inner, WHITE)
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._encode_fragment, self.fragments(text)))
+        return b"".join(map(self.known.__getitem__, self.boundary.split(text.encode())))
 
     def _encode_fragment(self, text: str) -> bytes:
         if self.ranked and not any(s in text for s in self.special):

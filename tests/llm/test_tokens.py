@@ -16,9 +16,8 @@ from equilake.llm import bpe, packing
 PARTS = [" ", "  ", "\n", "\t", " ", "　", "\x1c", "\x85", "a", "é", "à", "12", ".", "'", "'s", "<|endoftext|>", "<|end", "漢", "🙂", "\r\n", "​"]
 
 
-def test_cutting_at_every_boundary_changes_nothing(vocabulary, monkeypatch):
+def test_cutting_at_every_boundary_changes_nothing(vocabulary):
     whole, tool, rng = Tokenizer.from_str(vocabulary), bpe.encoder(vocabulary), random.Random(0)
-    monkeypatch.setattr(bpe, "FRAGMENT_BYTES", 1)
     for _ in range(3000):
         text = "".join(rng.choice(PARTS) for _ in range(rng.randrange(14)))
         ids = whole.encode(text, add_special_tokens=False).ids
