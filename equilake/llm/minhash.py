@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 from equilake.llm.bpe import slices
 from equilake.llm.common import store
 from equilake.llm.components import connected
+from equilake.llm.phrases import bit_table, let_through
 
 #: Values in a signature, and how many must agree: at a similarity of 0.8 a pair has fewer once in 100,000 times, at 0.85 in 10 million.
 COORDINATES, MATCHES = 32, 15
 PREFIX = COORDINATES - MATCHES + 1
 #: Bytes of signatures in a list, and of sets in a cluster, that one task compares.
 LIST_BYTES, CLUSTER_BYTES = 1 << 17, 1 << 24
+#: Members of candidate clusters, of about 100 bytes each, that are broadcast to the texts; more are joined by a shuffle.
+BROADCAST = 1 << 19
 #: Shingles hashed for all coordinates at once.
 WINDOW = 1 << 12
 _random = np.random.default_rng(12)
@@ -233,16 +236,22 @@ def similar_sets(df: DataFrame, key: str = "doc_id", text: str = "text", words:
 
 
 def full_sets(df: DataFrame, members: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``list, node, data``: the whole shingle set of every member of a candidate cluster, once each."""
+    """``list, node, data``: the whole shingle set of every member of a candidate cluster.
+
+    A bit table of the members' keys, bounded in size, spares other texts the way to the join.
+    """
+    table = bit_table(members.select(F.xxhash64("first_id").alias("hash")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 3):
-                data = [shingle_set(t.as_py(), words).tobytes() for t in part.column(3)]
-                same = np.array([xxhash.xxh3_128_digest(d) == m.as_py() for d, m in zip(data, part.column(2))], bool)
-                made = pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(data, pa.binary())], names=["list", "node", "data"])
-                yield made.filter(pa.array(same))  # a repeated key may have other texts
-
-    texts = df.select(df[key].alias("first_id"), df[text].alias("text"))
-    found = members.join(texts, "first_id").select("component", "node", "mark", "text").mapInArrow(run, "list long, node long, data binary")
-    return store(found.dropDuplicates(["node"]), "full-sets")
+            likely = batch.filter(pa.array(let_through(table, batch.column(1).to_numpy().view(np.uint64))))
+            for part in slices(likely, 2):
+                data = [shingle_set(t.as_py(), words).tobytes() for t in part.column(2)]
+                marks = map(xxhash.xxh3_128_digest, data)
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(x, pa.binary()) for x in (marks, data))], names=["first_id", "mark", "data"])
+
+    texts = df.select(df[key].alias("first_id"), F.xxhash64(df[key]).alias("hash"), df[text].alias("text")).where("first_id is not null")
+    sets = texts.mapInArrow(run, f"first_id {dict(df.dtypes)[key]}, mark binary, data binary")
+    members = F.broadcast(members) if members.count() <= BROADCAST else members
+    # a repeated key may have other texts, hence the digest
+    return store(members.join(sets, ["first_id", "mark"]).select(F.col("component").alias("list"), "node", "data"), "full-sets")
