@@ -25,14 +25,17 @@ def test_a_row_without_id_keeps_only_a_text_of_its_own(spark):
     assert kept == {(None, 1): True, (None, 2): False, (3, 2): True}
 
 
-def test_the_directory_doubles_until_buckets_fit(spark):
-    keys = spark.range(1000).selectExpr("xxhash64(id) as key")
-    depth = exact_dedup.directory_depth(keys, capacity=50)
-    sizes = lambda d: [r["count"] for r in keys.groupBy(exact_dedup.bucket(keys["key"], d).alias("b")).count().collect()]
-    assert max(sizes(depth)) <= 50 < max(sizes(depth - 2))
-    many = spark.range(400).selectExpr("id as doc_id", "concat('t', id % 200) as text")
-    found = exact_dedup.exact_copies(many, capacity=10).collect()
-    assert all(r.group_size == 2 and r.keep_id == r.doc_id % 200 + 200 for r in found) and len(found) == 400
+def test_overfull_buckets_split_and_crowded_texts_get_several_owners(spark):
+    sizes = {0: 3, 1: 4, 5: 90, 6: 2, 7: 2}
+    found = [(list(slots), rows) for slots, rows in exact_dedup.buckets(sizes, 3, capacity=10)]
+    assert found == [([0, 1, 2, 3], 7), ([4], 0), ([5], 90), ([6, 7], 4)]
+    # a third of all rows hold one text, in both cases of its letters
+    texts = spark.range(600).selectExpr("id as doc_id", "if(id % 3 = 0, if(id % 2 = 0, 'same', 'SAME'), concat('t', id % 200)) as text")
+    slots, _, owners = exact_dedup.directory(texts.selectExpr("xxhash64(lower(text)) as key"), capacity=20)
+    assert slots.selectExpr("max(owners)").first()[0] >= 10 and owners >= 30
+    want = plain.exact_groups(_rows(texts))
+    for capacity in (1, 20, 10_000, None):
+        assert sorted(map(tuple, exact_dedup.exact_copies(texts, capacity=capacity).collect())) == want
 
 
 def test_fingerprints_and_groups_of_odd_texts(odd_documents):
