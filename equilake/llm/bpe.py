@@ -3,10 +3,10 @@
 Two neighbouring bytes that never stand side by side inside any vocabulary
 token can never be merged, so the place between them is a certain token
 boundary.  For byte-level vocabularies this holds wherever text turns from a
-visible character to white space.  Texts are cut there into fragments of a few
-kilobytes, which are encoded independently, and their ids are concatenated; the
-result equals encoding the whole text at once, and a very long text needs no
-more working memory than a short one.
+visible character to white space.  Texts are cut at every such place, the fragments
+are encoded independently, and their ids are concatenated; the result equals encoding
+the whole text at once.  Most fragments are words seen before, whose ids each worker
+keeps.
 
 Only cuts before white space are used: a cut elsewhere could change how the
 tokenizer's own pre-splitting pattern reads the text next to it.  A vocabulary
@@ -21,6 +21,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,8 +29,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: A fragment ends at the first forced boundary after so many bytes.
-FRAGMENT_BYTES = 1 << 13
+#: Fragments whose ids a worker keeps, each up to so many bytes.
+KNOWN, KNOWN_BYTES = 1 << 16, 64
 #: How byte-level tokenizers split text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE = b" \t\n\r\x0b\x0c"
@@ -65,6 +66,7 @@ class FragmentEncoder:
         self.ranked = self._ranked(spec)
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.boundary = re.compile(self._boundary())
+        self.known = lru_cache(KNOWN)(self._encode_fragment)
 
     def _token_bytes(self, spec: dict) -> list[bytes]:
         alphabet = byte_alphabet()
@@ -93,19 +95,23 @@ class FragmentEncoder:
         inner = b"".join(b"\\x%02x" % a for a in sorted(joined | set(WHITE)))
         return b"(?<=[^%s])[%s]" % (inner, WHITE)
 
-    def fragments(self, text: str) -> Iterator[str]:
-        """The text cut at forced boundaries, each fragment at least ``FRAGMENT_BYTES`` long but for the last."""
+    def fragments(self, text: str) -> Iterator[bytes]:
+        """The text in UTF-8, cut at every forced boundary."""
         data, start = text.encode(), 0
-        while cut := self.boundary.search(data, start + FRAGMENT_BYTES):
-            yield data[start : cut.start()].decode()
+        for cut in self.boundary.finditer(data):
+            yield data[start : cut.start()]
             start = cut.start()
-        yield data[start:].decode()
+        yield data[start:]
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._encode_fragment, self.fragments(text)))
+        ids = bytearray()
+        for fragment in self.fragments(text):
+            ids += self.known(fragment) if len(fragment) <= KNOWN_BYTES else self._encode_fragment(fragment)
+        return bytes(ids)
 
-    def _encode_fragment(self, text: str) -> bytes:
+    def _encode_fragment(self, fragment: bytes) -> bytes:
+        text = fragment.decode()
         if self.ranked and not any(s in text for s in self.special):
             return array("I", self.ranked.encode_ordinary(text)).tobytes()
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
