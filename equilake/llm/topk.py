@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from equilake.llm.common import store
 
-#: Vectors per index block and queries per query block.
-BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 256
+#: Vectors per index block and queries per query block.  Vectors are copied to every
+#: block of queries and queries to every block of vectors, so both blocks are large.
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 1 << 12
 
 
 def quantised(df: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
