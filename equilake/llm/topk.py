@@ -12,19 +12,20 @@ query, and the k best of those are the answer.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.llm.common import store
 
-#: Vectors per index block and queries per query block.  Vectors are copied to every
-#: block of queries and queries to every block of vectors, so both blocks are large.
-BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 1 << 12
+#: Components in an index block, which bounds its memory at any vector length, and the
+#: fewest vectors worth a block of their own where cores would stand idle.
+BLOCK_CELLS, LEAST_ROWS = 1 << 22, 1 << 10
 
 
 def quantised(df: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
@@ -111,6 +112,37 @@ class SlicedBlock:
         return list(zip(self.ids[best].tolist(), (self.vectors[best] @ query).tolist()))
 
 
+def _search(k: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The best ``k`` rows of each block for each query, from rows in order of ``size, block, asks``.
+
+    A block's vectors come first and are indexed once; its queries then stream past.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, waiting, index = None, [], None
+        for batch in batches:
+            size, block, asks, ids = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4))
+            turns = np.flatnonzero((np.diff(size) != 0) | (np.diff(block) != 0) | (np.diff(asks) != 0)) + 1
+            out = []
+            for first, last in itertools.pairwise([0, *turns.tolist(), batch.num_rows]):
+                if first == last:
+                    continue
+                if at != (size[first], block[first]):
+                    at, waiting, index = (size[first], block[first]), [], None
+                vectors = batch.column(4).slice(first, last - first).flatten().to_numpy().reshape(last - first, -1)
+                if not asks[first]:
+                    waiting.append((ids[first:last], vectors))
+                    continue
+                if waiting:
+                    index, waiting = SlicedBlock(*map(np.concatenate, zip(*waiting))), []
+                if index:
+                    out += [(n, *hit) for n, v in zip(ids[first:last].tolist(), vectors) for hit in index.top(n, v, k)]
+            found = np.array(out, np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T], names=["query_id", "id", "score"])
+
+    return run
+
+
 def top_products(df: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 5, scale: int = 256) -> DataFrame:
     """``query_id, rank, <key>, score``: for each row of ``queries`` the k rows of ``df`` with the largest inner product.
 
@@ -120,24 +152,16 @@ def top_products(df: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     """
     rows, asked = quantised(df, key, vector, scale), quantised(queries, key, vector, scale)
     rows = store(rows.withColumn("size", F.size("v")), "vectors")
-    asked = store(asked.dropDuplicates(["id"]).withColumn("size", F.size("v")), "queries")
-    blocks, parts = (max(1, math.ceil(t.count() / n)) for t, n in ((rows, BLOCK_ROWS), (asked, BLOCK_QUERIES)))
-    # each block of vectors meets each block of the stated queries once
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("block", F.col("block").cast("long"))
-
-    def search(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(found) and len(wanted):
-            block = SlicedBlock(found["id"].to_numpy(), np.stack(found["v"].to_numpy()))
-            for number, v in zip(wanted["id"], wanted["v"]):
-                out += [(number, *hit) for hit in block.top(number, np.asarray(v), k)]
-        return pd.DataFrame(out, columns=["query_id", "id", "score"]).astype("int64")
-
-    keys = ["size", "block", "part"]
-    best = rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score long")
+    asked = asked.dropDuplicates(["id"]).withColumn("size", F.size("v"))
+    n, cells = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(cells / BLOCK_CELLS), min(cores, math.ceil(n / LEAST_ROWS)))
+    # vectors are dealt by their place, so that repeated ids spread too; each travels once, and the stated queries visit every block
+    dealt = rows.select("size", F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).alias("block"), F.lit(0).alias("asks"), "id", "v")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    visits = asked.select("size", every.alias("block"), F.lit(1).alias("asks"), "id", "v")
+    met = dealt.union(visits).repartition(blocks, "size", "block").sortWithinPartitions("size", "block", "asks")
+    best = met.mapInArrow(_search(k), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.select("query_id", "rank", F.col("id").alias(key), "score")

@@ -161,8 +161,7 @@ def test_top_products_with_ties_and_odd_vectors(spark, monkeypatch):
     rows += [(200, None), (205, []), (210, [None] * 6), (215, [float("nan")] * 6), (220, [0.0] * 6), (225, [1.0, 2.0]), (230, [float("inf")] * 6)]
     df = spark.createDataFrame([(*r, "clash", 0) for r in rows], "vec_id long, embedding array<float>, v string, block int")
     rows = [(r.vec_id, r.embedding) for r in df.collect()]
-    for block in (1 << 14, 37):
-        monkeypatch.setattr(topk, "BLOCK_ROWS", block)
-        monkeypatch.setattr(topk, "BLOCK_QUERIES", block)
+    for cells in (1 << 22, 220):
+        monkeypatch.setattr(topk, "BLOCK_CELLS", cells)
         assert sorted(map(tuple, topk.top_products(df, df.where("vec_id % 5 = 0"), k=4).collect())) == _brute(rows, 4)
     assert topk.top_products(df.where("false"), df).count() == 0
