@@ -21,16 +21,19 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: Fragments whose ids a worker keeps, each up to so many bytes.
-KNOWN, KNOWN_BYTES = 1 << 16, 64
+#: A worker forgets the ids of its fragments once it holds more than so many; longer ones than so many bytes are not kept.
+KNOWN, KNOWN_BYTES = 1 << 18, 64
+#: Bytes of text that are encoded together.
+TOGETHER = 1 << 21
 #: How byte-level tokenizers split text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE = b" \t\n\r\x0b\x0c"
@@ -64,9 +67,10 @@ class FragmentEncoder:
         spec = json.loads(vocabulary)
         self.token_bytes = self._token_bytes(spec)
         self.ranked = self._ranked(spec)
-        self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.boundary = re.compile(self._boundary())
-        self.known = lru_cache(KNOWN)(self._encode_fragment)
+        self.lengths = np.array([len(token) for token in self.token_bytes])
+        self.special = re.compile(b"|".join(re.escape(t["content"].encode()) for t in spec.get("added_tokens", [])) or b"(?!)")
+        self.fragment = re.compile(self._fragment())
+        self.known = {b"": b""}
 
     def _token_bytes(self, spec: dict) -> list[bytes]:
         alphabet = byte_alphabet()
@@ -89,30 +93,48 @@ class FragmentEncoder:
         ranks = {self.token_bytes[number]: number for number in vocab.values()}
         return tiktoken.Encoding("fragments", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def _boundary(self) -> bytes:
-        """Pattern of the white space at a forced boundary: no token holds the byte before it and white space after that."""
-        joined = {a for token in self.token_bytes for a, b in zip(token, token[1:]) if b in WHITE}
-        inner = b"".join(b"\\x%02x" % a for a in sorted(joined | set(WHITE)))
-        return b"(?<=[^%s])[%s]" % (inner, WHITE)
-
-    def fragments(self, text: str) -> Iterator[bytes]:
-        """The text in UTF-8, cut at every forced boundary."""
-        data, start = text.encode(), 0
-        for cut in self.boundary.finditer(data):
-            yield data[start : cut.start()]
-            start = cut.start()
-        yield data[start:]
+    def _fragment(self) -> bytes:
+        """Pattern of the text between two forced boundaries: white space starts a fragment unless a token may hold it and the byte before."""
+        self.joined = {a for token in self.token_bytes for a, b in zip(token, token[1:]) if b in WHITE}.union(WHITE)
+        inner = b"".join(b"\\x%02x" % a for a in sorted(self.joined))
+        return b"[%s]*+[^%s]*+(?:(?<=[%s])[%s]++[^%s]*+)*+" % (WHITE, WHITE, inner, WHITE, WHITE)
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
-        ids = bytearray()
-        for fragment in self.fragments(text):
-            ids += self.known(fragment) if len(fragment) <= KNOWN_BYTES else self._encode_fragment(fragment)
-        return bytes(ids)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text; fragments not seen before are encoded together, each once."""
+        if len(self.known) > KNOWN:
+            self.known = {b"": b""}
+        cut = [self.fragment.findall(text.encode()) for text in texts]
+        new = set(chain.from_iterable(cut)).difference(self.known)
+        self._learn(new)
+        ids = [b"".join(map(self.known.__getitem__, fragments)) for fragments in cut]
+        for fragment in new:
+            if len(fragment) > KNOWN_BYTES:
+                del self.known[fragment]
+        return ids
+
+    def _learn(self, fragments: Iterable[bytes]) -> None:
+        """Keep the ids of ``fragments``.  Those with a forced boundary on both sides are encoded as one text, whose ids are then dealt out."""
+        together = []
+        for fragment in fragments:
+            if self.ranked and fragment and fragment[0] in WHITE and fragment[-1] not in self.joined and not self.special.search(fragment):
+                together.append(fragment)
+            else:
+                self.known[fragment] = self._encode_fragment(fragment)
+        if together:
+            ids = np.array(self.ranked.encode_ordinary(b"".join(together).decode()), "<u4")
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(f) for f in together])) + 1
+            data, start = ids.tobytes(), 0
+            for fragment, end in zip(together, (4 * ends).tolist()):
+                self.known[fragment] = data[start:end]
+                start = end
 
     def _encode_fragment(self, fragment: bytes) -> bytes:
         text = fragment.decode()
-        if self.ranked and not any(s in text for s in self.special):
+        if self.ranked and not self.special.search(fragment):
             return array("I", self.ranked.encode_ordinary(text)).tobytes()
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -144,8 +166,8 @@ def encode_texts(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(vocabulary)
         for batch in batches:
-            for part in slices(batch, 1):
-                ids = [tool.encode(t or "") for t in part.column(1).to_pylist()]
+            for part in slices(batch, 1, TOGETHER):
+                ids = tool.encode_all([t or "" for t in part.column(1).to_pylist()])
                 columns = [part.column(0), pa.array(ids, pa.binary())]
                 if decoded:
                     columns.append(pa.array(map(tool.decode, ids), pa.string()))

@@ -6,6 +6,7 @@ import random
 import zlib
 from array import array
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,3 +72,12 @@ def test_packed_documents_hold_every_token_once(odd_documents, vocabulary):
     assert all(sum(n for _, n in s) <= 64 for s in held.values())
     assert packing.pack(tokens.where("false")).count() == 0
     assert packing.pack(tokens.union(tokens)).count() == 2 * packing.pack(tokens).count()
+
+
+def test_new_words_are_encoded_together(vocabulary):
+    tool, calls = bpe.FragmentEncoder(vocabulary), []
+    ranked = tool.ranked
+    tool.ranked = SimpleNamespace(encode_ordinary=lambda text: calls.append(text) or ranked.encode_ordinary(text))
+    text = "start" + "".join(f" w{i}x" for i in range(5000))
+    assert tool.encode_all([text, text]) == [array("I", ranked.encode_ordinary(text)).tobytes()] * 2
+    assert len(calls) == 2
