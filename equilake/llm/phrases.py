@@ -34,7 +34,9 @@ SHARDS = 8
 #: Words in the longest phrase.
 LONGEST = 4
 #: Bytes of text whose phrases are counted together before they leave the task.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 22
+#: Counted phrases that leave a task in one batch.
+ROWS = 1 << 16
 #: The bit table has at least so many bits per candidate, as a power of two between these.
 BITS_EACH, LEAST_BITS, MOST_BITS = 16, 16, 28
 PIECE_ENDS = re.compile(rb"[.,;:!?\n-\r]")
@@ -117,7 +119,10 @@ def frequent_in_a_shard(texts: DataFrame, lengths: tuple[int, ...], support: int
                 if pairs is not None:
                     hashes = hashes[np.logical_and.reduce([likely[at + i] for i in range(length - 1)])]
                 found, n = np.unique(hashes.view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard, np.int32)), pa.array(found), pa.array(n)], names=["shard", "hash", "n"])
+                for i in range(0, len(n), ROWS):
+                    part = slice(i, i + ROWS)
+                    columns = [np.full(len(n[part]), shard, np.int32), found[part], n[part]]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["shard", "hash", "n"])
 
     counts = texts.mapInArrow(mine, "shard int, hash long, n long").groupBy("shard", "hash").agg(F.sum("n").alias("n"))
     return store(counts.where(F.col("n") >= -(-support // SHARDS)).select("hash").distinct(), "shard-phrases")
@@ -134,11 +139,12 @@ def phrase_counts(texts: DataFrame, candidates: np.ndarray) -> DataFrame:
                     held = let_through(candidates, hashes)
                     at, hashes = at[held], hashes[held]
                 _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                numbers = words.numbers[at[first][:, None] + np.arange(length)]
-                names = [b" ".join(map(words.names.__getitem__, row)).decode() for row in numbers.tolist()]
-                langs = [words.langs[i] for i in numbers[:, 0].tolist()]
-                columns = [pa.array(langs, pa.string()), pa.array(names, pa.string()), pa.array(np.full(len(n), length, np.int32)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "f"])
+                for i in range(0, len(n), ROWS):
+                    numbers = words.numbers[at[first[i : i + ROWS]][:, None] + np.arange(length)]
+                    names = [b" ".join(map(words.names.__getitem__, row)).decode() for row in numbers.tolist()]
+                    langs = [words.langs[w] for w in numbers[:, 0].tolist()]
+                    columns = [pa.array(langs, pa.string()), pa.array(names, pa.string()), pa.array(np.full(len(names), length, np.int32))]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(n[i : i + ROWS])], names=["lang", "phrase", "words", "f"])
 
     return texts.mapInArrow(tally, "lang string, phrase string, words int, f long").groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 
 from equilake.llm import phrases
 from tests.llm import plain
@@ -38,3 +40,12 @@ def test_the_bit_table_holds_every_hash(spark):
     assert phrases.let_through(table, hashes.view(np.uint64)).all()
     others = np.random.default_rng(1).integers(0, 1 << 63, 5000, np.uint64)
     assert phrases.let_through(table, others).mean() < 0.05
+
+
+def test_counted_phrases_leave_in_small_batches(spark):
+    texts, n = MagicMock(), 70_000
+    phrases.phrase_counts(texts, np.zeros(1024, np.uint64))
+    tally = texts.mapInArrow.call_args[0][0]
+    rows = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(f"w{i}" for i in range(n))]})
+    sizes = [batch.num_rows for batch in tally([rows])]
+    assert sum(sizes) == n and max(sizes) <= 1 << 16
