@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from equilake.operators import pairs
 from equilake.operators.pairs import pair_moments
 from equilake.operators.quality import accepted_values, not_null, run_checks, unique
 from equilake.plans import covariance as C
@@ -236,3 +238,11 @@ def test_measures_over_an_empty_selection(spark):
     assert len(rows) == 1
     assert rows[0]["security_count"] == 0 and rows[0]["median_pe_ttm"] is None and rows[0]["total_market_cap"] is None
     assert evaluate_measures(dim, snap, by=["sector"], where=F.col("market_index") == "none").count() == 0
+
+
+def test_pairs_leave_a_block_in_small_batches():
+    tickers, days = 200, 3
+    rows = pd.DataFrame({"ticker": [f"T{i}" for i in range(tickers) for _ in range(days)], "day": [*range(days)] * tickers, "r": 0.01})
+    found = list(pairs._block_pair_moments(iter([rows.assign(lo=0, hi=0, block=0, picked=True)])))
+    assert sum(map(len, found)) == tickers * (tickers + 1) // 2
+    assert max(map(len, found)) <= 64 * tickers
