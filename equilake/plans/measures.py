@@ -95,8 +95,8 @@ def filter_facts_by_dimension(fact: DataFrame, dim: DataFrame, predicate: Column
 
 
 def filter_pairs_by_role(covariance: DataFrame, dim: DataFrame, predicate: Column, role: str = "ticker_b") -> DataFrame:
-    """Covariance rows selected through one of the two ticker roles."""
-    return filter_facts_by_dimension(covariance, dim, predicate, key=role)
+    """Covariance rows selected through one of the two ticker roles; the few tickers go to the many pairs."""
+    return filter_facts_by_dimension(covariance, F.broadcast(dim.where(predicate)), predicate, key=role)
 
 
 def approx_valuation_quantiles(snapshot: DataFrame, company: DataFrame, accuracy: int = 10000) -> DataFrame:
