@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
 stored as Parquet and read again as the next stage's ``docs``.  All but the last
-keep the columns of ``documents``.
+keep the columns of ``documents``.  The result has a row for every piece of a document:
+its token ids, and the sequence and offset where they stand.
 
     from corpus_pipeline import run
     run(spark, "/data/corpus").write.parquet("/data/packed")
@@ -35,9 +36,14 @@ def keep_one_of_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    dropped = simhash.near_copies(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies keep the document with the smallest id; one without an id comes last.
+
+    Rows that share an id but not their text are documents of their own.
+    """
+    row = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], F.sha2(F.coalesce(docs["text"], F.lit("")), 256).alias("digest"))
+    rows = docs.withColumn("__row", row)
+    dropped = simhash.near_copies(rows, key="__row").where(F.col("__row") != F.col("component_id")).select("__row")
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +52,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the texts and place them in sequences of 2,048 tokens."""
-    return packing.pack(bpe.encode_texts(docs, jobs.vocabulary()))
+    """Tokenise the texts and place their token ids in sequences of 2,048."""
+    return packing.pack(bpe.encode_texts(docs, jobs.vocabulary()), with_ids=True)
 
 
 STAGES = [

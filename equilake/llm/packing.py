@@ -88,23 +88,26 @@ def ranked(rows: DataFrame, salts: int) -> DataFrame:
     return rows.withColumn("place", place).join(sizes, ["length", "salt"]).withColumn("rank", F.col("before") + F.col("place")).drop("salt", "place", "before")
 
 
-def pack(tokens: DataFrame, key: str = "doc_id", room: int = 2048, end: int = 0) -> DataFrame:
+def pack(tokens: DataFrame, key: str = "doc_id", room: int = 2048, end: int = 0, with_ids: bool = False) -> DataFrame:
     """Place every document of ``tokens`` (``key``, ``ids`` as little-endian unsigned 32-bit) in a sequence.
 
     Returns one row per piece: ``key, piece, start, length, ids_crc32, sequence_id,
-    offset``.  ``end`` closes each document, so an empty one takes one token.
+    offset``, and with ``with_ids`` also the piece's ``ids``: those of a sequence, joined
+    by offset, are its tokens.  ``end`` closes each document, so an empty one takes one token.
     Sequences are filled without gaps from offset 0.  Repeated rows are packed as
     often as they occur.
     """
     cut = pieces(tokens, key, room, end)
-    rows = store(cut.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    kept = ["row", "id", "piece", "start", "length", "ids_crc32"]
+    numbered = cut.select(F.monotonically_increasing_id().alias("row"), "*").withColumn("ids_crc32", F.crc32("ids"))
+    stored = store(numbered.select(*kept, *["ids"][: int(with_ids)]), "pieces")
+    rows = stored.select(*kept)
     counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}  # at most ``room`` rows
     runs = np.array(plan_slots(counts, room), np.int64).reshape(-1, 5)
     lengths, ranks, each, first, offset = runs.T
     starts = (lengths << 40) + ranks
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = ranked(rows, salts)
-    schema = f"id {dict(rows.dtypes)['id']}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    schema = f"row long, id {dict(rows.dtypes)['id']}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +115,9 @@ def pack(tokens: DataFrame, key: str = "doc_id", room: int = 2048, end: int = 0)
             run = np.searchsorted(starts, (length << 40) + rank, side="right") - 1
             past = rank - ranks[run]
             where = first[run] + past // each[run], offset[run] + past % each[run] * length
-            kept = [batch.column(c) for c in ("id", "piece", "start", "length", "ids_crc32")]
-            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, where)], names=["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, where)], names=[*kept, "sequence_id", "offset"])
 
-    return numbered.mapInArrow(assign, schema).withColumnRenamed("id", key)
+    placed = ranked(rows, salts).mapInArrow(assign, schema)
+    if with_ids:
+        placed = placed.join(stored.select("row", "ids"), "row")
+    return placed.drop("row").withColumnRenamed("id", key)
