@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from equilake.operators.pairs import align_pairs
 from equilake.operators.rows import preview_rows, sorted_distinct
 from equilake.plans import analytics as A
 
@@ -25,3 +28,15 @@ def test_drawdown_episodes(spark):
     got = [(r["ticker"], r["start_date"].day, r["trough_date"].day, r["recovery_date"] and r["recovery_date"].day, round(r["depth"], 6), r["max_drawdown"])
            for r in A.drawdown_episodes(df).orderBy("start_date").collect()]
     assert got == [("A", 1, 4, 6, -0.5, -0.5), ("A", 6, 7, 8, -0.1, -0.5), ("A", 8, 9, None, -0.5, -0.5)]
+
+
+def _returns(spark, tickers, days=10):
+    rows = [(f"T{t}", dt.date(2024, 1, 1 + d), (t * d % 7) / 100) for t in range(tickers) for d in range(days) if (t + d) % 5]
+    return spark.createDataFrame(rows, "ticker string, date date, log_return double")
+
+
+def test_aligned_pairs_are_dealt_over_many_tasks(spark):
+    rets = _returns(spark, 12)
+    got = align_pairs(rets, blocks=3)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, align_pairs(rets).collect()))
+    assert got.select(F.spark_partition_id()).distinct().count() > 8
