@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from equilake.operators.pairs import align_pairs
+from equilake.operators.pairs import align_pairs, block_of, pair_moments
 from equilake.operators.rows import preview_rows, sorted_distinct
 from equilake.plans import analytics as A
 
@@ -40,3 +40,9 @@ def test_aligned_pairs_are_dealt_over_many_tasks(spark):
     got = align_pairs(rets, blocks=3)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, align_pairs(rets).collect()))
     assert got.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_each_block_pair_has_a_task_of_its_own(spark):
+    blocks = [block_of(t, 4) for t in ("ticker_a", "ticker_b")]
+    found = pair_moments(_returns(spark, 24), blocks=4).select(F.spark_partition_id(), F.least(*blocks), F.greatest(*blocks)).distinct().collect()
+    assert len({r[0] for r in found}) == len(found) == 10
